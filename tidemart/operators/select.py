@@ -210,6 +210,9 @@ def cell_by_position(df: DataFrame, row: int, column: int, order: str) -> DataFr
 
     A top-k of ``row + 1`` rows finds the row without numbering the whole table.
     """
+    from pyspark.sql import Window
+
     name = df.columns[column]
     head = df.orderBy(F.col(order).asc()).limit(row + 1)
-    return head.orderBy(F.col(order).desc()).limit(1).select(order, F.col(f"`{name}`").cast("string").alias("value"))
+    numbered = head.withColumn("_i", F.row_number().over(Window.orderBy(F.col(order).asc())))
+    return numbered.where(F.col("_i") == row + 1).select(order, F.col(f"`{name}`").cast("string").alias("value"))
