@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 
+# Code in this module runs inside Python tasks; pickle it by value so executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def apply_scalar(fn: Callable, return_type: DataType | str) -> Callable[..., Column]:
     """Wrap ``fn(value) -> value`` as a vectorised UDF; missing values reach ``fn`` as None."""
 
