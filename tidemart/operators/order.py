@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidemart.session import checkpoint_dir
 
@@ -32,6 +34,11 @@ def sort_keys(columns: Sequence[ColumnLike], ascending: bool | Sequence[bool] =
     return [sort_key(c, a) for c, a in zip(columns, ascending, strict=True)]
 
 
+#: Inputs up to this many rows (per group) are numbered by one window instead of the
+#: range-partitioned path; the bound keeps that window's single task small.
+SMALL_ORDINAL_ROWS = 100_000
+
+
 def with_ordinal(
     df: DataFrame,
     order_by: Sequence[ColumnLike],
@@ -39,26 +46,57 @@ def with_ordinal(
     offset: int = 0,
     group_by: Sequence[str] = (),
     partitions: int | None = None,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add a dense 0-based position (plus ``offset``) in ``order_by`` order.
 
-    ``order_by`` must be a total order (end it with a unique key). With ``group_by``
-    the position restarts in each group.
-
-    A global ``row_number`` would move every row into one task. Instead the rows are
-    range-partitioned on the order, sorted within each partition and checkpointed to
-    the shared checkpoint folder, so partition contents are fixed even if an executor
-    is lost. One small job then counts rows per partition (and group); the prefix sums
-    of those counts are the start of each partition, and the position inside a
-    partition comes from ``monotonically_increasing_id``, which numbers the rows of a
-    partition consecutively in the order they are read. Only one count per
-    (partition, group) reaches the Spark driver.
+    See :func:`with_ordinal_counted`, which also returns the row counts."""
+    return with_ordinal_counted(df, order_by, name, offset, group_by, partitions, small_rows)[0]
+
+
+def with_ordinal_counted(
+    df: DataFrame,
+    order_by: Sequence[ColumnLike],
+    name: str = "ordinal",
+    offset: int = 0,
+    group_by: Sequence[str] = (),
+    partitions: int | None = None,
+    small_rows: int | None = None,
+) -> tuple[DataFrame, dict[tuple, int]]:
+    """Add a dense 0-based position (plus ``offset``) in ``order_by`` order, and
+    return the row count of each group (the key ``()`` without ``group_by``).
+
+    ``order_by`` must be a total order (end it with a unique key), so that the
+    numbering is the same however often Spark recomputes it. With ``group_by`` the
+    position restarts in each group.
+
+    One counting job decides the method. When every group has at most ``small_rows``
+    rows (default :data:`SMALL_ORDINAL_ROWS`), a ``row_number`` window numbers them
+    inside the caller's plan. Larger inputs never go to one task: the rows are
+    range-partitioned on the order, sorted within each partition and checkpointed
+    to the shared checkpoint folder, so partition contents stay fixed even if an
+    executor is lost. Per-partition counts (one per partition and group) give each
+    partition's start, and the position inside a partition comes from
+    ``monotonically_increasing_id``, which numbers a partition's rows consecutively
+    in the order they are read.
     """
-    checkpoint_dir(df.sparkSession)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = SMALL_ORDINAL_ROWS if small_rows is None else small_rows
     keys = [F.col(g) for g in group_by] + [_col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if group_by:
+        group_counts = {tuple(r[g] for g in group_by): r["count"] for r in source.groupBy(*group_by).count().collect()}
+    else:
+        group_counts = {(): source.count()}
+    if max(group_counts.values(), default=0) <= limit:
+        source.unpersist()
+        w = Window.partitionBy(*[F.col(g) for g in group_by]).orderBy(*[_col(c) for c in order_by])
+        return df.withColumn(name, F.row_number().over(w) - 1 + F.lit(offset).cast("long")), group_counts
+
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    source.unpersist()
 
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
@@ -68,10 +106,8 @@ def with_ordinal(
         for p in range(max(counts, default=-1) + 1):
             starts.append(running)
             running += counts.get(p, 0)
-        if not starts:
-            return ranged.withColumn(name, F.lit(None).cast("long"))
         start = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), pid + 1)
-        return ranged.withColumn(name, start + local + F.lit(offset).cast("long"))
+        return ranged.withColumn(name, start + local + F.lit(offset).cast("long")), group_counts
 
     gcols = list(group_by)
     # Per (partition, group): its row count and the partition-local index of its
@@ -88,8 +124,6 @@ def with_ordinal(
         start_rows.append((r["_pid"], *g, running.get(g, 0) - r["_first"]))
         running[g] = running.get(g, 0) + r["_n"]
     types = {f.name: f.dataType for f in ranged.schema.fields}
-    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
     starts_df = spark.createDataFrame(
         start_rows,
         StructType(
@@ -101,10 +135,11 @@ def with_ordinal(
     # One row per (partition, group) present: bounded by partitions + groups.
     cond = [tagged["_pid"] == starts_df["_pid"]] + [tagged[c].eqNullSafe(starts_df[c]) for c in gcols]
     joined = tagged.join(F.broadcast(starts_df), cond, "inner")
-    return joined.select(
+    out = joined.select(
         *[tagged[c] for c in ranged.columns],
         (starts_df["_start"] + tagged["_local"] + F.lit(offset)).alias(name),
     ).drop("_pid")
+    return out, group_counts
 
 
 def reset_label(df: DataFrame, order_by: Sequence[ColumnLike], label: str | None = None,

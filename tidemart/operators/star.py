@@ -8,26 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.operators.order import with_ordinal
+from tidemart.operators.order import with_ordinal_counted
 
 #: Largest dimension (rows) joined by broadcast; larger ones take a shuffle join.
 BROADCAST_ROWS = 1_000_000
 
 
-def build_dimension(values: DataFrame, value_col: str, id_col: str, name_col: str) -> DataFrame:
-    """Distinct non-NULL values numbered 1, 2, 3... in ascending code-point order.
+def build_dimension(values: DataFrame, value_col: str, id_col: str, name_col: str) -> tuple[DataFrame, int]:
+    """Distinct non-NULL values numbered 1, 2, 3... in ascending code-point order,
+    and the number of values.
 
     Ids depend only on the set of values. The distinct is a partial aggregation and
     the numbering uses the range-partitioned ordinal, so a large dimension never
     lands in one task.
     """
     distinct = values.select(F.col(value_col).alias(name_col)).where(F.col(name_col).isNotNull()).distinct()
-    numbered = with_ordinal(distinct, [F.col(name_col)], name=id_col, offset=1)
-    return numbered.select(id_col, name_col)
+    numbered, counts = with_ordinal_counted(distinct, [F.col(name_col)], name=id_col, offset=1)
+    return numbered.select(id_col, name_col), counts[()]
 
 
-def build_dimensions(df: DataFrame, roles: dict[str, str]) -> DataFrame:
-    """Several dimensions in one pass: rows (dimension, id, name).
+def build_dimensions(df: DataFrame, roles: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
+    """Several dimensions in one pass: rows (dimension, id, name), and each
+    dimension's number of values.
 
     ``roles`` maps a dimension name to the column holding its values. The columns
     are unpivoted into (dimension, name) pairs, made distinct (partial aggregation
@@ -40,13 +42,16 @@ def build_dimensions(df: DataFrame, roles: dict[str, str]) -> DataFrame:
         ).alias("p")
     ).select("p.dimension", "p.name")
     distinct = pairs.where(F.col("name").isNotNull()).distinct()
-    numbered = with_ordinal(distinct, [F.col("name")], name="id", offset=1, group_by=["dimension"])
-    return numbered.select("dimension", "id", "name")
+    numbered, counts = with_ordinal_counted(distinct, [F.col("name")], name="id", offset=1, group_by=["dimension"])
+    sizes = {d: counts.get((d,), 0) for d in roles}
+    return numbered.select("dimension", "id", "name"), sizes
 
 
-def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only after counting it; above ``limit`` rows leave it to a shuffle join."""
-    return F.broadcast(dim) if dim.count() <= limit else dim
+def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """Broadcast ``dim`` only when it has at most ``limit`` rows (counted unless
+    ``rows`` is already known); a larger one is left to a shuffle join."""
+    n = dim.count() if rows is None else rows
+    return F.broadcast(dim) if n <= limit else dim
 
 
 def dimension_lookup(df: DataFrame, column: str, dim: DataFrame, name_col: str, id_col: str,

@@ -117,7 +117,7 @@ def bound_posts(posts: DataFrame) -> DataFrame:
 def feedback_dimensions(posts: DataFrame) -> DataFrame:
     """Long form (dimension, id, name) of the four value dimensions, built in one pass."""
     bound = bound_posts(posts)
-    return build_dimensions(bound, {r: r for r in DIMENSION_ROLES})
+    return build_dimensions(bound, {r: r for r in DIMENSION_ROLES})[0]
 
 
 def dimension_table(dims: DataFrame, role: str) -> DataFrame:
@@ -130,7 +130,7 @@ def sentiment_dimension(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(SENTIMENTS, "sentiment_id bigint, sentiment_name string")
 
 
-def fact_keys(bound: DataFrame, dims: DataFrame) -> DataFrame:
+def fact_keys(bound: DataFrame, dims: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Each post's five dimension ids (exact value match; NULL or unmatched gives NULL).
 
     Dimensions are joined by broadcast after their size is checked, so the post rows
@@ -138,7 +138,7 @@ def fact_keys(bound: DataFrame, dims: DataFrame) -> DataFrame:
     """
     out = bound
     for role in DIMENSION_ROLES:
-        d = sized_broadcast(dimension_table(dims, role))
+        d = sized_broadcast(dimension_table(dims, role), rows=sizes.get(role))
         out = out.join(d, out[role] == d[f"{role}_name"], "left").drop(f"{role}_name")
     return out
 
@@ -153,12 +153,14 @@ def build_feedback_mart(posts: DataFrame, with_positions: bool = True) -> dict[s
     """
     spark = posts.sparkSession
     bound = bound_posts(posts)
-    dims = build_dimensions(bound, {r: r for r in DIMENSION_ROLES})
+    dims, sizes = build_dimensions(bound, {r: r for r in DIMENSION_ROLES})
     if with_positions:
         bound = with_ordinal(bound, [F.col("row_no")], name="_p")
-    keyed = fact_keys(bound, dims)
+    keyed = fact_keys(bound, dims, sizes)
     mart = {f"d_{r}": dimension_table(dims, r) for r in DIMENSION_ROLES}
     mart["d_sentiment"] = sentiment_dimension(spark)
+    # Dimension sizes are known from numbering them; lookups use them to choose a join.
+    mart["sizes"] = {**sizes, "sentiment": len(SENTIMENTS)}
     if with_positions:
         mart["raw_post"] = bound.select(
             (F.col("_p") + 3000).alias("post_id"),
@@ -220,11 +222,15 @@ def damage_dimensions(mart: dict[str, DataFrame], names: list[str]) -> dict[str,
 # Summary views
 # ---------------------------------------------------------------------------
 
+def _lookup(mart: dict, role: str) -> DataFrame:
+    return sized_broadcast(mart[f"d_{role}"], rows=mart.get("sizes", {}).get(role))
+
+
 def _named_fact(mart: dict[str, DataFrame], roles: list[str]) -> DataFrame:
     fact = mart["fact_user_feedback"]
     for role in roles:
         fact = fact.where(F.col(f"{role}_id").isNotNull()).join(
-            sized_broadcast(mart[f"d_{role}"]), f"{role}_id", "inner"
+            _lookup(mart, role), f"{role}_id", "inner"
         )
     return fact
 
@@ -288,7 +294,7 @@ def negative_types(mart: dict[str, DataFrame], period: str | None = None) -> Dat
     pids = mart["d_period"].join(F.broadcast(chosen), "period_name", "inner")
     fact = mart["fact_user_feedback"].where((F.col("sentiment_id") == 1) & F.col("type_id").isNotNull())
     fact = fact.join(F.broadcast(pids), "period_id", "inner")
-    named = fact.join(sized_broadcast(mart["d_type"]), "type_id", "inner")
+    named = fact.join(_lookup(mart, "type"), "type_id", "inner")
     counts = named.groupBy("period_name", "type_name").agg(F.count(F.lit(1)).alias("n"))
     return share_within(counts, ["period_name"])
 
@@ -465,7 +471,11 @@ def reindex_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_sentiment_trend(shares: DataFrame) -> DataFrame:
     """Region x sentiment share per period, wide (one column per observed
-    ``region-sentiment`` pair, gaps 0), in month and day order."""
+    ``region-sentiment`` pair, gaps 0), in month and day order.
+
+    The shares are already aggregated, so they are checkpointed once: finding the
+    pivot columns, pivoting and numbering then read that small table."""
+    shares = shares.checkpoint(eager=True)
     keyed = shares.withColumn("series", F.concat_ws("-", "region_name", "sentiment_name"))
     series = [r[0] for r in keyed.select("series").distinct().orderBy("series").collect()]
     wide = keyed.groupBy("period_name").pivot("series", series).agg(F.avg("share")).fillna(0.0, subset=series)

@@ -125,8 +125,8 @@ def build_game_mart(catalog: DataFrame, usage: DataFrame) -> dict[str, DataFrame
     """
     accepted = accepted_games(catalog, usage).checkpoint(eager=True)
     tokens = genre_tokens(accepted)
-    dim_genre = build_dimension(tokens, "genre_name", "genre_id", "genre_name")
-    lookup = sized_broadcast(dim_genre)
+    dim_genre, genres = build_dimension(tokens, "genre_name", "genre_id", "genre_name")
+    lookup = sized_broadcast(dim_genre, rows=genres)
     bridge = tokens.join(lookup, "genre_name", "inner").select(
         "appid", F.col("token_position").cast("int").alias("token_position"), "genre_id"
     )
@@ -147,6 +147,7 @@ def build_game_mart(catalog: DataFrame, usage: DataFrame) -> dict[str, DataFrame
             safe_rate("positive", "negative").alias("positive_rate"),
         ),
         "rejected_appids": rejected_appids(catalog, usage, accepted),
+        "sizes": {"dim_genre": genres},
     }
 
 
@@ -228,7 +229,7 @@ def upsert_dim_game(target: DataFrame, batch: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _bridge_named(mart: dict[str, DataFrame]) -> DataFrame:
-    dim_genre = sized_broadcast(mart["dim_genre"])
+    dim_genre = sized_broadcast(mart["dim_genre"], rows=mart.get("sizes", {}).get("dim_genre"))
     return mart["bridge_game_genre"].join(dim_genre, "genre_id", "inner")
 
 
