@@ -192,17 +192,18 @@ def largest_values(df: DataFrame, column: str, order_tiebreak: str, n: int, name
     return top_k(df.where(F.col(column).isNotNull()), keys, n, rank=name)
 
 
-def dedupe_keep_first(df: DataFrame, key: Sequence[str], order_by: Sequence[ColumnLike]) -> DataFrame:
-    """First row per key in the given order.
+def dedupe_keep_first(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """First row per key when rows are ordered by ``order_by`` (ascending, missing
+    values last).
 
-    Written as ``max_by``-style aggregation over a struct rather than a window, so
-    Spark combines partial results before the shuffle and a hot key never gathers
-    all of its rows in one task.
+    Written as a ``min_by`` aggregation over a struct rather than a window, so Spark
+    combines partial results before the shuffle and a hot key never gathers all of
+    its rows in one task.
     """
     key = list(key)
     rest = [c for c in df.columns if c not in key]
-    order_cols = [_col(c) for c in order_by]
-    ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
+    ordered = F.struct(*[e for i, c in enumerate(order_by)
+                         for e in (F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_o{i}"))])
     packed = F.struct(*[F.col(c) for c in rest])
     agg = df.groupBy(*key).agg(F.min_by(packed, ordered).alias("_row"))
     return agg.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
