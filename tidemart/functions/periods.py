@@ -32,3 +32,13 @@ def period_month_day(c: str | Column) -> Column:
         _first_int(c, MONTH_DAY_PATTERN, 1).alias("month"),
         _first_int(c, MONTH_DAY_PATTERN, 2).alias("day"),
     )
+
+
+def period_sort_keys(c: str | Column, with_day: bool = True) -> list[Column]:
+    """Sort keys for period labels: month (and day), then the label; labels with no
+    month come first (month 0)."""
+    col = _c(c)
+    if with_day:
+        md = period_month_day(col)
+        return [md["month"], md["day"], col]
+    return [period_month(col), col]

@@ -47,11 +47,12 @@ def with_ordinal(
     group_by: Sequence[str] = (),
     partitions: int | None = None,
     small_rows: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add a dense 0-based position (plus ``offset``) in ``order_by`` order.
 
     See :func:`with_ordinal_counted`, which also returns the row counts."""
-    return with_ordinal_counted(df, order_by, name, offset, group_by, partitions, small_rows)[0]
+    return with_ordinal_counted(df, order_by, name, offset, group_by, partitions, small_rows, materialize)[0]
 
 
 def with_ordinal_counted(
@@ -62,6 +63,7 @@ def with_ordinal_counted(
     group_by: Sequence[str] = (),
     partitions: int | None = None,
     small_rows: int | None = None,
+    materialize: bool = False,
 ) -> tuple[DataFrame, dict[tuple, int]]:
     """Add a dense 0-based position (plus ``offset``) in ``order_by`` order, and
     return the row count of each group (the key ``()`` without ``group_by``).
@@ -79,6 +81,9 @@ def with_ordinal_counted(
     partition's start, and the position inside a partition comes from
     ``monotonically_increasing_id``, which numbers a partition's rows consecutively
     in the order they are read.
+
+    With ``materialize`` the numbered rows are checkpointed on the window path too,
+    for small results (such as dimensions) that many later joins read.
     """
     spark = df.sparkSession
     limit = SMALL_ORDINAL_ROWS if small_rows is None else small_rows
@@ -89,9 +94,15 @@ def with_ordinal_counted(
     else:
         group_counts = {(): source.count()}
     if max(group_counts.values(), default=0) <= limit:
-        source.unpersist()
         w = Window.partitionBy(*[F.col(g) for g in group_by]).orderBy(*[_col(c) for c in order_by])
-        return df.withColumn(name, F.row_number().over(w) - 1 + F.lit(offset).cast("long")), group_counts
+        position = F.row_number().over(w) - 1 + F.lit(offset).cast("long")
+        if materialize:
+            checkpoint_dir(spark)
+            out = source.withColumn(name, position).checkpoint(eager=True)
+            source.unpersist()
+            return out, group_counts
+        source.unpersist()
+        return df.withColumn(name, position), group_counts
 
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -36,6 +36,12 @@ def select_by_keyword(df: DataFrame, roles: dict[str, Sequence[str]]) -> DataFra
     return df.select(*[F.col(f"`{c}`").alias(r) for r, c in b.items()])
 
 
+def set_label(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """Make ``column`` the row label: it moves first, optionally renamed."""
+    rest = [c for c in df.columns if c != column]
+    return df.select(F.col(f"`{column}`").alias(name or column), *[F.col(f"`{c}`") for c in rest])
+
+
 def select_names(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{n}`") for n in names])
 

@@ -23,7 +23,7 @@ def build_dimension(values: DataFrame, value_col: str, id_col: str, name_col: st
     lands in one task.
     """
     distinct = values.select(F.col(value_col).alias(name_col)).where(F.col(name_col).isNotNull()).distinct()
-    numbered, counts = with_ordinal_counted(distinct, [F.col(name_col)], name=id_col, offset=1)
+    numbered, counts = with_ordinal_counted(distinct, [F.col(name_col)], name=id_col, offset=1, materialize=True)
     return numbered.select(id_col, name_col), counts[()]
 
 
@@ -42,7 +42,9 @@ def build_dimensions(df: DataFrame, roles: dict[str, str]) -> tuple[DataFrame, d
         ).alias("p")
     ).select("p.dimension", "p.name")
     distinct = pairs.where(F.col("name").isNotNull()).distinct()
-    numbered, counts = with_ordinal_counted(distinct, [F.col("name")], name="id", offset=1, group_by=["dimension"])
+    numbered, counts = with_ordinal_counted(
+        distinct, [F.col("name")], name="id", offset=1, group_by=["dimension"], materialize=True
+    )
     sizes = {d: counts.get((d,), 0) for d in roles}
     return numbered.select("dimension", "id", "name"), sizes
 

@@ -194,11 +194,13 @@ def pivot_unique(df: DataFrame, index: str, columns: str, values: str, pivot_val
 
     Pass ``pivot_values`` to avoid the job that finds them.
     """
-    dup = df.groupBy(index, columns).count().where("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"duplicate cell for {dict(dup[0].asDict())}")
     kept = df.where(F.col(columns).isNotNull())
-    wide = kept.groupBy(index).pivot(columns, list(pivot_values) if pivot_values else None).agg(F.first(values))
+    n = F.count(F.lit(1))
+    cells = kept.groupBy(index, columns).agg(F.first(values).alias(values), n.alias("_n"))
+    # A duplicate cell fails the query instead of being aggregated away.
+    guarded = cells.select(index, columns, F.when(F.col("_n") == 1, F.col(values)).otherwise(
+        F.raise_error(F.lit("duplicate cell in pivot"))).alias(values))
+    wide = guarded.groupBy(index).pivot(columns, list(pivot_values) if pivot_values else None).agg(F.first(values))
     cols = [c for c in wide.columns if c != index]
     return wide.fillna(fill, subset=cols) if fill is not None else wide
 

@@ -26,6 +26,7 @@ from tidemart.functions.periods import period_month, period_month_day
 from tidemart.operators.order import with_ordinal
 from tidemart.operators.select import bind_columns
 from tidemart.operators.star import build_dimensions, sized_broadcast
+from tidemart.operators.summarize import pivot_unique
 from tidemart.session import work_dir
 from tidemart.sources.tables import read_table, table_replace
 
@@ -173,7 +174,12 @@ def build_feedback_mart(posts: DataFrame, with_positions: bool = True) -> dict[s
             "period_id", "region_id", "source_id", "sentiment_id", "type_id",
         )
     else:
-        mart["fact_user_feedback"] = keyed.select("period_id", "region_id", "source_id", "sentiment_id", "type_id")
+        # For summaries the fact keeps each id's value beside it, so reports need not
+        # join the dimensions back.
+        mart["fact_user_feedback"] = keyed.select(
+            "period_id", "region_id", "source_id", "sentiment_id", "type_id",
+            *[F.col(r).alias(f"{r}_name") for r in DIMENSION_ROLES],
+        )
     return mart
 
 
@@ -227,11 +233,12 @@ def _lookup(mart: dict, role: str) -> DataFrame:
 
 
 def _named_fact(mart: dict[str, DataFrame], roles: list[str]) -> DataFrame:
+    """Fact rows with a non-NULL id for every role, with the role's value."""
     fact = mart["fact_user_feedback"]
     for role in roles:
-        fact = fact.where(F.col(f"{role}_id").isNotNull()).join(
-            _lookup(mart, role), f"{role}_id", "inner"
-        )
+        fact = fact.where(F.col(f"{role}_id").isNotNull())
+        if f"{role}_name" not in fact.columns:
+            fact = fact.join(_lookup(mart, role), f"{role}_id", "inner")
     return fact
 
 
@@ -291,10 +298,10 @@ def negative_types(mart: dict[str, DataFrame], period: str | None = None) -> Dat
         busiest_period(mart) if period is None
         else mart["d_period"].sparkSession.createDataFrame([(period,)], "period_name string")
     )
-    pids = mart["d_period"].join(F.broadcast(chosen), "period_name", "inner")
+    pids = mart["d_period"].join(F.broadcast(chosen), "period_name", "inner").select("period_id")
     fact = mart["fact_user_feedback"].where((F.col("sentiment_id") == 1) & F.col("type_id").isNotNull())
-    fact = fact.join(F.broadcast(pids), "period_id", "inner")
-    named = fact.join(_lookup(mart, "type"), "type_id", "inner")
+    fact = fact.join(F.broadcast(pids), "period_id", "left_semi")
+    named = _named_fact({**mart, "fact_user_feedback": fact}, ["period", "type"])
     counts = named.groupBy("period_name", "type_name").agg(F.count(F.lit(1)).alias("n"))
     return share_within(counts, ["period_name"])
 
@@ -346,6 +353,31 @@ def negative_type_breakdown(types: DataFrame) -> DataFrame:
     return out.select("position", "type_name", "percent", "cumulative", percent_label("percent", 1).alias("label"))
 
 
+def period_mix(shares: DataFrame, key: str) -> DataFrame:
+    """Shares per period, wide: one column per ``key`` value (gaps 0), periods in month
+    order (ties by label).
+
+    The long shares are aggregated already; they are checkpointed so that finding the
+    columns, the duplicate-cell guard and the pivot read one small table.
+    """
+    shares = shares.checkpoint(eager=True)
+    columns = [r[0] for r in shares.select(key).distinct().orderBy(key).collect()]
+    wide = pivot_unique(shares, "period_name", key, "share", pivot_values=columns, fill=0.0)
+    ranked = with_ordinal(wide.withColumn("month", period_month("period_name")), ["month", "period_name"],
+                          name="position", offset=1)
+    return ranked.select("position", "period_name", *[F.col(f"`{c}`") for c in columns])
+
+
+def region_mix(mart: dict[str, DataFrame]) -> DataFrame:
+    """Share of each region per period, one column per region, in month order."""
+    return period_mix(region_summary(mart), "region_name")
+
+
+def sentiment_mix(mart: dict[str, DataFrame]) -> DataFrame:
+    """Positive and negative share per period, one column per sentiment, in month order."""
+    return period_mix(_pair_share(mart, "sentiment"), "sentiment_name")
+
+
 def reindex_periods(posts: DataFrame, summary: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Conform the period summary to the period labels in order of first appearance.
 
@@ -463,6 +495,18 @@ def negative_type_breakdown_query(spark: SparkSession, data_dir: str, period: st
     return negative_type_breakdown(negative_types(_view_mart(spark, data_dir), period))
 
 
+def sentiment_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment_summary(_view_mart(spark, data_dir))
+
+
+def region_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return region_mix(_view_mart(spark, data_dir))
+
+
+def sentiment_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment_mix(_view_mart(spark, data_dir))
+
+
 def reindex_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _posts(spark, data_dir)
     summary = period_summary(build_feedback_mart(posts, with_positions=False))
@@ -557,6 +601,9 @@ FEEDBACK_FACT_ORPHANS_SQL = FEEDBACK_CTES_SQL + """
 SELECT 'period' AS dimension, feedback_id, period_id AS dangling_id FROM f
 WHERE period_id IS NOT NULL AND period_id NOT IN (SELECT period_id FROM d_period)"""
 PERIOD_SUMMARY_SQL = FEEDBACK_CTES_SQL + "SELECT * FROM period_summary"
+SENTIMENT_SUMMARY_SQL = FEEDBACK_CTES_SQL + (
+    'SELECT period_name AS "기간", sentiment_name AS "부정여부", share AS "비율(%)" FROM sentiment_summary'
+)
 REGION_SUMMARY_SQL = FEEDBACK_CTES_SQL + """
 SELECT period_name, region_name, 100 * CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY period_name) AS share
 FROM f WHERE period_id IS NOT NULL AND region_id IS NOT NULL GROUP BY period_name, region_name"""

@@ -33,3 +33,21 @@ def sql_scan(spark: SparkSession, sql: str, views: dict[str, DataFrame] | None =
     for name, frame in (views or {}).items():
         frame.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def literal_table(spark: SparkSession, rows: list, schema: StructType | str, index: list | None = None,
+                  index_name: str = "label", columns: list[str] | None = None) -> DataFrame:
+    """A small lookup table from literal rows, optionally labelled and with a column
+    subset or order (only for tables small enough to write out by hand)."""
+    df = spark.createDataFrame(rows, schema)
+    if index is not None:
+        from pyspark.sql import functions as F
+
+        labels = spark.createDataFrame([(i, v) for i, v in enumerate(index)], f"_i long, `{index_name}` string")
+        numbered = spark.createDataFrame([(i, *r) for i, r in enumerate(df.collect())],
+                                         ["_i", *df.columns]) if rows else df.withColumn("_i", F.lit(0))
+        df = labels.join(numbered, "_i").orderBy("_i").drop("_i")
+    if columns is not None:
+        keep = ([index_name] if index is not None else []) + list(columns)
+        df = df.select(*keep)
+    return df
