@@ -61,6 +61,20 @@ def test_sheet_lines_parse_like_a_csv_reader(spark):
         assert row["school"] == cells["학교"]
 
 
+def test_skipped_lines_count_from_the_first_non_comment_line(spark):
+    # Two small made-up sheets; the second starts with a comment preamble.
+    plain = ["id\tname", "1\ta", "2\tb", "3\tc", "4\td", "5\te", "6\tf"]
+    preamble = ["# draft", "# check later"] + plain
+    rows = [("a.txt", i, t) for i, t in enumerate(plain)] + [("b.txt", i, t) for i, t in enumerate(preamble)]
+    lines = spark.createDataFrame(rows, "sheet_file string, line_no long, line string")
+    got = sheets.sheet_tsv_rows(lines, skip_lines=(1, 3, 5))
+    assert got.columns[:4] == ["sheet_file", "sheet_row", "id", "name"]
+    assert sorted((r["sheet_file"], r["sheet_row"], r["id"], r["name"]) for r in got.collect()) == [
+        ("a.txt", 0, 2, "b"), ("a.txt", 1, 4, "d"), ("a.txt", 2, 6, "f"),
+        ("b.txt", 0, 2, "b"), ("b.txt", 1, 4, "d"), ("b.txt", 2, 6, "f"),
+    ]
+
+
 def _xlsx(path):
     files = {
         "[Content_Types].xml": '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>',
