@@ -34,6 +34,21 @@ def test_grouped_ordinal_restarts_per_group(spark):
         assert {(r["g"], r["k"]): r["o"] for r in out} == expected
 
 
+def test_grouped_ordinal_with_many_groups_and_shuffled_starts(spark, monkeypatch):
+    from tidemart.operators import order
+
+    monkeypatch.setattr(order, "LISTED_GROUPS", 2)
+    monkeypatch.setattr(order, "BROADCAST_START_ROWS", 0)
+    data = [(i, f"g{i % 37}" if i % 13 else None) for i in range(900)]
+    df = spark.createDataFrame(data, "k long, g string").repartition(6)
+    expected = {}
+    for g in {g for _, g in data}:
+        expected.update({(g, k): i for i, k in enumerate(sorted(k for k, h in data if h == g))})
+    out, counts = order.with_ordinal_counted(df, ["k"], name="o", group_by=["g"], small_rows=5, partitions=4)
+    assert counts is None
+    assert {(r["g"], r["k"]): r["o"] for r in out.collect()} == expected
+
+
 def test_ordinal_same_for_any_partition_count(spark):
     df = _rows(spark, 300)
     one = {r["k"]: r["o"] for r in with_ordinal(df.coalesce(1), ["k"], name="o", small_rows=0, partitions=1).collect()}

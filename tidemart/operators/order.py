@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidemart.session import checkpoint_dir
 
@@ -37,6 +36,10 @@ def sort_keys(columns: Sequence[ColumnLike], ascending: bool | Sequence[bool] =
 #: Inputs up to this many rows (per group) are numbered by one window instead of the
 #: range-partitioned path; the bound keeps that window's single task small.
 SMALL_ORDINAL_ROWS = 100_000
+#: Group counts are handed back to the caller only up to this many groups.
+LISTED_GROUPS = 10_000
+#: The table of group starts is broadcast only up to this many rows.
+BROADCAST_START_ROWS = 1_000_000
 
 
 def with_ordinal(
@@ -64,23 +67,27 @@ def with_ordinal_counted(
     partitions: int | None = None,
     small_rows: int | None = None,
     materialize: bool = False,
-) -> tuple[DataFrame, dict[tuple, int]]:
+) -> tuple[DataFrame, dict[tuple, int] | None]:
     """Add a dense 0-based position (plus ``offset``) in ``order_by`` order, and
     return the row count of each group (the key ``()`` without ``group_by``).
 
     ``order_by`` must be a total order (end it with a unique key), so that the
     numbering is the same however often Spark recomputes it. With ``group_by`` the
-    position restarts in each group.
+    position restarts in each group. Group counts are returned only while there are
+    at most :data:`LISTED_GROUPS` groups (``None`` beyond), so the Spark driver never
+    holds one entry per group of a large input.
 
-    One counting job decides the method. When every group has at most ``small_rows``
+    One aggregation decides the method. When every group has at most ``small_rows``
     rows (default :data:`SMALL_ORDINAL_ROWS`), a ``row_number`` window numbers them
     inside the caller's plan. Larger inputs never go to one task: the rows are
     range-partitioned on the order, sorted within each partition and checkpointed
     to the shared checkpoint folder, so partition contents stay fixed even if an
-    executor is lost. Per-partition counts (one per partition and group) give each
-    partition's start, and the position inside a partition comes from
-    ``monotonically_increasing_id``, which numbers a partition's rows consecutively
-    in the order they are read.
+    executor is lost. Per-partition counts give each partition's start, and the
+    position inside a partition comes from ``monotonically_increasing_id``, which
+    numbers a partition's rows consecutively in the order they are read. With groups,
+    the starts are running sums over (partition, group) counts computed by a window
+    per group; a group spans consecutive partitions, so that table has at most one
+    row per group plus one per partition.
 
     With ``materialize`` the numbered rows are checkpointed on the window path too,
     for small results (such as dimensions) that many later joins read.
@@ -90,10 +97,17 @@ def with_ordinal_counted(
     keys = [F.col(g) for g in group_by] + [_col(c) for c in order_by]
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     if group_by:
-        group_counts = {tuple(r[g] for g in group_by): r["count"] for r in source.groupBy(*group_by).count().collect()}
+        sizes = source.groupBy(*group_by).count()
+        stats = sizes.agg(F.max("count").alias("largest"), F.count(F.lit(1)).alias("groups")).first()
+        largest, groups = stats["largest"] or 0, stats["groups"]
+        group_counts = None
+        if groups <= LISTED_GROUPS:
+            group_counts = {tuple(r[g] for g in group_by): r["count"] for r in sizes.collect()}
     else:
-        group_counts = {(): source.count()}
-    if max(group_counts.values(), default=0) <= limit:
+        largest = source.count()
+        groups = 1
+        group_counts = {(): largest}
+    if largest <= limit:
         w = Window.partitionBy(*[F.col(g) for g in group_by]).orderBy(*[_col(c) for c in order_by])
         position = F.row_number().over(w) - 1 + F.lit(offset).cast("long")
         if materialize:
@@ -121,35 +135,21 @@ def with_ordinal_counted(
         return ranged.withColumn(name, start + local + F.lit(offset).cast("long")), group_counts
 
     gcols = list(group_by)
-    # Per (partition, group): its row count and the partition-local index of its
-    # first row, so the group's numbering can start at its running total.
     tagged = ranged.withColumn("_pid", pid).withColumn("_local", local)
-    rows = tagged.groupBy("_pid", *gcols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
-    ).collect()
-    rows.sort(key=lambda r: r["_pid"])
-    running: dict[tuple, int] = {}
-    start_rows = []
-    for r in rows:
-        g = tuple(r[c] for c in gcols)
-        start_rows.append((r["_pid"], *g, running.get(g, 0) - r["_first"]))
-        running[g] = running.get(g, 0) + r["_n"]
-    types = {f.name: f.dataType for f in ranged.schema.fields}
-    starts_df = spark.createDataFrame(
-        start_rows,
-        StructType(
-            [StructField("_pid", IntegerType())]
-            + [StructField(c, types[c]) for c in gcols]
-            + [StructField("_start", LongType())]
-        ),
+    # Per (partition, group): its row count and the partition-local index of its
+    # first row; the group's numbering in a partition starts at the rows it has in
+    # earlier partitions.
+    per = tagged.groupBy("_pid", *gcols).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*gcols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts_df = per.select(
+        F.col("_pid").alias("_spid"), *[F.col(c).alias(f"_s_{c}") for c in gcols],
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_start"),
     )
-    # One row per (partition, group) present: bounded by partitions + groups.
-    cond = [tagged["_pid"] == starts_df["_pid"]] + [tagged[c].eqNullSafe(starts_df[c]) for c in gcols]
-    joined = tagged.join(F.broadcast(starts_df), cond, "inner")
-    out = joined.select(
-        *[tagged[c] for c in ranged.columns],
-        (starts_df["_start"] + tagged["_local"] + F.lit(offset)).alias(name),
-    ).drop("_pid")
+    if groups + n <= BROADCAST_START_ROWS:
+        starts_df = F.broadcast(starts_df)
+    cond = [F.col("_pid") == F.col("_spid")] + [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in gcols]
+    joined = tagged.join(starts_df, cond, "inner")
+    out = joined.select(*ranged.columns, (F.col("_start") + F.col("_local") + F.lit(offset)).alias(name))
     return out, group_counts
 
 
