@@ -26,7 +26,7 @@ from tidemart.functions.periods import period_month, period_month_day
 from tidemart.operators.order import with_ordinal
 from tidemart.operators.select import bind_columns
 from tidemart.operators.star import build_dimensions, sized_broadcast
-from tidemart.operators.summarize import pivot_unique
+from tidemart.operators.summarize import pivot_mean, pivot_unique
 from tidemart.session import work_dir
 from tidemart.sources.tables import read_table, table_replace
 
@@ -520,9 +520,8 @@ def market_sentiment_trend(shares: DataFrame) -> DataFrame:
     The shares are already aggregated, so they are checkpointed once: finding the
     pivot columns, pivoting and numbering then read that small table."""
     shares = shares.checkpoint(eager=True)
-    keyed = shares.withColumn("series", F.concat_ws("-", "region_name", "sentiment_name"))
-    series = [r[0] for r in keyed.select("series").distinct().orderBy("series").collect()]
-    wide = keyed.groupBy("period_name").pivot("series", series).agg(F.avg("share")).fillna(0.0, subset=series)
+    wide = pivot_mean(shares, "period_name", ["region_name", "sentiment_name"], "share", sep="-", fill=0.0)
+    series = [c for c in wide.columns if c != "period_name"]
     md = wide.withColumn("_md", period_month_day("period_name"))
     ranked = with_ordinal(md, [F.col("_md.month"), F.col("_md.day"), F.col("period_name")], name="position", offset=1)
     return ranked.select("position", "period_name", *[F.col(f"`{s}`") for s in series])
