@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from tidemart.plans import sheets
 from tidemart.sources.catalog import append_by_name, declare_table
-from tidemart.sources.delimited import csv_scan, csv_sink
+from tidemart.sources.delimited import csv_scan, csv_sink, mark_header, parse_sheet_lines
 from tidemart.sources.workbook import read_workbooks
 
 
@@ -75,6 +75,17 @@ def test_skipped_lines_count_from_the_first_non_comment_line(spark):
     ]
 
 
+def test_skip_head_makes_the_next_line_the_header(spark):
+    # A small made-up sheet with two title lines before its header.
+    text = ["tryout sheet", "", "id,name", "1,a", "", "2,NA"]
+    lines = spark.createDataFrame([("a.csv", i, t) for i, t in enumerate(text)],
+                                  "sheet_file string, line_no long, line string")
+    got = parse_sheet_lines(mark_header(lines, skip_head=2), ",")
+    assert [(r["sheet_row"], r["id"], r["name"]) for r in got.orderBy("sheet_row").collect()] == [
+        (0, 1, "a"), (1, 2, None),
+    ]
+
+
 def _xlsx(path):
     files = {
         "[Content_Types].xml": '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>',
