@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.session import checkpoint_dir
+from tidemart.session import durable
 
 ColumnLike = str | Column
 
@@ -111,16 +111,14 @@ def with_ordinal_counted(
         w = Window.partitionBy(*[F.col(g) for g in group_by]).orderBy(*[_col(c) for c in order_by])
         position = F.row_number().over(w) - 1 + F.lit(offset).cast("long")
         if materialize:
-            checkpoint_dir(spark)
-            out = source.withColumn(name, position).checkpoint(eager=True)
+            out = durable(source.withColumn(name, position))
             source.unpersist()
             return out, group_counts
         source.unpersist()
         return df.withColumn(name, position), group_counts
 
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = durable(source.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     source.unpersist()
 
     pid = F.spark_partition_id()

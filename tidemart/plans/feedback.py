@@ -27,7 +27,7 @@ from tidemart.operators.order import with_ordinal
 from tidemart.operators.select import bind_columns
 from tidemart.operators.star import build_dimensions, sized_broadcast
 from tidemart.operators.summarize import pivot_mean, pivot_unique
-from tidemart.session import work_dir
+from tidemart.session import durable, work_dir
 from tidemart.sources.tables import read_table, table_replace
 
 #: Keywords that identify each role's column, searched in column order.
@@ -360,7 +360,7 @@ def period_mix(shares: DataFrame, key: str) -> DataFrame:
     The long shares are aggregated already; they are checkpointed so that finding the
     columns, the duplicate-cell guard and the pivot read one small table.
     """
-    shares = shares.checkpoint(eager=True)
+    shares = durable(shares)
     columns = [r[0] for r in shares.select(key).distinct().orderBy(key).collect()]
     wide = pivot_unique(shares, "period_name", key, "share", pivot_values=columns, fill=0.0)
     ranked = with_ordinal(wide.withColumn("month", period_month("period_name")), ["month", "period_name"],
@@ -519,7 +519,7 @@ def market_sentiment_trend(shares: DataFrame) -> DataFrame:
 
     The shares are already aggregated, so they are checkpointed once: finding the
     pivot columns, pivoting and numbering then read that small table."""
-    shares = shares.checkpoint(eager=True)
+    shares = durable(shares)
     wide = pivot_mean(shares, "period_name", ["region_name", "sentiment_name"], "share", sep="-", fill=0.0)
     series = [c for c in wide.columns if c != "period_name"]
     md = wide.withColumn("_md", period_month_day("period_name"))

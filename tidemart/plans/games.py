@@ -32,7 +32,7 @@ from tidemart.functions.numbers import rank_label, safe_rate, smoothed_ratio
 from tidemart.functions.text import split_tokens
 from tidemart.operators.order import min_max_scale, top_k
 from tidemart.operators.star import build_dimension, sized_broadcast, unique_key_violations
-from tidemart.session import work_dir
+from tidemart.session import durable, work_dir
 from tidemart.sources.tables import read_table, table_replace
 
 MART_SCHEMAS: dict[str, StructType] = {
@@ -123,7 +123,7 @@ def build_game_mart(catalog: DataFrame, usage: DataFrame) -> dict[str, DataFrame
     The accepted join feeds all five tables, so it is checkpointed once: every table
     reads the same rows and the extracts are scanned and shuffled only once.
     """
-    accepted = accepted_games(catalog, usage).checkpoint(eager=True)
+    accepted = durable(accepted_games(catalog, usage))
     tokens = genre_tokens(accepted)
     dim_genre, genres = build_dimension(tokens, "genre_name", "genre_id", "genre_name")
     lookup = sized_broadcast(dim_genre, rows=genres)
@@ -410,7 +410,7 @@ def game_catalog_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole catalog crawl into dim_game and write it in place of the old table."""
     catalog, _ = _extracts(spark, data_dir)
     target = _mart(spark, data_dir)["dim_game"]
-    merged = upsert_dim_game(target, catalog).checkpoint(eager=True)
+    merged = durable(upsert_dim_game(target, catalog))
     return table_replace(merged, f"{mart_dir_for(spark, data_dir)}/dim_game_merged")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tidemart.session import work_dir
+from tidemart.session import durable, work_dir
 from tidemart.sources.tables import read_table, table_replace
 
 REVIEW_SCHEMA = StructType([
@@ -187,7 +187,7 @@ def ingest_reviews(payloads: DataFrame, out_dir: str) -> DataFrame:
     ``response_report`` under ``out_dir`` (replacing earlier runs) and return the
     written flat table. The classified responses are checkpointed once so the three
     outputs share one parse."""
-    classified = classified_responses(payloads).checkpoint(eager=True)
+    classified = durable(classified_responses(payloads))
     table_replace(quarantine(classified), f"{out_dir}/quarantine")
     table_replace(validation_report(classified), f"{out_dir}/response_report")
     return table_replace(flatten_reviews(classified), f"{out_dir}/reviews_flat")
@@ -221,7 +221,7 @@ def load_review_batch(batch: DataFrame, batch_id: str, state_dir: str) -> int:
     if earlier:
         seen = spark.read.parquet(ledger_path).where(F.col("batch_id").isin(*earlier)).select("request_id")
         classified = classified.join(seen, "request_id", "left_anti")
-    classified = classified.checkpoint(eager=True)
+    classified = durable(classified)
     classified.select("request_id", "status").write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")
     flat = flatten_reviews(classified)
     flat.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
@@ -266,7 +266,7 @@ def review_flatten_query(spark, d):
 
 def review_payload_validation_query(spark, d):
     """Status of every response; the unusable ones are also written to a quarantine table."""
-    classified = classified_responses(_payloads(spark, d)).checkpoint(eager=True)
+    classified = durable(classified_responses(_payloads(spark, d)))
     table_replace(quarantine(classified), f"{out_dir_for(spark, d, 'review_validation')}/quarantine")
     return validation_report(classified)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting naming the folder where mart tables and job state are written.
 WORK_DIR_CONF = "spark.tidemart.workDir"
@@ -15,15 +15,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Reliable checkpoints cut lineage so that a lost executor never forces a
     recomputation with different results (for example different range bounds).
+    When the setting is absent, a folder inside the session's warehouse
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used instead.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if not named:
+            named = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemart_checkpoints"
+        sc.setCheckpointDir(named)
+        directory = sc.getCheckpointDir()
     return directory
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back: its lineage is cut and
+    its rows stay fixed even if executors are lost."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for tables written by the jobs (marts, quarantine, progress logs).
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemart.operators.star import conform_to_schema
+from tidemart.session import durable
 
 
 def declare_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -20,21 +21,28 @@ def append_by_name(batch: DataFrame, path: str, schema: StructType, key: str, or
     """Append a batch to the declared table at ``path``, aligning columns by name.
 
     A row is refused when its key is already in the table, or when a row of the same
-    batch with a smaller ``order`` carries the key; refused rows are appended to the
-    rejects table with their reason. Returns (appended, refused).
-
-    The in-batch check ranks rows within each key, so only rows sharing a key meet in
-    one task; the table check is an anti-join on the key.
+    batch with a smaller ``order`` carries the key (ties go to the row read first);
+    refused rows are appended to the rejects table with their reason. Returns
+    (appended, refused).
+
+    The batch is checkpointed with a row id. The first row of each key comes from a
+    partial aggregation (a key held by many rows is combined before the shuffle),
+    and rows learn whether they are first by a join on that unique id; the table
+    check is a join on the key against the table's distinct keys.
     """
     spark = batch.sparkSession
-    aligned = conform_to_schema(batch, schema)
+    rows = durable(conform_to_schema(batch, schema).withColumn("_id", F.monotonically_increasing_id()))
     existing = spark.read.schema(schema).parquet(path).select(F.col(key).alias("_k")).distinct()
-    ranked = aligned.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(F.col(order))))
-    flagged = ranked.join(existing, ranked[key] == existing["_k"], "left").withColumn(
-        "_reason",
-        F.when(F.col("_k").isNotNull(), F.lit("key already in table"))
-        .when(F.col("_rank") > 1, F.lit("key repeated in batch")),
-    ).drop("_k", "_rank").checkpoint(eager=True)
+    firsts = rows.groupBy(key).agg(F.min(F.struct(F.col(order), F.col("_id"))).alias("_m")).select(
+        F.col("_m._id").alias("_id"), F.lit(True).alias("_first")
+    )
+    flagged = durable(
+        rows.join(existing, rows[key] == existing["_k"], "left").join(firsts, "_id", "left").withColumn(
+            "_reason",
+            F.when(F.col("_k").isNotNull(), F.lit("key already in table"))
+            .when(F.col("_first").isNull(), F.lit("key repeated in batch")),
+        ).select(*schema.fieldNames(), "_reason")
+    )
     accepted = flagged.where(F.col("_reason").isNull()).drop("_reason")
     refused = flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     accepted.write.mode("append").parquet(path)
