@@ -152,11 +152,15 @@ def group_sum(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 def group_size(df: DataFrame, key: str) -> DataFrame:
     """Rows per group, marking the largest group (ties: smallest key).
 
-    The marking window runs over the aggregated groups only.
+    The largest group is found by one more aggregation over the group sizes (the
+    smallest of (-size, key)), so no step gathers all groups in one task.
     """
     sizes = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("size"))
-    first = F.row_number().over(Window.orderBy(F.col("size").desc(), F.col(key).asc()))
-    return sizes.withColumn("is_largest", first == 1)
+    top = sizes.agg(F.min(F.struct((-F.col("size")).alias("s"), F.col(key).alias("k"))).alias("_t")).select(
+        F.col("_t.k").alias("_top")
+    )
+    marked = sizes.join(F.broadcast(top), sizes[key] == top["_top"], "left")
+    return marked.select(key, "size", F.col("_top").isNotNull().alias("is_largest"))
 
 
 def most_frequent(df: DataFrame, column: str):
