@@ -49,6 +49,17 @@ def test_grouped_ordinal_with_many_groups_and_shuffled_starts(spark, monkeypatch
     assert {(r["g"], r["k"]): r["o"] for r in out.collect()} == expected
 
 
+def test_ordinal_sized_by_rows_with_joined_starts(spark, monkeypatch):
+    from tidemart.operators import order
+
+    monkeypatch.setattr(order, "ROWS_PER_RANGE_PARTITION", 40)
+    monkeypatch.setattr(order, "LITERAL_STARTS", 0)
+    df = _rows(spark).repartition(3)
+    expected = {r["k"]: i + 1 for i, r in enumerate(sorted(df.collect(), key=lambda r: r["k"]))}
+    out = with_ordinal(df, ["k"], name="o", offset=1, small_rows=0)
+    assert {r["k"]: r["o"] for r in out.collect()} == expected
+
+
 def test_ordinal_same_for_any_partition_count(spark):
     df = _rows(spark, 300)
     one = {r["k"]: r["o"] for r in with_ordinal(df.coalesce(1), ["k"], name="o", small_rows=0, partitions=1).collect()}

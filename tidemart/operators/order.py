@@ -40,6 +40,12 @@ SMALL_ORDINAL_ROWS = 100_000
 LISTED_GROUPS = 10_000
 #: The table of group starts is broadcast only up to this many rows.
 BROADCAST_START_ROWS = 1_000_000
+#: Rows per range partition aimed at when the caller gives no partition count; the
+#: count never falls below ``spark.sql.shuffle.partitions``.
+ROWS_PER_RANGE_PARTITION = 5_000_000
+#: Up to this many range partitions their starts are inlined in the plan as one
+#: array literal; beyond it they come from a joined table.
+LITERAL_STARTS = 10_000
 
 
 def with_ordinal(
@@ -80,8 +86,9 @@ def with_ordinal_counted(
     One aggregation decides the method. When every group has at most ``small_rows``
     rows (default :data:`SMALL_ORDINAL_ROWS`), a ``row_number`` window numbers them
     inside the caller's plan. Larger inputs never go to one task: the rows are
-    range-partitioned on the order, sorted within each partition and checkpointed
-    to the shared checkpoint folder, so partition contents stay fixed even if an
+    range-partitioned on the order (into ``partitions`` or, by default, enough
+    partitions for about :data:`ROWS_PER_RANGE_PARTITION` rows each), sorted within
+    each partition and checkpointed to the shared checkpoint folder, so partition contents stay fixed even if an
     executor is lost. Per-partition counts give each partition's start, and the
     position inside a partition comes from ``monotonically_increasing_id``, which
     numbers a partition's rows consecutively in the order they are read. With groups,
@@ -98,13 +105,15 @@ def with_ordinal_counted(
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     if group_by:
         sizes = source.groupBy(*group_by).count()
-        stats = sizes.agg(F.max("count").alias("largest"), F.count(F.lit(1)).alias("groups")).first()
-        largest, groups = stats["largest"] or 0, stats["groups"]
+        stats = sizes.agg(
+            F.max("count").alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("count").alias("total")
+        ).first()
+        largest, groups, total = stats["largest"] or 0, stats["groups"], stats["total"] or 0
         group_counts = None
         if groups <= LISTED_GROUPS:
             group_counts = {tuple(r[g] for g in group_by): r["count"] for r in sizes.collect()}
     else:
-        largest = source.count()
+        largest = total = source.count()
         groups = 1
         group_counts = {(): largest}
     if largest <= limit:
@@ -117,13 +126,14 @@ def with_ordinal_counted(
         source.unpersist()
         return df.withColumn(name, position), group_counts
 
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          -(-total // ROWS_PER_RANGE_PARTITION))
     ranged = durable(source.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     source.unpersist()
 
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    if not group_by:
+    if not group_by and n <= LITERAL_STARTS:
         counts = dict(ranged.groupBy(pid.alias("pid")).count().collect())
         starts, running = [], 0
         for p in range(max(counts, default=-1) + 1):
