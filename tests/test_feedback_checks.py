@@ -1,0 +1,27 @@
+"""The feedback mart's integrity check finds exactly the fact ids whose dimension row
+is gone, checked against a plain Python pass over the collected tables."""
+
+from __future__ import annotations
+
+from tests.conftest import sf_dir
+from tidemart.plans import feedback
+
+
+def test_orphans_match_a_brute_force_check(spark):
+    posts = spark.read.parquet(f"{sf_dir('sf0.001')}/feedback_posts.parquet")
+    mart = feedback.build_feedback_mart(posts)
+    roles = feedback.DIMENSION_ROLES + ["sentiment"]
+    names = {r: {row[f"{r}_id"]: row[f"{r}_name"] for row in mart[f"d_{r}"].collect()} for r in roles}
+    # Remove the first name of every dimension, so each role gets orphans.
+    dropped = [sorted(v for v in names[r].values() if v is not None)[0] for r in roles]
+    damaged = feedback.damage_dimensions(mart, dropped)
+    got = sorted(tuple(r) for r in feedback.fact_orphans(damaged).collect())
+    kept = {r: {i for i, n in names[r].items() if n not in dropped} for r in roles}
+    expected = sorted(
+        (r, row["feedback_id"], row[f"{r}_id"])
+        for row in mart["fact_user_feedback"].collect()
+        for r in roles
+        if row[f"{r}_id"] is not None and row[f"{r}_id"] not in kept[r]
+    )
+    assert got == expected
+    assert {r for r, _, _ in got} == set(roles)

@@ -197,21 +197,28 @@ def load_feedback_mart(posts: DataFrame, mart_dir: str) -> DataFrame:
 
 
 def fact_orphans(mart: dict[str, DataFrame]) -> DataFrame:
-    """(dimension, feedback_id, dangling_id) for fact ids with no dimension row; NULL ids pass."""
-    fact = mart["fact_user_feedback"]
-    parts = []
-    for role in DIMENSION_ROLES + ["sentiment"]:
-        ids = mart[f"d_{role}"].select(F.col(f"{role}_id").alias("_id"))
-        dangling = (
-            fact.where(F.col(f"{role}_id").isNotNull())
-            .join(ids, F.col(f"{role}_id") == F.col("_id"), "left_anti")
-            .select(F.lit(role).alias("dimension"), "feedback_id", F.col(f"{role}_id").alias("dangling_id"))
-        )
-        parts.append(dangling)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(dimension, feedback_id, dangling_id) for fact ids with no dimension row; NULL ids pass.
+
+    The fact is read once: its five ids are unpivoted into (dimension, id) pairs and
+    checked by one anti-join against the ids of all dimensions, a small table that is
+    broadcast when its counted size allows.
+    """
+    roles = DIMENSION_ROLES + ["sentiment"]
+    pairs = mart["fact_user_feedback"].select(
+        "feedback_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(r).alias("dimension"), F.col(f"{r}_id").cast("long").alias("dangling_id")) for r in roles
+        ])).alias("_p"),
+    ).select("_p.dimension", "feedback_id", "_p.dangling_id").where(F.col("dangling_id").isNotNull())
+    ids = None
+    for r in roles:
+        part = mart[f"d_{r}"].select(F.lit(r).alias("_dim"), F.col(f"{r}_id").cast("long").alias("_id"))
+        ids = part if ids is None else ids.unionByName(part)
+    sizes = mart.get("sizes", {})
+    known = sum(sizes[r] for r in roles) if all(r in sizes for r in roles) else None
+    ids = sized_broadcast(ids, rows=known)
+    cond = (F.col("dimension") == F.col("_dim")) & (F.col("dangling_id") == F.col("_id"))
+    return pairs.join(ids, cond, "left_anti")
 
 
 def damage_dimensions(mart: dict[str, DataFrame], names: list[str]) -> dict[str, DataFrame]:
