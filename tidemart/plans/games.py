@@ -152,7 +152,8 @@ def build_game_mart(catalog: DataFrame, usage: DataFrame) -> dict[str, DataFrame
 
 
 def mart_key_problems(mart: dict[str, DataFrame]) -> dict[str, int]:
-    """Counts of primary-key, unique and foreign-key violations across the mart."""
+    """Counts of primary-key, unique and foreign-key violations across the mart
+    (one entry per check, 0 when it passes)."""
     from tidemart.operators.star import foreign_key_violations
 
     problems = {
@@ -166,7 +167,13 @@ def mart_key_problems(mart: dict[str, DataFrame]) -> dict[str, int]:
         "fact_playtime.appid orphan": foreign_key_violations(mart["fact_playtime"], "appid", mart["dim_game"]),
         "fact_review.appid orphan": foreign_key_violations(mart["fact_review"], "appid", mart["dim_game"]),
     }
-    return {name: df.count() for name, df in problems.items()}
+    # One job: every check's offending rows, tagged with the check, counted together.
+    tagged = [df.select(F.lit(name).alias("check")) for name, df in problems.items()]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    found = {r["check"]: r["count"] for r in union.groupBy("check").count().collect()}
+    return {name: found.get(name, 0) for name in problems}
 
 
 def mart_reset(spark: SparkSession, mart_dir: str) -> None:
