@@ -1,5 +1,6 @@
-"""The feedback mart's integrity check finds exactly the fact ids whose dimension row
-is gone, checked against a plain Python pass over the collected tables."""
+"""Mart integrity checks: the feedback check finds exactly the fact ids whose
+dimension row is gone (against a plain Python pass over the collected tables), and
+the game mart's key checks report each broken key."""
 
 from __future__ import annotations
 
@@ -25,3 +26,20 @@ def test_orphans_match_a_brute_force_check(spark):
     )
     assert got == expected
     assert {r for r, _, _ in got} == set(roles)
+
+
+def test_game_mart_key_checks_report_each_broken_key(spark):
+    from tidemart.plans import games
+
+    catalog = spark.read.parquet(f"{sf_dir('sf0.001')}/catalog_games.parquet")
+    usage = spark.read.parquet(f"{sf_dir('sf0.001')}/usage_stats.parquet")
+    mart = games.build_game_mart(catalog, usage)
+    clean = games.mart_key_problems(mart)
+    assert clean and set(clean.values()) == {0}
+    broken = dict(mart)
+    broken["dim_game"] = mart["dim_game"].unionByName(mart["dim_game"].limit(1))
+    broken["dim_genre"] = mart["dim_genre"].limit(0)
+    problems = {k: v for k, v in games.mart_key_problems(broken).items() if v}
+    assert problems["dim_game.appid duplicate"] == 1
+    assert problems["bridge.genre_id orphan"] == mart["bridge_game_genre"].count()
+    assert set(problems) == {"dim_game.appid duplicate", "bridge.genre_id orphan"}
