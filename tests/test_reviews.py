@@ -74,3 +74,24 @@ def test_sketches_close_to_exact(spark):
             ranks = [i for i, x in enumerate(v) if x == got]
             target = q * (n - 1)
             assert min(abs(i - target) for i in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_stream_with_a_late_bound_ends_with_the_batch_counts(spark):
+    import tempfile
+
+    from tidemart.streaming.running_counts import (
+        distinct_review_counts, read_review_counts, response_counts, start_review_counts,
+    )
+
+    payloads = spark.read.parquet(f"{sf_dir('sf0.001')}/review_payloads.parquet")
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    payloads.repartition(3).write.mode("overwrite").parquet(landing)
+    for q in start_review_counts(spark, landing, payloads.schema, state, once=True, max_files=1,
+                                 late_bound="3650 days"):
+        q.awaitTermination(300)
+    got = {r["appid"]: (r["responses"], r["review_rows"], r["distinct_reviews"])
+           for r in read_review_counts(spark, state).collect()}
+    revs = {r["appid"]: r["distinct_reviews"] for r in distinct_review_counts(payloads).collect()}
+    expected = {r["appid"]: (r["responses"], r["review_rows"], revs.get(r["appid"], 0))
+                for r in response_counts(payloads).collect()}
+    assert got and got == expected

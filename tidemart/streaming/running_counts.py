@@ -62,9 +62,19 @@ def _valid_responses(payloads: DataFrame) -> DataFrame:
     return parsed.withColumn("status", status).where(F.col("status").isin(OK, NO_REVIEWS))
 
 
-def response_counts(payloads: DataFrame) -> DataFrame:
+def _distinct_by(df: DataFrame, keys: list[str], late_bound: str | None) -> DataFrame:
+    """Drop repeated ``keys``. With ``late_bound`` (such as ``"7 days"``) repeats are
+    only looked for within that much ``requested_at`` time, so the stream's dedupe
+    state expires instead of growing with every id; without it, every id is kept.
+    A batch DataFrame holds no state, so it is always made distinct exactly."""
+    if late_bound is None or not df.isStreaming:
+        return df.dropDuplicates(keys)
+    return df.withWatermark("requested_at", late_bound).dropDuplicatesWithinWatermark(keys)
+
+
+def response_counts(payloads: DataFrame, late_bound: str | None = None) -> DataFrame:
     """Per game over distinct valid responses: responses, review rows, latest landing."""
-    valid = _valid_responses(payloads).dropDuplicates(["request_id"])
+    valid = _distinct_by(_valid_responses(payloads), ["request_id"], late_bound)
     return valid.groupBy("appid").agg(
         F.count(F.lit(1)).alias("responses"),
         F.sum(F.coalesce(F.size("_b.reviews"), F.lit(0)).cast("long")).alias("review_rows"),
@@ -72,25 +82,28 @@ def response_counts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def distinct_review_counts(payloads: DataFrame) -> DataFrame:
+def distinct_review_counts(payloads: DataFrame, late_bound: str | None = None) -> DataFrame:
     """Per game: distinct non-NULL recommendation ids over the valid responses."""
     ids = _valid_responses(payloads).where(F.col("status") == OK).select(
-        "appid", F.explode("_b.reviews.recommendationid").alias("recommendationid")
+        "appid", "requested_at", F.explode("_b.reviews.recommendationid").alias("recommendationid")
     ).where(F.col("recommendationid").isNotNull())
-    return ids.dropDuplicates(["appid", "recommendationid"]).groupBy("appid").agg(
+    return _distinct_by(ids, ["appid", "recommendationid"], late_bound).groupBy("appid").agg(
         F.count(F.lit(1)).alias("distinct_reviews")
     )
 
 
 def start_review_counts(spark: SparkSession, landing: str, schema: StructType, state_dir: str,
-                        once: bool = True, max_files: int = 1) -> list[StreamingQuery]:
-    """Two streams over the same landing folder: response counts and distinct reviews."""
+                        once: bool = True, max_files: int = 1, late_bound: str | None = None) -> list[StreamingQuery]:
+    """Two streams over the same landing folder: response counts and distinct reviews.
+
+    ``late_bound`` bounds the dedupe state (see :func:`_distinct_by`); leave it unset
+    when a repeat may land at any time later and must still count once."""
     def source():
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
 
     return [
-        _run(response_counts(source()), f"{state_dir}/responses_ck", f"{state_dir}/responses", once),
-        _run(distinct_review_counts(source()), f"{state_dir}/reviews_ck", f"{state_dir}/reviews", once),
+        _run(response_counts(source(), late_bound), f"{state_dir}/responses_ck", f"{state_dir}/responses", once),
+        _run(distinct_review_counts(source(), late_bound), f"{state_dir}/reviews_ck", f"{state_dir}/reviews", once),
     ]
 
 
