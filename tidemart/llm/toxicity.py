@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
@@ -23,7 +24,9 @@ TRAINING_ROWS = 20_000
 #: A word counts by its first letters, so that its inflected forms count together.
 STEM_LETTERS = (4, 5)
 #: Stems known to the models: the most frequent ones found in enough training texts.
-VOCABULARY, MIN_TEXTS = 1 << 16, 5
+VOCABULARY, MIN_TEXTS = 1 << 14, 20
+#: The bounded training rows are held in so many partitions: each step of a fit is one short job.
+TRAINING_TASKS = 4
 FOLDS = 3
 #: Probability of the last category from which a text counts as toxic.
 THRESHOLD = 0.5
@@ -69,10 +72,10 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text_col: str = "t
     if min(spread) < 2:
         return ToxicityChain(None, tuple(categories), ())
     stems = CountVectorizer(inputCol="stems", outputCol="stem_vector", vocabSize=VOCABULARY, minDF=MIN_TEXTS, binary=True).fit(rows)
-    rows = stored(stems.transform(rows).drop("stems"))
+    rows = stored(stems.transform(rows).drop("stems")).coalesce(TRAINING_TASKS)
     models, before = [], []
     for category in categories:
-        learner = LogisticRegression(labelCol=category, regParam=0.0001, elasticNetParam=0.9, maxIter=50, standardization=False)
+        learner = LogisticRegression(labelCol=category, regParam=0.0001, elasticNetParam=0.9, maxIter=40, standardization=False)
         models.append(learner.fit(_chained(rows, before)))
         if category != categories[-1]:
             unseen = [
@@ -80,7 +83,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text_col: str = "t
                              rows.where(F.col("fold") == k), before, f"p_{category}")
                 for k in range(FOLDS)
             ]
-            rows = stored(unseen[0].union(unseen[1]).union(unseen[2]))
+            rows = stored(reduce(DataFrame.union, unseen)).coalesce(TRAINING_TASKS)
             before.append(f"p_{category}")
     return ToxicityChain(stems, tuple(categories), tuple(models))
 
