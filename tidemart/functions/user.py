@@ -6,10 +6,11 @@ import sys
 
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 
@@ -21,10 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def apply_scalar(fn: Callable, return_type: DataType | str) -> Callable[..., Column]:
     """Wrap ``fn(value) -> value`` as a vectorised UDF; missing values reach ``fn`` as None."""
 
-    @F.pandas_udf(return_type)
-    def run(s: pd.Series) -> pd.Series:
-        values = s.astype(object).where(s.notna(), None)
-        return pd.Series([fn(v) for v in values], index=s.index)
+    @F.arrow_udf(return_type)
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array([fn(v) for v in values.to_pylist()], to_arrow_type(run.returnType))
 
     return run
 
@@ -32,11 +32,10 @@ def apply_scalar(fn: Callable, return_type: DataType | str) -> Callable[..., Col
 def apply_multi_output(fn: Callable, return_type: StructType | str) -> Callable[..., Column]:
     """Wrap ``fn(value) -> tuple`` as a struct-returning UDF; select ``out.*`` to spread it."""
 
-    @F.pandas_udf(return_type)
-    def run(s: pd.Series) -> pd.DataFrame:
-        values = s.astype(object).where(s.notna(), None)
-        rows = [tuple(fn(v)) for v in values]
-        names = [f.name for f in (run.returnType.fields)]
-        return pd.DataFrame(rows, columns=names, index=s.index)
+    @F.arrow_udf(return_type)
+    def run(values: pa.Array) -> pa.Array:
+        names = run.returnType.names
+        rows = [dict(zip(names, fn(v), strict=True)) for v in values.to_pylist()]
+        return pa.array(rows, to_arrow_type(run.returnType))
 
     return run

@@ -31,6 +31,14 @@ def fill_all(df: DataFrame, value, exclude: Sequence[str] = ()) -> DataFrame:
     return df.select(*out)
 
 
+def fill_text(df: DataFrame, value: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """Every column but ``exclude`` as text, with ``value`` in each gap, number columns included."""
+    return df.select(*[
+        F.col(f"`{c}`") if c in exclude else F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(value)).alias(c)
+        for c in df.columns
+    ])
+
+
 def fill_column(c: str | Column, value, as_text: bool = False) -> Column:
     """One column with its gaps filled; ``as_text`` turns the column into text first,
     which a text fill on a numeric column requires."""
@@ -122,9 +130,12 @@ def upsert_rows(df: DataFrame, batch: DataFrame, key: str, order: str, batch_ord
 
     Batch values replace the listed columns of existing rows. New keys are appended
     with ``order`` = max(order) + 1, + 2, ... in ``batch_order``; their other columns
-    are NULL. Applying the same batch again gives the same table.
+    are NULL. Of several batch rows with one key, the first in ``batch_order`` counts.
+    Applying the same batch again gives the same table.
     """
     value_cols = [c for c in batch.columns if c not in (key, batch_order)]
+    first = F.min(F.struct(batch_order, *value_cols)).alias("_first")
+    batch = batch.groupBy(key).agg(first).select(key, "_first.*")
     existing = update_cells(df, key, batch.select(key, *value_cols))
     new = batch.join(df.select(key).distinct(), key, "left_anti")
     top = df.agg(F.max(order)).first()[0] or 0
