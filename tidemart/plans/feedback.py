@@ -50,6 +50,9 @@ SENTIMENTS = [(0, "긍정"), (1, "부정")]
 POSITIVE_TEXTS = ["긍정", "0", "False"]
 NEGATIVE_TEXTS = ["부정", "1", "True"]
 
+#: Any Unicode white space and the separators U+001C to U+001F.
+WHITE_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
 #: Period label appended to the key list of the reindexed period summary.
 EXTRA_PERIOD = "X월1일~X월14일"
 
@@ -144,42 +147,30 @@ def fact_keys(bound: DataFrame, dims: DataFrame, sizes: dict[str, int]) -> DataF
     return out
 
 
-def build_feedback_mart(posts: DataFrame, with_positions: bool = True) -> dict[str, DataFrame]:
+def build_feedback_mart(posts: DataFrame) -> dict[str, DataFrame]:
     """All seven mart tables as DataFrames.
 
-    With ``with_positions`` the posts are numbered by ``row_no`` once (one
-    checkpointed ordinal), and both ``raw_post`` and the fact table read those
-    numbers, so their ``post_id`` values always agree. Summaries that need no ids can
-    skip the numbering.
+    The posts are numbered by ``row_no`` once, and both ``raw_post`` and the fact table
+    read those numbers, so their ``post_id`` values always agree.
     """
-    spark = posts.sparkSession
     bound = bound_posts(posts)
     dims, sizes = build_dimensions(bound, {r: r for r in DIMENSION_ROLES})
-    if with_positions:
-        bound = with_ordinal(bound, [F.col("row_no")], name="_p")
+    bound = with_ordinal(bound, [F.col("row_no")], name="_p")
     keyed = fact_keys(bound, dims, sizes)
     mart = {f"d_{r}": dimension_table(dims, r) for r in DIMENSION_ROLES}
-    mart["d_sentiment"] = sentiment_dimension(spark)
+    mart["d_sentiment"] = sentiment_dimension(posts.sparkSession)
     # Dimension sizes are known from numbering them; lookups use them to choose a join.
     mart["sizes"] = {**sizes, "sentiment": len(SENTIMENTS)}
-    if with_positions:
-        mart["raw_post"] = bound.select(
-            (F.col("_p") + 3000).alias("post_id"),
-            F.coalesce("title", F.lit("")).alias("title"),
-            F.coalesce("url", F.lit("")).alias("url"),
-        )
-        mart["fact_user_feedback"] = keyed.select(
-            (F.col("_p") + 1).alias("feedback_id"),
-            (F.col("_p") + 3000).alias("post_id"),
-            "period_id", "region_id", "source_id", "sentiment_id", "type_id",
-        )
-    else:
-        # For summaries the fact keeps each id's value beside it, so reports need not
-        # join the dimensions back.
-        mart["fact_user_feedback"] = keyed.select(
-            "period_id", "region_id", "source_id", "sentiment_id", "type_id",
-            *[F.col(r).alias(f"{r}_name") for r in DIMENSION_ROLES],
-        )
+    mart["raw_post"] = bound.select(
+        (F.col("_p") + 3000).alias("post_id"),
+        F.coalesce("title", F.lit("")).alias("title"),
+        F.coalesce("url", F.lit("")).alias("url"),
+    )
+    mart["fact_user_feedback"] = keyed.select(
+        (F.col("_p") + 1).alias("feedback_id"),
+        (F.col("_p") + 3000).alias("post_id"),
+        "period_id", "region_id", "source_id", "sentiment_id", "type_id",
+    )
     return mart
 
 
@@ -285,9 +276,7 @@ def sentiment_summary(mart: dict[str, DataFrame]) -> DataFrame:
 
 def market_sentiment(mart: dict[str, DataFrame], source: str = DEFAULT_SOURCE) -> DataFrame:
     """For one source: sentiment share within each (period, region)."""
-    src = mart["d_source"].where(F.col("source_name") == source).select("source_id")
-    fact = mart["fact_user_feedback"].join(F.broadcast(src), "source_id", "left_semi")
-    named = _named_fact({**mart, "fact_user_feedback": fact}, ["period", "region", "sentiment"])
+    named = _named_fact(mart, ["source", "period", "region", "sentiment"]).where(F.col("source_name") == source)
     counts = named.groupBy("period_name", "region_name", "sentiment_name").agg(F.count(F.lit(1)).alias("n"))
     return share_within(counts, ["period_name", "region_name"])
 
@@ -301,14 +290,11 @@ def busiest_period(mart: dict[str, DataFrame]) -> DataFrame:
 
 def negative_types(mart: dict[str, DataFrame], period: str | None = None) -> DataFrame:
     """For one period (default the busiest): share of each type among negative posts."""
-    chosen = (
-        busiest_period(mart) if period is None
-        else mart["d_period"].sparkSession.createDataFrame([(period,)], "period_name string")
-    )
-    pids = mart["d_period"].join(F.broadcast(chosen), "period_name", "inner").select("period_id")
-    fact = mart["fact_user_feedback"].where((F.col("sentiment_id") == 1) & F.col("type_id").isNotNull())
-    fact = fact.join(F.broadcast(pids), "period_id", "left_semi")
-    named = _named_fact({**mart, "fact_user_feedback": fact}, ["period", "type"])
+    named = _named_fact(mart, ["period", "type"]).where("sentiment_id = 1")
+    if period is None:
+        named = named.join(F.broadcast(busiest_period(mart)), "period_name", "left_semi")
+    else:
+        named = named.where(F.col("period_name") == period)
     counts = named.groupBy("period_name", "type_name").agg(F.count(F.lit(1)).alias("n"))
     return share_within(counts, ["period_name"])
 
@@ -453,17 +439,49 @@ def post_dedupe_keep_first(posts: DataFrame) -> DataFrame:
     return kept.select(*posts.columns)
 
 
+def clean_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Posts with labels free of white space, one spelling per sentiment and no copies; and
+    the posts whose sentiment could not be read."""
+    b = feedback_bindings(posts)
+    bare = {b[r]: F.nullif(F.regexp_replace(b[r], WHITE_SPACE, ""), F.lit("")) for r in [*DIMENSION_ROLES, "sentiment"]}
+    plain, cell = posts.withColumns(bare), F.col(b["sentiment"])
+    spelled = F.when(cell.isin(*POSITIVE_TEXTS), SENTIMENTS[0][1]).when(cell.isin(*NEGATIVE_TEXTS), SENTIMENTS[1][1])
+    unread = plain.where(cell.isNotNull() & spelled.isNull()).select("row_no", cell.alias("sentiment"))
+    return post_dedupe_keep_first(plain.withColumn(b["sentiment"], spelled)), unread
+
+
+def feedback_post_cleaning_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all posts before a mart load; writes them, and a report of unread sentiments."""
+    cleaned, unread = clean_posts(_posts(spark, data_dir))
+    base = mart_dir_for(spark, data_dir)
+    table_replace(unread, f"{base}/unread_sentiments")
+    return table_replace(cleaned, f"{base}/clean_posts")
+
+
 def post_dedupe_keep_first_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_dedupe_keep_first(_posts(spark, data_dir))
 
 
 def feedback_fact_orphans_query(spark: SparkSession, data_dir: str, dropped: list[str] | None = None) -> DataFrame:
-    mart = build_feedback_mart(_posts(spark, data_dir))
+    """Load the mart, then check the tables as they were written."""
+    base = mart_dir_for(spark, data_dir)
+    load_feedback_mart(_posts(spark, data_dir), base)
+    mart = {name: spark.read.parquet(f"{base}/{name}") for name in MART_TABLES}
     return fact_orphans(damage_dimensions(mart, dropped or []))
 
 
+def named_facts(posts: DataFrame) -> dict[str, DataFrame]:
+    """The fact table for summaries: labels stand for their own ids, so no dimension is built or joined."""
+    bound = bound_posts(posts)
+    label = F.when(F.col("sentiment_id") == 0, SENTIMENTS[0][1]).when(F.col("sentiment_id") == 1, SENTIMENTS[1][1])
+    return {"fact_user_feedback": bound.select(
+        *[F.col(r).alias(f"{r}_{part}") for r in DIMENSION_ROLES for part in ("id", "name")],
+        "sentiment_id", label.alias("sentiment_name"),
+    )}
+
+
 def _view_mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return build_feedback_mart(_posts(spark, data_dir), with_positions=False)
+    return named_facts(_posts(spark, data_dir))
 
 
 def period_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,7 +534,7 @@ def sentiment_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reindex_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _posts(spark, data_dir)
-    summary = period_summary(build_feedback_mart(posts, with_positions=False))
+    summary = period_summary(named_facts(posts))
     return reindex_periods(posts, summary, [EXTRA_PERIOD])
 
 
