@@ -17,7 +17,7 @@ owner band, review counts). The job
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -32,6 +32,7 @@ from tidemart.functions.numbers import rank_label, safe_rate, smoothed_ratio
 from tidemart.functions.text import split_tokens
 from tidemart.operators.order import min_max_scale, top_k
 from tidemart.operators.star import build_dimension, sized_broadcast, unique_key_violations
+from tidemart.plans.reviews import app_review_summary_query
 from tidemart.session import durable, work_dir
 from tidemart.sources.tables import read_table, table_replace
 
@@ -182,10 +183,18 @@ def mart_reset(spark: SparkSession, mart_dir: str) -> None:
         table_replace(spark.createDataFrame([], MART_SCHEMAS[name]), f"{mart_dir}/{name}")
 
 
+def conflicting_appids(catalog: DataFrame, usage: DataFrame) -> DataFrame:
+    """The appids that either extract repeats with different rows."""
+    repeated = [unique_key_violations(extract, ["appid"]).where("distinct_rows > 1").select("appid")
+                for extract in (catalog, usage)]
+    return repeated[0].union(repeated[1]).distinct()
+
+
 def load_game_mart(catalog: DataFrame, usage: DataFrame, mart_dir: str) -> DataFrame:
     """Whole game job; returns (table_name, rows) for every written table.
 
-    Conflicting appids go to ``<mart_dir>/quarantine_appids`` with their rows. Keys are
+    Every conflicting appid, in both extracts or in one, goes to
+    ``<mart_dir>/quarantine_appids`` with its rows. Keys are
     checked before anything is published; a violation raises and leaves the reset mart.
     """
     spark = catalog.sparkSession
@@ -201,7 +210,7 @@ def load_game_mart(catalog: DataFrame, usage: DataFrame, mart_dir: str) -> DataF
         usage.withColumn("extract", F.lit("usage_stats")).select(
             "extract", "appid", F.to_json(F.struct(*usage.columns)).alias("row")
         )
-    ).join(rejected, "appid", "left_semi")
+    ).join(conflicting_appids(catalog, usage), "appid", "left_semi")
     table_replace(quarantine, f"{mart_dir}/quarantine_appids")
     counts = []
     for name in reversed(DROP_ORDER):
@@ -418,7 +427,35 @@ def game_catalog_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, _ = _extracts(spark, data_dir)
     target = _mart(spark, data_dir)["dim_game"]
     merged = durable(upsert_dim_game(target, catalog))
-    return table_replace(merged, f"{mart_dir_for(spark, data_dir)}/dim_game_merged")
+    return table_replace(merged, f"{mart_dir_for(spark, data_dir)}/dim_game")
+
+
+def genre_owner_band_mix(mart: dict[str, DataFrame]) -> DataFrame:
+    """Per genre, its games in each owner band and their share in percent; a game counts once per genre."""
+    pairs = _bridge_named(mart).select("genre_name", "appid").distinct()
+    bands = pairs.join(mart["fact_playtime"].select("appid", "owners_text"), "appid")
+    games = bands.groupBy("genre_name", "owners_text").agg(F.count("*").alias("games"))
+    whole = F.sum("games").over(Window.partitionBy("genre_name"))
+    return games.withColumn("share", F.lit(100.0) * F.col("games") / whole)
+
+
+def genre_owner_band_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_owner_band_mix(_mart(spark, data_dir))
+
+
+def game_approval_gap(mart: dict[str, DataFrame], reviews: DataFrame) -> DataFrame:
+    """How much kinder the fetched reviews (one summary row per ``appid``) are than the usage counts."""
+    counted = mart["fact_review"].where("positive_cnt + negative_cnt > 0").select("appid", "positive_rate")
+    return (
+        mart["dim_game"].select("appid", "name").join(counted, "appid")
+        .join(reviews.where("voted_up_share IS NOT NULL").select("appid", "reviews", "voted_up_share"), "appid")
+        .select("appid", "name", "reviews", "positive_rate", "voted_up_share",
+                F.round(F.col("voted_up_share") - F.col("positive_rate"), 9).alias("gap"))
+    )
+
+
+def game_approval_gap_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return game_approval_gap(_mart(spark, data_dir), app_review_summary_query(spark, data_dir))
 
 
 def genre_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -70,7 +70,10 @@ def responses(payloads: DataFrame) -> DataFrame:
 
 def response_status(http_status: Column, body: Column, reviews: Column) -> Column:
     """http_error, invalid_json (not a JSON object), no_reviews (absent, null or empty) or ok."""
-    is_object = F.json_object_keys(body).isNotNull()
+    # Inside an object and a list, text after the body breaks one of the two.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    is_object = body.rlike(r"^\s*\{") & alone & whole
     return (
         F.when(http_status != 200, F.lit(HTTP_ERROR))
         .when(~F.coalesce(is_object, F.lit(False)), F.lit(INVALID_JSON))
@@ -208,7 +211,8 @@ def completed_batches(spark: SparkSession, state_dir: str) -> list[str]:
 def load_review_batch(batch: DataFrame, batch_id: str, state_dir: str) -> int:
     """Add one batch of landed responses to the flat review table, idempotently.
 
-    Responses already loaded by an earlier batch (same request_id) add nothing. The
+    Responses already loaded by another batch (same request_id) add nothing, in
+    whichever order the batches come. The
     batch's rows and its request ledger are written to partitions named after the
     batch with overwrite, so rerunning a batch after a stop replaces its own partial
     output instead of duplicating it; progress is recorded only after both writes.
@@ -216,10 +220,12 @@ def load_review_batch(batch: DataFrame, batch_id: str, state_dir: str) -> int:
     """
     spark = batch.sparkSession
     ledger_path, table_path = f"{state_dir}/ledger", f"{state_dir}/reviews_flat"
-    earlier = [b for b in completed_batches(spark, state_dir) if b < batch_id]
+    others = [b for b in completed_batches(spark, state_dir) if b != batch_id]
     classified = classified_responses(batch)
-    if earlier:
-        seen = spark.read.parquet(ledger_path).where(F.col("batch_id").isin(*earlier)).select("request_id")
+    if others:
+        seen = spark.read.schema("request_id long, status string, batch_id string").parquet(ledger_path).where(
+            F.col("batch_id").isin(*others)
+        ).select("request_id")
         classified = classified.join(seen, "request_id", "left_anti")
     classified = durable(classified)
     classified.select("request_id", "status").write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")
@@ -243,8 +249,10 @@ def read_loaded_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
     ])
     if not done:
         return spark.createDataFrame([], flat_schema)
-    table = spark.read.parquet(f"{state_dir}/reviews_flat")
-    return table.where(F.col("batch_id").cast("string").isin(*done)).select(*FLAT_COLUMNS)
+    # Batch ids are text: read as numbers, 01 and 1 would be one.
+    named = StructType([*flat_schema, StructField("batch_id", StringType())])
+    table = spark.read.schema(named).parquet(f"{state_dir}/reviews_flat")
+    return table.where(F.col("batch_id").isin(*done)).select(*FLAT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -279,6 +287,23 @@ def review_dedupe_latest_query(spark, d):
     return dedupe_latest(flatten_reviews(classified_responses(_payloads(spark, d)), extra=True))
 
 
+def review_approval_history(latest: DataFrame) -> DataFrame:
+    """Per game and month (UTC) of writing: reviews, share voted up, and that share to date."""
+    month = F.trunc(F.to_date(F.from_unixtime("timestamp_created", "yyyy-MM-dd")), "month")
+    months = latest.where("timestamp_created IS NOT NULL").groupBy("appid", month.alias("month")).agg(
+        F.count("*").alias("reviews"), F.count_if("voted_up").alias("up"), F.count("voted_up").alias("votes")
+    )
+    to_date = Window.partitionBy("appid").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select(
+        "appid", "month", "reviews", F.try_divide("up", "votes").alias("voted_up_share"),
+        F.try_divide(F.sum("up").over(to_date), F.sum("votes").over(to_date)).alias("share_to_date"),
+    )
+
+
+def review_approval_history_query(spark, d):
+    return review_approval_history(review_dedupe_latest_query(spark, d))
+
+
 def app_review_summary_query(spark, d):
     return app_review_summary(review_dedupe_latest_query(spark, d))
 
