@@ -18,8 +18,8 @@ BLOCKS = [1, 13, 4, 1, 4, 19, 15, 3]
 GRADE = [3, 3, 2, 1, 1, 3, 2, 2]
 POSITION = ["PF", "C", "PG", "SG", "SF", "PF", "C", "PG"]
 SCHOOL = ["북산고"] * 5 + ["능남고"] * 3
-# Made-up applicant names; the third starts with 송 and the 3rd, 4th and 7th hold 태.
-NAMES = ["강백호", "채치수", "송태섭", "정대만", "서태웅", "변덕규", "황태산", "윤대협"]
+# Applicant names made up for the test.
+NAMES = ["나도윤", "오하람", "송보미", "문태리", "유찬솔", "하은결", "곽태온", "표시우"]
 
 
 @pytest.fixture(scope="module")

@@ -102,7 +102,8 @@ def with_ordinal_counted(
     spark = df.sparkSession
     limit = SMALL_ORDINAL_ROWS if small_rows is None else small_rows
     keys = [F.col(g) for g in group_by] + [_col(c) for c in order_by]
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.storageLevel != StorageLevel.NONE  # by the caller, who keeps it
+    source = df if cached else df.persist(StorageLevel.MEMORY_AND_DISK)
     if group_by:
         sizes = source.groupBy(*group_by).count()
         stats = sizes.agg(
@@ -121,15 +122,18 @@ def with_ordinal_counted(
         position = F.row_number().over(w) - 1 + F.lit(offset).cast("long")
         if materialize:
             out = durable(source.withColumn(name, position))
-            source.unpersist()
+            if not cached:
+                source.unpersist()
             return out, group_counts
-        source.unpersist()
+        if not cached:
+            source.unpersist()
         return df.withColumn(name, position), group_counts
 
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                           -(-total // ROWS_PER_RANGE_PARTITION))
     ranged = durable(source.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
-    source.unpersist()
+    if not cached:
+        source.unpersist()
 
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)

@@ -184,7 +184,10 @@ def rows_by_label_range(df: DataFrame, label: str, order: str, start: str, end:
 def rows_by_position(df: DataFrame, order: Sequence[str | Column], positions: Sequence[int] = (),
                      start: int | None = None, stop: int | None = None, name: str = "position") -> DataFrame:
     """Rows at the given 0-based positions, or in ``start <= position < stop`` (open end
-    when ``stop`` is None); a row matching both appears once."""
+    when ``stop`` is None); a row matching both appears once. Only the rows up to the
+    last position asked for are numbered, unless the end is open."""
+    if start is None or stop is not None:
+        df = df.orderBy(*order).limit(max([0, *[p + 1 for p in positions], stop or 0]))
     numbered = with_ordinal(df, order, name=name)
     p = F.col(name)
     cond = p.isin(*positions) if positions else F.lit(False)

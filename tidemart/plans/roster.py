@@ -147,6 +147,11 @@ def roster_fill_missing_query(spark, d):
     return roster_fill_missing(_roster(spark, d))
 
 
+def roster_fill_text_query(spark, d, fill: str = "없음"):
+    """The roster as text without gaps, for a printed sheet."""
+    return clean.fill_text(_roster(spark, d), fill, exclude=["row_no"])
+
+
 def drop_missing_rows_query(spark, d, how: str = "any"):
     return clean.drop_missing_rows(_roster(spark, d), how, exclude=["row_no", "label"]).select("row_no", "label")
 

@@ -39,12 +39,14 @@ def durable(df: DataFrame) -> DataFrame:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for tables written by the jobs (marts, quarantine, progress logs).
 
-    Uses ``spark.tidemart.workDir`` when set, else a ``tidemart`` folder beside the
-    checkpoints, so that it is shared by all executors in the same way.
+    Uses ``spark.tidemart.workDir`` when set, else a ``tidemart`` folder in the one that
+    ``spark.checkpoint.dir`` names, or in the warehouse. All executors share these, and a
+    later application finds the same tables there.
     """
     base = spark.conf.get(WORK_DIR_CONF, None)
     if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/tidemart"
+        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+        base = shared.rstrip("/") + "/tidemart"
     return "/".join([base.rstrip("/"), *parts])
 
 
