@@ -21,13 +21,15 @@ from tidemart.llm.storage import stored, table
 
 #: Labelled rows that the models are fitted on, at most (about; drawn by hash).
 TRAINING_ROWS = 20_000
-#: A word counts by its first letters, so that its inflected forms count together.
+#: A word counts by its first letters, so that its inflected forms add up.
 STEM_LETTERS = (4, 5)
 #: Stems known to the models: the most frequent ones found in enough training texts.
 VOCABULARY, MIN_TEXTS = 1 << 14, 20
 #: The bounded training rows are held in so many partitions: each step of a fit is one short job.
 TRAINING_TASKS = 4
 FOLDS = 3
+#: Weight of the penalty that keeps chance words out of the models, which matters as labels err.
+PENALTY = 0.001
 #: Probability of the last category from which a text counts as toxic.
 THRESHOLD = 0.5
 
@@ -42,9 +44,10 @@ class ToxicityChain:
 
 
 def text_stems(text: Column) -> Column:
-    """The distinct lower-case stems of a whole text, without digits and punctuation."""
+    """The lower-case stems of a whole text, once for each distinct word, without digits and punctuation."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
-    return F.array_distinct(F.concat(*[F.transform(words, lambda w, n=n: F.left(w, F.lit(n))) for n in STEM_LETTERS]))
+    stems = F.transform(words, lambda word: F.array(*[F.left(word, F.lit(n)) for n in STEM_LETTERS]))
+    return F.flatten(stems)
 
 
 def _chained(rows: DataFrame, before: Sequence[str]) -> DataFrame:
@@ -71,11 +74,11 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text_col: str = "t
     spread = rows.agg(*[F.countDistinct(c) for c in categories]).first()
     if min(spread) < 2:
         return ToxicityChain(None, tuple(categories), ())
-    stems = CountVectorizer(inputCol="stems", outputCol="stem_vector", vocabSize=VOCABULARY, minDF=MIN_TEXTS, binary=True).fit(rows)
+    stems = CountVectorizer(inputCol="stems", outputCol="stem_vector", vocabSize=VOCABULARY, minDF=MIN_TEXTS).fit(rows)
     rows = stored(stems.transform(rows).drop("stems")).coalesce(TRAINING_TASKS)
     models, before = [], []
     for category in categories:
-        learner = LogisticRegression(labelCol=category, regParam=0.0001, elasticNetParam=0.9, maxIter=40, standardization=False)
+        learner = LogisticRegression(labelCol=category, regParam=PENALTY, elasticNetParam=0.9, maxIter=40, standardization=False)
         models.append(learner.fit(_chained(rows, before)))
         if category != categories[-1]:
             unseen = [
