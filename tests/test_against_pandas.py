@@ -80,9 +80,9 @@ def test_drop_missing_rows_matches_pandas(spark, data, how):
 
 
 @SETTINGS
-@given(rows, st.integers(min_value=0, max_value=3))
-def test_ordinal_matches_pandas_rank(spark, data, small):
+@given(rows, st.integers(min_value=1, max_value=4))
+def test_ordinal_matches_pandas_rank(spark, data, ranges):
     sdf, pdf = _frames(spark, data)
-    got = {r["pos"]: r["o"] for r in with_ordinal(sdf, ["height", "pos"], name="o", small_rows=small).collect()}
+    got = {r["pos"]: r["o"] for r in with_ordinal(sdf, ["height", "pos"], name="o", ranges=ranges).collect()}
     order = pdf.sort_values(["height", "pos"], na_position="first")["pos"].tolist()
     assert got == {p: i for i, p in enumerate(order)}

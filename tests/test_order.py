@@ -1,11 +1,11 @@
-"""Row order: the ordinal is dense and follows the order on both of its paths, within
-groups too, and does not depend on the partitioning."""
+"""Row order: the ordinal is dense and follows the order, within groups too, and does not
+depend on ranges or partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidemart.operators.order import dedupe_keep_first, head_rows, tail_rows, top_k, with_ordinal
+from tidemart.operators.order import Descending, dedupe_keep_first, head_rows, tail_rows, top_k, with_ordinal
 
 
 def _rows(spark, n=500):
@@ -14,58 +14,39 @@ def _rows(spark, n=500):
     return spark.createDataFrame(data, "k long, g string, v long")
 
 
-def test_ordinal_window_and_range_paths_agree(spark):
-    df = _rows(spark).repartition(7)
+def test_ordinal_is_dense_for_any_ranges_and_partitions(spark):
+    df = _rows(spark)
     expected = {r["k"]: i + 3 for i, r in enumerate(sorted(df.collect(), key=lambda r: r["k"]))}
-    for small in (10_000, 0):
-        got = {r["k"]: r["o"] for r in with_ordinal(df, ["k"], name="o", offset=3, small_rows=small).collect()}
-        assert got == expected
+    for ranges, rows in [(1, df.coalesce(1)), (3, df.repartition(7)), (40, df), (None, df)]:
+        got = with_ordinal(rows, ["k"], name="o", offset=3, ranges=ranges).collect()
+        assert {r["k"]: r["o"] for r in got} == expected and len(got) == len(expected)
 
 
 def test_grouped_ordinal_restarts_per_group(spark):
-    df = _rows(spark).repartition(5)
-    rows = df.collect()
-    expected = {}
-    for g in {r["g"] for r in rows}:
-        ks = sorted(r["k"] for r in rows if r["g"] == g)
-        expected.update({(g, k): i for i, k in enumerate(ks)})
-    for small in (10_000, 0):
-        out = with_ordinal(df, ["k"], name="o", group_by=["g"], small_rows=small, partitions=3).collect()
-        assert {(r["g"], r["k"]): r["o"] for r in out} == expected
-
-
-def test_grouped_ordinal_with_many_groups_and_shuffled_starts(spark, monkeypatch):
-    from tidemart.operators import order
-
-    monkeypatch.setattr(order, "LISTED_GROUPS", 2)
-    monkeypatch.setattr(order, "BROADCAST_START_ROWS", 0)
-    data = [(i, f"g{i % 37}" if i % 13 else None) for i in range(900)]
+    # One group holds most rows and spans many ranges; others are small, one is NULL.
+    data = [(i, "hot" if i % 3 else f"g{i % 37}" if i % 13 else None) for i in range(900)]
     df = spark.createDataFrame(data, "k long, g string").repartition(6)
     expected = {}
     for g in {g for _, g in data}:
         expected.update({(g, k): i for i, k in enumerate(sorted(k for k, h in data if h == g))})
-    out, counts = order.with_ordinal_counted(df, ["k"], name="o", group_by=["g"], small_rows=5, partitions=4)
-    assert counts is None
-    assert {(r["g"], r["k"]): r["o"] for r in out.collect()} == expected
-
+    for ranges in (1, 4, 60):
+        out = with_ordinal(df, ["k"], name="o", group_by=["g"], ranges=ranges).collect()
+        assert {(r["g"], r["k"]): r["o"] for r in out} == expected and len(out) == len(expected)
 
-def test_ordinal_sized_by_rows_with_joined_starts(spark, monkeypatch):
-    from tidemart.operators import order
 
-    monkeypatch.setattr(order, "ROWS_PER_RANGE_PARTITION", 40)
-    monkeypatch.setattr(order, "LITERAL_STARTS", 0)
-    df = _rows(spark).repartition(3)
-    expected = {r["k"]: i + 1 for i, r in enumerate(sorted(df.collect(), key=lambda r: r["k"]))}
-    out = with_ordinal(df, ["k"], name="o", offset=1, small_rows=0)
-    assert {r["k"]: r["o"] for r in out.collect()} == expected
+def test_ordinal_with_missing_values_and_mixed_directions(spark):
+    data = [(i, None if i % 5 == 0 else f"t{i % 7}", None if i % 4 == 0 else i % 3 / 2) for i in range(300)]
+    df = spark.createDataFrame(data, "k long, t string, x double")
+    down = sorted(data, key=lambda r: (r[2] is not None, r[2] or 0, r[0]))
+    down.sort(key=lambda r: r[1] or "", reverse=True)  # stable: missing text, the smallest here, ends last
+    got = with_ordinal(df, [Descending("t"), "x", "k"], name="o", ranges=9).orderBy("o").collect()
+    assert [(r["k"], r["o"]) for r in got] == [(r[0], i) for i, r in enumerate(down)]
 
 
-def test_ordinal_same_for_any_partition_count(spark):
-    df = _rows(spark, 300)
-    one = {r["k"]: r["o"] for r in with_ordinal(df.coalesce(1), ["k"], name="o", small_rows=0, partitions=1).collect()}
-    many = {r["k"]: r["o"] for r in with_ordinal(df.repartition(9), ["k"], name="o", small_rows=0,
-                                                  partitions=7).collect()}
-    assert one == many
+def test_ordinal_of_no_rows_and_without_copies(spark):
+    assert with_ordinal(spark.range(0), ["id"]).collect() == []
+    plan = with_ordinal(spark.range(1000), ["id"])._jdf.queryExecution().toString()
+    assert "InMemory" not in plan and "ExistingRDD" not in plan
 
 
 def test_head_tail_and_top_k(spark):

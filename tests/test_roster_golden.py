@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemart.operators import charts, clean, select, summarize
-from tidemart.operators.order import largest_values, sort_key, with_ordinal
+from tidemart.operators.order import Descending, largest_values, with_ordinal
 from tidemart.plans import roster as jobs
 
 HEIGHT = [197, 184, 168, 187, 188, 202, 188, 190]
@@ -60,7 +60,7 @@ def test_filters_and_complement(roster):
 
 
 def test_multi_key_sort(roster):
-    keys = [sort_key("rebounds", True), sort_key("points", False), F.col("row_no")]
+    keys = ["rebounds", Descending("points"), "row_no"]
     ranked = with_ordinal(roster, keys, name="p").orderBy("p").collect()
     assert [r["row_no"] + 1 for r in ranked] == [5, 3, 8, 4, 2, 1, 6, 7]
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tidemart.operators.order import with_ordinal
-from tidemart.operators.star import sized_broadcast
 
 
 def fill_all(df: DataFrame, value, exclude: Sequence[str] = ()) -> DataFrame:
@@ -111,13 +110,13 @@ def update_cells(df: DataFrame, key: str, patch: DataFrame) -> DataFrame:
     """Apply a patch table (key plus new values per column) to every row carrying a
     patched key; other rows and columns are unchanged and no row is added or removed.
 
-    The patch is made unique by key and joined by broadcast when its size allows.
+    The patch is made unique by key first.
     """
     value_cols = [c for c in patch.columns if c != key]
     p = patch.dropDuplicates([key]).select(
         F.col(key).alias("_k"), *[F.col(c).alias(f"_new_{c}") for c in value_cols]
     )
-    joined = df.join(sized_broadcast(p), df[key] == F.col("_k"), "left")
+    joined = df.join(p, df[key] == F.col("_k"), "left")
     cols = [
         F.when(F.col("_k").isNotNull(), F.col(f"_new_{c}")).otherwise(df[c]).alias(c) if c in value_cols else df[c]
         for c in df.columns

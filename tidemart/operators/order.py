@@ -7,12 +7,11 @@ ends it with a unique key; missing values sort last in either direction.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-
-from tidemart.session import durable
+from pyspark.sql.types import ArrayType
 
 ColumnLike = str | Column
 
@@ -21,148 +20,104 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sort_key(column: ColumnLike, ascending: bool = True) -> Column:
-    """One sort key with missing values last, whichever the direction."""
-    c = _col(column)
-    return c.asc_nulls_last() if ascending else c.desc_nulls_last()
+class Descending(NamedTuple):
+    """An order key that runs from the largest value down; missing values come last."""
 
+    column: ColumnLike
 
-def sort_keys(columns: Sequence[ColumnLike], ascending: bool | Sequence[bool] = True) -> list[Column]:
-    if isinstance(ascending, bool):
-        ascending = [ascending] * len(columns)
-    return [sort_key(c, a) for c, a in zip(columns, ascending, strict=True)]
 
+#: Rows drawn for every range of :func:`with_ordinal`; more make the ranges more even.
+DRAWN_PER_RANGE = 20
 
-#: Inputs up to this many rows (per group) are numbered by one window instead of the
-#: range-partitioned path; the bound keeps that window's single task small.
-SMALL_ORDINAL_ROWS = 100_000
-#: Group counts are handed back to the caller only up to this many groups.
-LISTED_GROUPS = 10_000
-#: The table of group starts is broadcast only up to this many rows.
-BROADCAST_START_ROWS = 1_000_000
-#: Rows per range partition aimed at when the caller gives no partition count; the
-#: count never falls below ``spark.sql.shuffle.partitions``.
-ROWS_PER_RANGE_PARTITION = 5_000_000
-#: Up to this many range partitions their starts are inlined in the plan as one
-#: array literal; beyond it they come from a joined table.
-LITERAL_STARTS = 10_000
 
+def _sorted_by(key: ColumnLike | Descending) -> Column:
+    return _col(key.column).desc() if isinstance(key, Descending) else _col(key).asc()
+
+
+def _at_or_after(keys: Sequence[ColumnLike | Descending], bound: Column) -> Column:
+    """Whether a row stands at or after ``bound`` (fields ``k0, k1, ...``) in the order of ``keys``."""
+    reached = F.lit(True)
+    for i, key in reversed(list(enumerate(keys))):
+        other = bound[f"k{i}"]
+        if isinstance(key, Descending):
+            value = _col(key.column)
+            after = (value < other) | (value.isNull() & other.isNotNull())
+        else:
+            value = _col(key)
+            after = (value > other) | (value.isNotNull() & other.isNull())
+        reached = F.coalesce(after, F.lit(False)) | (value.eqNullSafe(other) & reached)
+    return reached
 
-def with_ordinal(
-    df: DataFrame,
-    order_by: Sequence[ColumnLike],
-    name: str = "ordinal",
-    offset: int = 0,
-    group_by: Sequence[str] = (),
-    partitions: int | None = None,
-    small_rows: int | None = None,
-    materialize: bool = False,
-) -> DataFrame:
-    """Add a dense 0-based position (plus ``offset``) in ``order_by`` order.
 
-    See :func:`with_ordinal_counted`, which also returns the row counts."""
-    return with_ordinal_counted(df, order_by, name, offset, group_by, partitions, small_rows, materialize)[0]
+def _range_bounds(df: DataFrame, keys: Sequence[ColumnLike | Descending], ranges: int) -> tuple[list[Row], Column]:
+    """``ranges - 1`` rows of key values that cut ``df`` into nearly even ranges (fewer if it has
+    fewer rows), and the same as one constant array."""
+    values = df.select(*[_col(k.column if isinstance(k, Descending) else k).alias(f"k{i}") for i, k in enumerate(keys)])
+    share = min(1.0, DRAWN_PER_RANGE * ranges / max(1, df.count()))
+    named = [Descending(f"k{i}") if isinstance(k, Descending) else f"k{i}" for i, k in enumerate(keys)]
+    drawn = values.sample(share).orderBy(*map(_sorted_by, named)).collect()
+    step = max(1, -(-len(drawn) // ranges))
+    bounds = drawn[step::step]
+    fields = values.schema.fields
+    rows = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields, strict=True)]) for b in bounds]
+    return bounds, F.array(*rows).cast(ArrayType(values.schema))
 
 
-def with_ordinal_counted(
+def with_ordinal(
     df: DataFrame,
-    order_by: Sequence[ColumnLike],
+    order_by: Sequence[ColumnLike | Descending],
     name: str = "ordinal",
     offset: int = 0,
     group_by: Sequence[str] = (),
-    partitions: int | None = None,
-    small_rows: int | None = None,
-    materialize: bool = False,
-) -> tuple[DataFrame, dict[tuple, int] | None]:
-    """Add a dense 0-based position (plus ``offset``) in ``order_by`` order, and
-    return the row count of each group (the key ``()`` without ``group_by``).
-
-    ``order_by`` must be a total order (end it with a unique key), so that the
-    numbering is the same however often Spark recomputes it. With ``group_by`` the
-    position restarts in each group. Group counts are returned only while there are
-    at most :data:`LISTED_GROUPS` groups (``None`` beyond), so the Spark driver never
-    holds one entry per group of a large input.
-
-    One aggregation decides the method. When every group has at most ``small_rows``
-    rows (default :data:`SMALL_ORDINAL_ROWS`), a ``row_number`` window numbers them
-    inside the caller's plan. Larger inputs never go to one task: the rows are
-    range-partitioned on the order (into ``partitions`` or, by default, enough
-    partitions for about :data:`ROWS_PER_RANGE_PARTITION` rows each), sorted within
-    each partition and checkpointed to the shared checkpoint folder, so partition contents stay fixed even if an
-    executor is lost. Per-partition counts give each partition's start, and the
-    position inside a partition comes from ``monotonically_increasing_id``, which
-    numbers a partition's rows consecutively in the order they are read. With groups,
-    the starts are running sums over (partition, group) counts computed by a window
-    per group; a group spans consecutive partitions, so that table has at most one
-    row per group plus one per partition.
-
-    With ``materialize`` the numbered rows are checkpointed on the window path too,
-    for small results (such as dimensions) that many later joins read.
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add a dense 0-based position (plus ``offset``) in ``order_by`` order, restarting in
+    each group of ``group_by``.
+
+    The order is cut into ``ranges`` (``spark.sql.shuffle.partitions`` by default) at fixed
+    key values. One aggregation counts the rows of each range, and a window numbers the
+    rows within each, so no task sees more than a range, however large a group is, and
+    nothing is cached or copied.
+
+    ``order_by`` must be a total order (end it with a unique key), and its values must be
+    the same whenever Spark computes them: fix averages with
+    :func:`~tidemart.session.durable` first, as their last digit may change. Missing
+    values come first, but last under :class:`Descending`.
     """
-    spark = df.sparkSession
-    limit = SMALL_ORDINAL_ROWS if small_rows is None else small_rows
-    keys = [F.col(g) for g in group_by] + [_col(c) for c in order_by]
-    cached = df.storageLevel != StorageLevel.NONE  # by the caller, who keeps it
-    source = df if cached else df.persist(StorageLevel.MEMORY_AND_DISK)
-    if group_by:
-        sizes = source.groupBy(*group_by).count()
-        stats = sizes.agg(
-            F.max("count").alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("count").alias("total")
-        ).first()
-        largest, groups, total = stats["largest"] or 0, stats["groups"], stats["total"] or 0
-        group_counts = None
-        if groups <= LISTED_GROUPS:
-            group_counts = {tuple(r[g] for g in group_by): r["count"] for r in sizes.collect()}
-    else:
-        largest = total = source.count()
-        groups = 1
-        group_counts = {(): largest}
-    if largest <= limit:
-        w = Window.partitionBy(*[F.col(g) for g in group_by]).orderBy(*[_col(c) for c in order_by])
-        position = F.row_number().over(w) - 1 + F.lit(offset).cast("long")
-        if materialize:
-            out = durable(source.withColumn(name, position))
-            if not cached:
-                source.unpersist()
-            return out, group_counts
-        if not cached:
-            source.unpersist()
-        return df.withColumn(name, position), group_counts
-
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          -(-total // ROWS_PER_RANGE_PARTITION))
-    ranged = durable(source.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
-    if not cached:
-        source.unpersist()
-
-    pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    if not group_by and n <= LITERAL_STARTS:
-        counts = dict(ranged.groupBy(pid.alias("pid")).count().collect())
-        starts, running = [], 0
-        for p in range(max(counts, default=-1) + 1):
-            starts.append(running)
-            running += counts.get(p, 0)
-        start = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), pid + 1)
-        return ranged.withColumn(name, start + local + F.lit(offset).cast("long")), group_counts
-
-    gcols = list(group_by)
-    tagged = ranged.withColumn("_pid", pid).withColumn("_local", local)
-    # Per (partition, group): its row count and the partition-local index of its
-    # first row; the group's numbering in a partition starts at the rows it has in
-    # earlier partitions.
-    per = tagged.groupBy("_pid", *gcols).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    earlier = Window.partitionBy(*gcols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts_df = per.select(
-        F.col("_pid").alias("_spid"), *[F.col(c).alias(f"_s_{c}") for c in gcols],
-        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_start"),
+    keys = [*group_by, *order_by]
+    bounds, listed = _range_bounds(df, keys, ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    # Binary search: the number of bounds at or before the row.
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    place = F.aggregate(
+        F.array(*map(F.lit, steps)).cast("array<int>"), F.lit(0),
+        lambda at, step: F.when(
+            (at + step <= len(bounds)) & _at_or_after(keys, F.get(listed, at + step - 1)), at + step
+        ).otherwise(at),
     )
-    if groups + n <= BROADCAST_START_ROWS:
-        starts_df = F.broadcast(starts_df)
-    cond = [F.col("_pid") == F.col("_spid")] + [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in gcols]
-    joined = tagged.join(starts_df, cond, "inner")
-    out = joined.select(*ranged.columns, (F.col("_start") + F.col("_local") + F.lit(offset)).alias(name))
-    return out, group_counts
+    placed = df.withColumn("_range", place)
+
+    def in_group_of(bound: Column) -> Column:
+        same = F.lit(True)
+        for i, group in enumerate(group_by):
+            same = same & F.col(group).eqNullSafe(F.get(listed, bound)[f"k{i}"])
+        return same
+
+    # Only the group at a range's lower bound can have rows in earlier ranges.
+    at = F.col("_range")
+    tally = placed.groupBy("_range").agg(
+        F.count_if(in_group_of(at - 1)).alias("lower"), F.count_if(in_group_of(at)).alias("upper")
+    )
+    counts = {r["_range"]: (r["lower"], r["upper"]) for r in tally.collect()}
+    earlier, depth = [0], len(group_by)
+    for k, bound in enumerate(bounds):
+        lower, upper = counts.get(k, (0, 0))
+        continued = k > 0 and bounds[k - 1][:depth] == bound[:depth]
+        earlier.append(earlier[-1] + lower if continued else upper)
+
+    window = Window.partitionBy("_range", *group_by).orderBy(*map(_sorted_by, order_by))
+    before = F.when(in_group_of(at - 1), F.get(F.array(*map(F.lit, earlier)).cast("array<bigint>"), at)).otherwise(0)
+    return placed.withColumn(name, F.row_number().over(window) - 1 + before + F.lit(offset).cast("long")).drop("_range")
 
 
 def reset_label(df: DataFrame, order_by: Sequence[ColumnLike], label: str | None = None,
@@ -174,16 +129,6 @@ def reset_label(df: DataFrame, order_by: Sequence[ColumnLike], label: str | None
     return out
 
 
-def sorted_with_position(
-    df: DataFrame,
-    keys: Sequence[Column],
-    name: str = "position",
-    start: int = 1,
-) -> DataFrame:
-    """Sort by ``keys`` (a total order) and add a dense position from ``start``."""
-    return with_ordinal(df, keys, name=name, offset=start)
-
-
 def head_rows(df: DataFrame, order_by: Sequence[ColumnLike], n: int = 5, name: str = "position") -> DataFrame:
     """First ``n`` rows in the given order, numbered from 1.
 
@@ -245,6 +190,8 @@ def min_max_scale(df: DataFrame, column: str, name: str, partition_by: Sequence[
 
 def ordered_category(df: DataFrame, column: str, order: Sequence[ColumnLike], name: str) -> DataFrame:
     """Freeze the order of first appearance of ``column`` values as a rank column."""
-    firsts = df.groupBy(column).agg(F.min(F.struct(*[_col(o) for o in order])).alias("_first"))
-    ranked = with_ordinal(firsts, [F.col("_first"), F.col(column)], name=name).drop("_first")
+    places = [f"_o{i}" for i in range(len(order))]
+    first = F.min(F.struct(*[_col(o).alias(p) for o, p in zip(order, places, strict=True)])).alias("_first")
+    firsts = df.groupBy(column).agg(first).select(column, "_first.*")
+    ranked = with_ordinal(firsts, [*places, column], name=name).drop(*places)
     return df.join(ranked, df[column].eqNullSafe(ranked[column]), "left").drop(ranked[column])

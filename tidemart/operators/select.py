@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.operators.order import with_ordinal
+from tidemart.operators.order import head_rows, with_ordinal
 
 
 # ---------------------------------------------------------------------------
@@ -187,8 +187,10 @@ def rows_by_position(df: DataFrame, order: Sequence[str | Column], positions: Se
     when ``stop`` is None); a row matching both appears once. Only the rows up to the
     last position asked for are numbered, unless the end is open."""
     if start is None or stop is not None:
-        df = df.orderBy(*order).limit(max([0, *[p + 1 for p in positions], stop or 0]))
-    numbered = with_ordinal(df, order, name=name)
+        numbered = head_rows(df, order, max([0, *[p + 1 for p in positions], stop or 0]), name)
+        numbered = numbered.withColumn(name, F.col(name) - 1)
+    else:
+        numbered = with_ordinal(df, order, name=name)
     p = F.col(name)
     cond = p.isin(*positions) if positions else F.lit(False)
     if start is not None:

@@ -3,33 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.operators.order import with_ordinal_counted
+from tidemart.operators.order import with_ordinal
+from tidemart.session import durable
 
-#: Largest dimension (rows) joined by broadcast; larger ones take a shuffle join.
-BROADCAST_ROWS = 1_000_000
 
-
-def build_dimension(values: DataFrame, value_col: str, id_col: str, name_col: str) -> tuple[DataFrame, int]:
-    """Distinct non-NULL values numbered 1, 2, 3... in ascending code-point order,
-    and the number of values.
+def build_dimension(values: DataFrame, value_col: str, id_col: str, name_col: str) -> DataFrame:
+    """Distinct non-NULL values numbered 1, 2, 3... in ascending code-point order.
 
     Ids depend only on the set of values. The distinct is a partial aggregation and
-    the numbering uses the range-partitioned ordinal, so a large dimension never
-    lands in one task.
+    the numbering works range by range, so a large dimension never lands in one task.
     """
     distinct = values.select(F.col(value_col).alias(name_col)).where(F.col(name_col).isNotNull()).distinct()
-    numbered, counts = with_ordinal_counted(distinct, [F.col(name_col)], name=id_col, offset=1, materialize=True)
-    return numbered.select(id_col, name_col), counts[()]
+    return durable(with_ordinal(durable(distinct), [name_col], name=id_col, offset=1).select(id_col, name_col))
 
 
-def build_dimensions(df: DataFrame, roles: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
-    """Several dimensions in one pass: rows (dimension, id, name), and each
-    dimension's number of values.
+def build_dimensions(df: DataFrame, roles: dict[str, str]) -> DataFrame:
+    """Several dimensions in one pass: rows (dimension, id, name).
 
     ``roles`` maps a dimension name to the column holding its values. The columns
     are unpivoted into (dimension, name) pairs, made distinct (partial aggregation
@@ -42,24 +37,14 @@ def build_dimensions(df: DataFrame, roles: dict[str, str]) -> tuple[DataFrame, d
         ).alias("p")
     ).select("p.dimension", "p.name")
     distinct = pairs.where(F.col("name").isNotNull()).distinct()
-    numbered, counts = with_ordinal_counted(
-        distinct, [F.col("name")], name="id", offset=1, group_by=["dimension"], materialize=True
-    )
-    sizes = {d: counts.get((d,), 0) for d in roles}
-    return numbered.select("dimension", "id", "name"), sizes
-
-
-def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Broadcast ``dim`` only when it has at most ``limit`` rows (counted unless
-    ``rows`` is already known); a larger one is left to a shuffle join."""
-    n = dim.count() if rows is None else rows
-    return F.broadcast(dim) if n <= limit else dim
+    numbered = with_ordinal(durable(distinct), ["name"], name="id", offset=1, group_by=["dimension"])
+    return durable(numbered.select("dimension", "id", "name"))
 
 
 def dimension_lookup(df: DataFrame, column: str, dim: DataFrame, name_col: str, id_col: str,
-                     out: str | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
+                     out: str | None = None) -> DataFrame:
     """Swap the exact value of ``column`` for its dimension id; unmatched or NULL gives NULL."""
-    side = sized_broadcast(dim.select(F.col(name_col).alias("_k"), F.col(id_col).alias(out or id_col)), limit)
+    side = dim.select(F.col(name_col).alias("_k"), F.col(id_col).alias(out or id_col))
     return df.join(side, df[column] == side["_k"], "left").drop("_k")
 
 
@@ -71,7 +56,9 @@ def unique_key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     key = list(key)
     dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
-    distinct_rows = df.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    repeated = df.join(dup.select(*[F.col(k).alias(f"_{k}") for k in key]),
+                       reduce(Column.__and__, [df[k].eqNullSafe(F.col(f"_{k}")) for k in key]), "left_semi")
+    distinct_rows = repeated.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_rows"))
     return dup.join(distinct_rows, key, "inner")
 
 

@@ -23,9 +23,9 @@ from pyspark.sql.types import BooleanType, LongType, NumericType, StringType, St
 
 from tidemart.functions.numbers import percent_label
 from tidemart.functions.periods import period_month, period_month_day
-from tidemart.operators.order import with_ordinal
+from tidemart.operators.order import Descending, with_ordinal
 from tidemart.operators.select import bind_columns
-from tidemart.operators.star import build_dimensions, sized_broadcast
+from tidemart.operators.star import build_dimensions
 from tidemart.operators.summarize import pivot_mean, pivot_unique
 from tidemart.session import durable, work_dir
 from tidemart.sources.tables import read_table, table_replace
@@ -121,7 +121,7 @@ def bound_posts(posts: DataFrame) -> DataFrame:
 def feedback_dimensions(posts: DataFrame) -> DataFrame:
     """Long form (dimension, id, name) of the four value dimensions, built in one pass."""
     bound = bound_posts(posts)
-    return build_dimensions(bound, {r: r for r in DIMENSION_ROLES})[0]
+    return build_dimensions(bound, {r: r for r in DIMENSION_ROLES})
 
 
 def dimension_table(dims: DataFrame, role: str) -> DataFrame:
@@ -134,15 +134,15 @@ def sentiment_dimension(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(SENTIMENTS, "sentiment_id bigint, sentiment_name string")
 
 
-def fact_keys(bound: DataFrame, dims: DataFrame, sizes: dict[str, int]) -> DataFrame:
+def fact_keys(bound: DataFrame, dims: DataFrame) -> DataFrame:
     """Each post's five dimension ids (exact value match; NULL or unmatched gives NULL).
 
-    Dimensions are joined by broadcast after their size is checked, so the post rows
-    are never shuffled, however skewed a period or source is.
+    Dimensions are stored tables, which Spark broadcasts if they are small, so that the
+    post rows are not shuffled, however skewed a period or source is.
     """
     out = bound
     for role in DIMENSION_ROLES:
-        d = sized_broadcast(dimension_table(dims, role), rows=sizes.get(role))
+        d = dimension_table(dims, role)
         out = out.join(d, out[role] == d[f"{role}_name"], "left").drop(f"{role}_name")
     return out
 
@@ -154,13 +154,11 @@ def build_feedback_mart(posts: DataFrame) -> dict[str, DataFrame]:
     read those numbers, so their ``post_id`` values always agree.
     """
     bound = bound_posts(posts)
-    dims, sizes = build_dimensions(bound, {r: r for r in DIMENSION_ROLES})
+    dims = build_dimensions(bound, {r: r for r in DIMENSION_ROLES})
     bound = with_ordinal(bound, [F.col("row_no")], name="_p")
-    keyed = fact_keys(bound, dims, sizes)
+    keyed = fact_keys(bound, dims)
     mart = {f"d_{r}": dimension_table(dims, r) for r in DIMENSION_ROLES}
     mart["d_sentiment"] = sentiment_dimension(posts.sparkSession)
-    # Dimension sizes are known from numbering them; lookups use them to choose a join.
-    mart["sizes"] = {**sizes, "sentiment": len(SENTIMENTS)}
     mart["raw_post"] = bound.select(
         (F.col("_p") + 3000).alias("post_id"),
         F.coalesce("title", F.lit("")).alias("title"),
@@ -191,8 +189,7 @@ def fact_orphans(mart: dict[str, DataFrame]) -> DataFrame:
     """(dimension, feedback_id, dangling_id) for fact ids with no dimension row; NULL ids pass.
 
     The fact is read once: its five ids are unpivoted into (dimension, id) pairs and
-    checked by one anti-join against the ids of all dimensions, a small table that is
-    broadcast when its counted size allows.
+    checked by one anti-join against the ids of all dimensions.
     """
     roles = DIMENSION_ROLES + ["sentiment"]
     pairs = mart["fact_user_feedback"].select(
@@ -205,9 +202,6 @@ def fact_orphans(mart: dict[str, DataFrame]) -> DataFrame:
     for r in roles:
         part = mart[f"d_{r}"].select(F.lit(r).alias("_dim"), F.col(f"{r}_id").cast("long").alias("_id"))
         ids = part if ids is None else ids.unionByName(part)
-    sizes = mart.get("sizes", {})
-    known = sum(sizes[r] for r in roles) if all(r in sizes for r in roles) else None
-    ids = sized_broadcast(ids, rows=known)
     cond = (F.col("dimension") == F.col("_dim")) & (F.col("dangling_id") == F.col("_id"))
     return pairs.join(ids, cond, "left_anti")
 
@@ -226,17 +220,13 @@ def damage_dimensions(mart: dict[str, DataFrame], names: list[str]) -> dict[str,
 # Summary views
 # ---------------------------------------------------------------------------
 
-def _lookup(mart: dict, role: str) -> DataFrame:
-    return sized_broadcast(mart[f"d_{role}"], rows=mart.get("sizes", {}).get(role))
-
-
 def _named_fact(mart: dict[str, DataFrame], roles: list[str]) -> DataFrame:
     """Fact rows with a non-NULL id for every role, with the role's value."""
     fact = mart["fact_user_feedback"]
     for role in roles:
         fact = fact.where(F.col(f"{role}_id").isNotNull())
         if f"{role}_name" not in fact.columns:
-            fact = fact.join(_lookup(mart, role), f"{role}_id", "inner")
+            fact = fact.join(mart[f"d_{role}"], f"{role}_id", "inner")
     return fact
 
 
@@ -326,7 +316,7 @@ def source_influence(sources: DataFrame) -> DataFrame:
     means = sources.groupBy("source_name").agg(
         F.avg("share").alias("mean_share"), F.count(F.lit(1)).alias("periods")
     )
-    ranked = with_ordinal(means, [F.col("mean_share").desc(), F.col("source_name").asc()], name="position", offset=1)
+    ranked = with_ordinal(durable(means), [Descending("mean_share"), "source_name"], name="position", offset=1)
     return ranked.select("position", "source_name", "mean_share", "periods")
 
 

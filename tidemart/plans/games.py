@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from tidemart.functions.numbers import rank_label, safe_rate, smoothed_ratio
 from tidemart.functions.text import split_tokens
 from tidemart.operators.order import min_max_scale, top_k
-from tidemart.operators.star import build_dimension, sized_broadcast, unique_key_violations
+from tidemart.operators.star import build_dimension, unique_key_violations
 from tidemart.plans.reviews import app_review_summary_query
 from tidemart.session import durable, work_dir
 from tidemart.sources.tables import read_table, table_replace
@@ -118,23 +118,10 @@ def genre_tokens(accepted: DataFrame) -> DataFrame:
     )
 
 
-def build_game_mart(catalog: DataFrame, usage: DataFrame) -> dict[str, DataFrame]:
-    """The five mart tables as DataFrames, plus ``rejected_appids``.
-
-    The accepted join feeds all five tables, so it is checkpointed once: every table
-    reads the same rows and the extracts are scanned and shuffled only once.
-    """
-    accepted = durable(accepted_games(catalog, usage))
-    tokens = genre_tokens(accepted)
-    dim_genre, genres = build_dimension(tokens, "genre_name", "genre_id", "genre_name")
-    lookup = sized_broadcast(dim_genre, rows=genres)
-    bridge = tokens.join(lookup, "genre_name", "inner").select(
-        "appid", F.col("token_position").cast("int").alias("token_position"), "genre_id"
-    )
+def game_tables(accepted: DataFrame) -> dict[str, DataFrame]:
+    """The mart tables with one row per accepted game."""
     return {
         "dim_game": accepted.select("appid", "name", "release_date", "price"),
-        "dim_genre": dim_genre,
-        "bridge_game_genre": bridge,
         "fact_playtime": accepted.select(
             "appid",
             F.col("average_forever").alias("avg_playtime"),
@@ -147,8 +134,25 @@ def build_game_mart(catalog: DataFrame, usage: DataFrame) -> dict[str, DataFrame
             F.col("negative").alias("negative_cnt"),
             safe_rate("positive", "negative").alias("positive_rate"),
         ),
+    }
+
+
+def build_game_mart(catalog: DataFrame, usage: DataFrame) -> dict[str, DataFrame]:
+    """The five mart tables as DataFrames, plus ``rejected_appids``.
+
+    The accepted join feeds all five tables, so it is checkpointed once: every table
+    reads the same rows and the extracts are scanned and shuffled only once.
+    """
+    accepted = durable(accepted_games(catalog, usage))
+    tokens = genre_tokens(accepted)
+    dim_genre = build_dimension(tokens, "genre_name", "genre_id", "genre_name")
+    bridge = tokens.join(dim_genre, "genre_name", "inner").select(
+        "appid", F.col("token_position").cast("int").alias("token_position"), "genre_id"
+    )
+    return game_tables(accepted) | {
+        "dim_genre": dim_genre,
+        "bridge_game_genre": bridge,
         "rejected_appids": rejected_appids(catalog, usage, accepted),
-        "sizes": {"dim_genre": genres},
     }
 
 
@@ -245,8 +249,7 @@ def upsert_dim_game(target: DataFrame, batch: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _bridge_named(mart: dict[str, DataFrame]) -> DataFrame:
-    dim_genre = sized_broadcast(mart["dim_genre"], rows=mart.get("sizes", {}).get("dim_genre"))
-    return mart["bridge_game_genre"].join(dim_genre, "genre_id", "inner")
+    return mart["bridge_game_genre"].join(mart["dim_genre"], "genre_id", "inner")
 
 
 def playtime_stats(mart: dict[str, DataFrame]) -> DataFrame:
@@ -269,18 +272,18 @@ def review_stats(mart: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def game_profile(mart: dict[str, DataFrame]) -> DataFrame:
-    """One row per game: name, price, average playtime and positive rate."""
-    return (
-        mart["dim_game"].select("appid", "name", "price")
-        .join(mart["fact_playtime"].select("appid", "avg_playtime"), "appid", "left")
-        .join(mart["fact_review"].select("appid", "positive_rate"), "appid", "left")
+def game_profile(accepted: DataFrame) -> DataFrame:
+    """What the reports need of each accepted game, its genres included."""
+    return accepted.select(
+        "appid", "name", "price", "genres", F.col("average_forever").alias("avg_playtime"), F.col("owners").alias("owners_text"),
+        safe_rate("positive", "negative").alias("positive_rate"), (F.col("positive") + F.col("negative")).alias("votes"),
     )
 
 
-def genre_summary(mart: dict[str, DataFrame]) -> DataFrame:
-    """Per genre: plain means of playtime, price and positive rate over its bridge rows."""
-    rows = _bridge_named(mart).join(game_profile(mart), "appid", "left")
+def genre_summary(accepted: DataFrame) -> DataFrame:
+    """Per genre: plain means of playtime, price and positive rate over its games, one that
+    names it twice counting twice. The genre's name is at hand, so no dimension is built."""
+    rows = game_profile(accepted).where("genres IS NOT NULL").withColumn("genre_name", F.explode(split_tokens("genres")))
     return rows.groupBy("genre_name").agg(
         F.avg("avg_playtime").alias("avg_playtime"),
         F.avg("price").alias("avg_price"),
@@ -289,7 +292,7 @@ def genre_summary(mart: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def market_opportunity(mart: dict[str, DataFrame], playtime_weight: float = 1.0) -> DataFrame:
+def market_opportunity(accepted: DataFrame, playtime_weight: float = 1.0) -> DataFrame:
     """Per game price, playtime, positive rate and an opportunity index.
 
     The index rewards games that hold players for long and are well reviewed while
@@ -297,7 +300,7 @@ def market_opportunity(mart: dict[str, DataFrame], playtime_weight: float = 1.0)
     NULL when an input is NULL. ``playtime_weight`` raises or lowers the weight of
     playtime (as an exponent on the log term).
     """
-    g = game_profile(mart)
+    g = game_profile(accepted)
     index = (
         F.col("positive_rate")
         * F.pow(F.log1p(F.col("avg_playtime").cast("double")), F.lit(playtime_weight))
@@ -341,14 +344,13 @@ def genre_playtime_vs_approval(summary: DataFrame) -> DataFrame:
     return summary.select("genre_name", F.col("avg_playtime").alias("x"), F.col("avg_positive_rate").alias("y"))
 
 
-def best_value_games(mart: dict[str, DataFrame], k: int = 20) -> DataFrame:
+def best_value_games(accepted: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` games with most playtime per unit of price, ranked, labelled and scaled.
 
-    ``value_score = avg_playtime / (price + 1)``; games need at least one genre link.
+    ``value_score = avg_playtime / (price + 1)``; games need at least one genre.
     ``norm`` scales the score to 0-1 within the kept games only.
     """
-    linked = mart["bridge_game_genre"].select("appid").distinct()
-    games = game_profile(mart).join(linked, "appid", "left_semi")
+    games = game_profile(accepted).where("genres IS NOT NULL")
     scored = games.withColumn("value_score", smoothed_ratio("avg_playtime", "price")).where(
         F.col("value_score").isNotNull()
     )
@@ -374,6 +376,10 @@ def _mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return build_game_mart(*_extracts(spark, data_dir))
 
 
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted_games(*_extracts(spark, data_dir))
+
+
 def mart_dir_for(spark: SparkSession, data_dir: str) -> str:
     import hashlib
 
@@ -386,7 +392,7 @@ def game_mart_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_dimension_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _mart(spark, data_dir)["dim_game"]
+    return game_tables(_accepted(spark, data_dir))["dim_game"]
 
 
 def genre_dimension_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,11 +404,11 @@ def genre_bridge_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def playtime_fact_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _mart(spark, data_dir)["fact_playtime"]
+    return game_tables(_accepted(spark, data_dir))["fact_playtime"]
 
 
 def review_fact_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _mart(spark, data_dir)["fact_review"]
+    return game_tables(_accepted(spark, data_dir))["fact_review"]
 
 
 def unique_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,38 +422,37 @@ def unique_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def foreign_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed review responses whose appid is not in ``dim_game``; responses = distinct requests."""
-    payloads = read_table(spark, data_dir, "review_payloads").select("appid", "request_id")
-    dim_game = _mart(spark, data_dir)["dim_game"].select("appid")
-    orphans = payloads.join(dim_game, "appid", "left_anti").distinct()
+    payloads = read_table(spark, data_dir, "review_payloads").select("appid", "request_id").distinct()
+    dim_game = game_tables(_accepted(spark, data_dir))["dim_game"].select("appid")
+    orphans = payloads.join(dim_game, "appid", "left_anti")
     return orphans.groupBy("appid").agg(F.count(F.lit(1)).alias("responses"))
 
 
 def game_catalog_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole catalog crawl into dim_game and write it in place of the old table."""
     catalog, _ = _extracts(spark, data_dir)
-    target = _mart(spark, data_dir)["dim_game"]
+    target = game_tables(_accepted(spark, data_dir))["dim_game"]
     merged = durable(upsert_dim_game(target, catalog))
     return table_replace(merged, f"{mart_dir_for(spark, data_dir)}/dim_game")
 
 
-def genre_owner_band_mix(mart: dict[str, DataFrame]) -> DataFrame:
+def genre_owner_band_mix(accepted: DataFrame) -> DataFrame:
     """Per genre, its games in each owner band and their share in percent; a game counts once per genre."""
-    pairs = _bridge_named(mart).select("genre_name", "appid").distinct()
-    bands = pairs.join(mart["fact_playtime"].select("appid", "owners_text"), "appid")
-    games = bands.groupBy("genre_name", "owners_text").agg(F.count("*").alias("games"))
+    genres = F.explode(F.array_distinct(split_tokens("genres")))
+    pairs = game_profile(accepted).where("genres IS NOT NULL").withColumn("genre_name", genres)
+    games = pairs.groupBy("genre_name", "owners_text").agg(F.count("*").alias("games"))
     whole = F.sum("games").over(Window.partitionBy("genre_name"))
     return games.withColumn("share", F.lit(100.0) * F.col("games") / whole)
 
 
 def genre_owner_band_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_owner_band_mix(_mart(spark, data_dir))
+    return genre_owner_band_mix(_accepted(spark, data_dir))
 
 
-def game_approval_gap(mart: dict[str, DataFrame], reviews: DataFrame) -> DataFrame:
+def game_approval_gap(accepted: DataFrame, reviews: DataFrame) -> DataFrame:
     """How much kinder the fetched reviews (one summary row per ``appid``) are than the usage counts."""
-    counted = mart["fact_review"].where("positive_cnt + negative_cnt > 0").select("appid", "positive_rate")
     return (
-        mart["dim_game"].select("appid", "name").join(counted, "appid")
+        game_profile(accepted).where("votes > 0")
         .join(reviews.where("voted_up_share IS NOT NULL").select("appid", "reviews", "voted_up_share"), "appid")
         .select("appid", "name", "reviews", "positive_rate", "voted_up_share",
                 F.round(F.col("voted_up_share") - F.col("positive_rate"), 9).alias("gap"))
@@ -455,11 +460,11 @@ def game_approval_gap(mart: dict[str, DataFrame], reviews: DataFrame) -> DataFra
 
 
 def game_approval_gap_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_approval_gap(_mart(spark, data_dir), app_review_summary_query(spark, data_dir))
+    return game_approval_gap(_accepted(spark, data_dir), app_review_summary_query(spark, data_dir))
 
 
 def genre_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_summary(_mart(spark, data_dir))
+    return genre_summary(_accepted(spark, data_dir))
 
 
 def playtime_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,31 +476,31 @@ def review_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_opportunity_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_opportunity(_mart(spark, data_dir))
+    return market_opportunity(_accepted(spark, data_dir))
 
 
 def genre_top_playtime_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_top_playtime(genre_summary(_mart(spark, data_dir)))
+    return genre_top_playtime(genre_summary(_accepted(spark, data_dir)))
 
 
 def genre_price_vs_playtime_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_price_vs_playtime(genre_summary(_mart(spark, data_dir)))
+    return genre_price_vs_playtime(genre_summary(_accepted(spark, data_dir)))
 
 
 def genre_cost_per_minute_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_cost_per_minute(genre_summary(_mart(spark, data_dir)))
+    return genre_cost_per_minute(genre_summary(_accepted(spark, data_dir)))
 
 
 def genre_lowest_approval_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_lowest_approval(genre_summary(_mart(spark, data_dir)))
+    return genre_lowest_approval(genre_summary(_accepted(spark, data_dir)))
 
 
 def genre_playtime_vs_approval_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_playtime_vs_approval(genre_summary(_mart(spark, data_dir)))
+    return genre_playtime_vs_approval(genre_summary(_accepted(spark, data_dir)))
 
 
 def best_value_games_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return best_value_games(_mart(spark, data_dir))
+    return best_value_games(_accepted(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

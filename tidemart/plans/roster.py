@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidemart.functions import text
 from tidemart.functions.numbers import row_total
 from tidemart.operators import charts, clean, select, summarize
-from tidemart.operators.order import head_rows, largest_values, sort_key, tail_rows, with_ordinal
+from tidemart.operators.order import Descending, head_rows, largest_values, tail_rows, with_ordinal
+from tidemart.session import durable
 from tidemart.sources.tables import read_table
 
 SCORES = ["points", "rebounds", "assists", "steals", "blocks"]
@@ -86,7 +87,7 @@ def grade_report(df: DataFrame) -> DataFrame:
     means = df.groupBy("grade").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("height").alias("mean_height"), F.avg("points").alias("mean_points")
     )
-    ranked = with_ordinal(means, [sort_key("mean_height"), F.col("grade")], name="position", offset=1)
+    ranked = with_ordinal(durable(means), [F.isnull("mean_height"), "mean_height", "grade"], name="position", offset=1)
     return ranked.select("position", "grade", "rows", "mean_height", "mean_points")
 
 
@@ -173,18 +174,18 @@ def pass_fail_grading_query(spark, d):
 
 
 def sort_single_query(spark, d):
-    ranked = with_ordinal(_roster(spark, d), [sort_key("height", False), F.col("row_no")], name="position", offset=1)
+    ranked = with_ordinal(_roster(spark, d), [Descending("height"), "row_no"], name="position", offset=1)
     return ranked.select("position", "row_no", "height")
 
 
 def sort_multi_query(spark, d):
-    keys = [sort_key("rebounds", True), sort_key("points", False), F.col("row_no")]
+    keys = [F.isnull("rebounds"), "rebounds", Descending("points"), "row_no"]
     ranked = with_ordinal(_roster(spark, d), keys, name="position", offset=1)
     return ranked.select("position", "row_no", "rebounds", "points")
 
 
 def sort_by_label_query(spark, d):
-    ranked = with_ordinal(_roster(spark, d), [F.col("label").desc(), F.col("row_no")], name="position", offset=1)
+    ranked = with_ordinal(_roster(spark, d), [Descending("label"), "row_no"], name="position", offset=1)
     return ranked.select("position", "row_no", "label")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +31,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back: its lineage is cut and
-    its rows stay fixed even if executors are lost."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written as Parquet to the checkpoint folder and read back: its lineage is cut and
+    its rows stay fixed even if executors are lost. Spark knows the size of the files, so
+    it broadcasts such a table in a join only if it is small in bytes."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
