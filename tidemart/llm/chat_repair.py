@@ -148,7 +148,7 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     empty, and rows with a null ``conv_id`` are one conversation.
     """
     own = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-    order = [F.col(c).asc_nulls_last() for c in ("turn", "role", "text")]
+    order = [key for c in ("turn", "role", "text") for key in (F.isnull(c), c)]
     placed = with_ordinal(own, order, "position", group_by=["conv_id"])
     placed = stored(placed.withColumn("block", F.floor(F.col("position") / BLOCK_TURNS)))
 
