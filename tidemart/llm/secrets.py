@@ -25,11 +25,11 @@ SAMPLE_PATHS = r"(?i)test|example|sample|mock|fixture|docs?/"
 #: Forms that issuers give to credentials, and well-known forms that are none.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abpr]-[0-9A-Za-z-]{10,}|[0-9a-f]{40})$"
 HARMLESS = r"^([0-9]{13,19}|[0-9.,:/+-]+|(https?:)?/?/?[a-z0-9-]+(\.[a-z0-9-]+)+(/.*)?|[A-Za-z]+-?[0-9]{1,4})$"
-#: Documents that the dictionary is learned from, and findings that the forest is fitted on,
-#: at most (about; both drawn by hash).
-DICTIONARY_DOCUMENTS, TRAINING_FINDINGS = 5_000, 20_000
-#: A dictionary word has so many letters and is in so many of these documents at least.
-WORD_LETTERS, WORD_DOCUMENTS = 3, 3
+#: Findings that the forest is fitted on, at most (about; drawn by hash).
+TRAINING_FINDINGS = 20_000
+#: A dictionary word has so many letters and is in so many documents at least, and in this
+#: share of them, so that the dictionary does not grow with the corpus.
+WORD_LETTERS, WORD_DOCUMENTS, WORD_SHARE = 3, 3, 0.0005
 FEATURES = ["length", "digits", "changes", "coverage", "sample_path", "named", "named_before", "assigned", "letters_beside"]
 SEED = 11
 
@@ -54,12 +54,12 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
-    """``word``: the lower-case words that several of the sampled documents use."""
+    """``word``: the lower-case words that enough of all documents use."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     return (
-        _draw(docs, F.col("doc_id"), DICTIONARY_DOCUMENTS).select(F.explode(words).alias("word"))
+        docs.select(F.explode(words).alias("word"))
         .where(F.length("word") >= WORD_LETTERS).groupBy("word").count()
-        .where(F.col("count") >= WORD_DOCUMENTS).select("word")
+        .where(F.col("count") >= max(WORD_DOCUMENTS, WORD_SHARE * docs.count())).select("word")
     )
 
 
