@@ -207,7 +207,7 @@ def test_languages_told_apart_and_odd_texts_rejected(spark):
     words = {"xx": "brun fjol skarp mint vold".split(), "yy": "olare petina suvoca limera dano".split()}
     rng = np.random.default_rng(2)
     rows = [(k, " ".join(rng.choice(words[lang], 40)), lang) for k, lang in enumerate(["xx", "yy"] * 60)]
-    docs = spark.createDataFrame(rows + [(900, None, "xx"), (901, "", None), (902, "12 34 !", "yy"), (903, "z" * 50_000, None)], SCHEMA)
+    docs = spark.createDataFrame(rows + [(900, None, "xx"), (901, "", None), (902, "12 34 ½ ² !", "yy"), (903, "z" * 50_000, None)], SCHEMA)
     known = language_id.learn_dictionaries(docs.where("doc_id < 40"))
     assert set(known) == {"xx", "yy"}
     found = {r.doc_id: r for r in language_id.identify_languages(docs, known).collect()}

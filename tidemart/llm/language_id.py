@@ -3,7 +3,6 @@ zstandard dictionary, makes the whole text smallest."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,8 +23,6 @@ BLOCK_BYTES = 8192
 #: Shorter texts are too short for a narrow margin to mean anything.
 MARGIN, MARGIN_BYTES = 0.0005, 256
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """Raw dictionary content per language. Rows without text or language teach nothing."""
@@ -55,7 +52,7 @@ def _compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdComp
 
 def judge(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, int, bool]:
     """Language, score, bytes saved over the next best language, and whether to reject."""
-    if not compressors or not text or not _LETTER.search(text):
+    if not compressors or not text or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, 0, True
     data = text.lower().encode()
     blocks = [data[k : k + BLOCK_BYTES] for k in range(0, len(data), BLOCK_BYTES)]
