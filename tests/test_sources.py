@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from tidemart.plans import sheets
 from tidemart.sources.catalog import append_by_name, declare_table
-from tidemart.sources.delimited import csv_scan, csv_sink, mark_header, parse_sheet_lines
+from tidemart.sources.delimited import csv_scan, csv_sink, mark_header, parse_sheet_lines, sheet_cells
 from tidemart.sources.workbook import read_workbooks
 
 
@@ -130,3 +130,20 @@ def test_append_refuses_known_and_repeated_keys(spark):
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{base}/rej").collect())
     assert reasons == ["key already in table", "key repeated in batch"]
     assert spark.read.parquet(f"{base}/rej").where(F.col("label") == "a").count() == 1
+
+
+def test_number_columns_with_missing_tokens_are_typed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,height\nx,187\nNA,NA\n")
+    rows = csv_scan(spark, str(tmp_path / "a.csv"))
+    assert sorted(map(tuple, rows.collect()), key=str) == [("x", 187), (None, None)] and dict(rows.dtypes)["height"] == "bigint"
+
+
+def test_cells_under_each_sheets_own_header(spark):
+    lines = [("a.csv", 0, "skipped"), ("a.csv", 1, "﻿h,\"k,\"\"l\""), ("a.csv", 2, ',"1,""2",x '), ("a.csv", 3, ""), ("a.csv", 4, "-3.5,NA"),
+             ("b.txt", 1, "p\tq"), ("b.txt", 2, '1,5\t"7"'), ("c.csv", 0, "alone")]
+    found = sheet_cells(spark.createDataFrame(lines, "sheet_file string, line_no long, line string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("a.csv", 2, 0, "h", None, None), ("a.csv", 2, 1, 'k,"l', '1,"2', None), ("a.csv", 2, 2, None, "x ", None),
+        ("a.csv", 4, 0, "h", "-3.5", -3.5), ("a.csv", 4, 1, 'k,"l', None, None),
+        ("b.txt", 2, 0, "p", "1,5", None), ("b.txt", 2, 1, "q", "7", 7.0),
+    ]

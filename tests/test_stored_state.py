@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemart.functions.user import apply_multi_output, apply_scalar
@@ -106,3 +107,47 @@ def test_posts_cleaned_once_stay_clean(spark):
     assert sorted(map(tuple, cleaned.collect())) == expected
     assert sorted(map(tuple, feedback.clean_posts(cleaned)[0].collect())) == expected
     assert [tuple(r) for r in unread.collect()] == [(3, "중립")]
+
+
+def exported(spark, *rows):
+    names = "row_no long, period string, region string, source string, post_type string, sentiment string, title string, url string"
+    return spark.createDataFrame([(*row, f"t{row[0]}", None) for row in rows], names)
+
+
+def test_a_stopped_load_leaves_the_earlier_mart(spark, tmp_path):
+    base, rows = str(tmp_path), [(1, "3월1일", "b", "s", None, "부정"), (2, "3월1일", None, "s", "x", "긍정")]
+    feedback.load_feedback_mart(exported(spark, *rows), base)
+    broken = exported(spark, *rows).withColumn("title", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        feedback.load_feedback_mart(broken, base)
+    assert feedback.read_feedback_mart(spark, base)["raw_post"].count() == 2
+    assert [tuple(r) for r in feedback.query_feedback_mart(spark, base).collect()] == [(1, "3월1일", "b", "s", None, "t1", "")]
+    feedback.load_feedback_mart(exported(spark, rows[1]), base)
+    assert feedback.query_feedback_mart(spark, base, "SELECT count(*) FROM fact_user_feedback").first()[0] == 1
+
+
+def test_batches_keep_ids_and_load_once(spark, tmp_path):
+    base = str(tmp_path)
+    first = exported(spark, (5, "m", "b", "s", "x", "1"), (9, "m", None, "s", "x", None))
+    second = exported(spark, (2, "a", "b", "z", "x", "0"), (1, "m", "a", "s", "x", "0"))
+    for batch, name in [(first, "01"), (first, "01"), (second, "02"), (second, "02")]:
+        feedback.add_feedback_batch(batch, name, base)
+    mart = feedback.read_feedback_batches(spark, base)
+    assert sorted(map(tuple, mart["fact_user_feedback"].collect())) == [
+        (1, 3000, 1, 1, 1, 1, 1), (2, 3001, 1, None, 1, None, 1), (3, 3002, 1, 2, 1, 0, 1), (4, 3003, 2, 1, 2, 0, 1)
+    ]
+    assert sorted(map(tuple, mart["d_region"].collect())) == [(1, "b"), (2, "a")]
+
+
+def test_complaint_shares_change_between_periods(spark):
+    posts = exported(spark, (1, "10월2일", "a", "s", "x", "부정"), (2, "9월5일", "a", "s", "x", "부정"), (3, "9월5일", "a", "s", "y", "부정"),
+                     (4, "9월5일", "a", "s", "z", "긍정"), (5, "soon", "a", "s", "z", "부정"))
+    assert sorted(map(tuple, feedback.complaint_type_shift(posts).collect())) == [
+        (0, "9월5일", "x", 1, 50.0, None), (0, "9월5일", "y", 1, 50.0, None),
+        (1, "10월2일", "x", 1, 100.0, 50.0), (1, "10월2일", "y", 0, 0.0, -50.0),
+    ]
+
+
+def test_games_of_one_extract_only(spark):
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "appid long")
+    assert sorted(map(tuple, games.one_sided_appids(ids(1, 1, 2), ids(2, 3)).collect())) == [(1, "catalog_games"), (3, "usage_stats")]

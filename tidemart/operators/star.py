@@ -23,12 +23,13 @@ def build_dimension(values: DataFrame, value_col: str, id_col: str, name_col: st
     return durable(with_ordinal(durable(distinct), [name_col], name=id_col, offset=1).select(id_col, name_col))
 
 
-def build_dimensions(df: DataFrame, roles: dict[str, str]) -> DataFrame:
+def build_dimensions(df: DataFrame, roles: dict[str, str], known: DataFrame | None = None) -> DataFrame:
     """Several dimensions in one pass: rows (dimension, id, name).
 
     ``roles`` maps a dimension name to the column holding its values. The columns
     are unpivoted into (dimension, name) pairs, made distinct (partial aggregation
-    before the shuffle) and numbered within each dimension.
+    before the shuffle) and numbered within each dimension. With ``known``, rows of an
+    earlier result, only values that it lacks are returned, numbered on from its largest ids.
     """
     pairs = df.select(
         F.explode(
@@ -37,7 +38,12 @@ def build_dimensions(df: DataFrame, roles: dict[str, str]) -> DataFrame:
         ).alias("p")
     ).select("p.dimension", "p.name")
     distinct = pairs.where(F.col("name").isNotNull()).distinct()
+    if known is not None:
+        distinct = distinct.join(known, ["dimension", "name"], "left_anti")
     numbered = with_ordinal(durable(distinct), ["name"], name="id", offset=1, group_by=["dimension"])
+    if known is not None:
+        largest = known.groupBy("dimension").agg(F.max("id").alias("largest"))
+        numbered = numbered.join(largest, "dimension", "left").withColumn("id", F.col("id") + F.coalesce("largest", F.lit(0)))
     return durable(numbered.select("dimension", "id", "name"))
 
 

@@ -16,19 +16,22 @@ columns are found by keyword in their names (exports differ in headers). The job
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, NumericType, StringType, StructField, StructType
 
 from tidemart.functions.numbers import percent_label
-from tidemart.functions.periods import period_month, period_month_day
+from tidemart.functions.periods import MONTH_DAY_PATTERN, period_month, period_month_day
 from tidemart.operators.order import Descending, with_ordinal
 from tidemart.operators.select import bind_columns
 from tidemart.operators.star import build_dimensions
 from tidemart.operators.summarize import pivot_mean, pivot_unique
 from tidemart.session import durable, work_dir
-from tidemart.sources.tables import read_table, table_replace
+from tidemart.sources.tables import add_log_entry, log_entries, read_table, sql_scan, table_replace
 
 #: Keywords that identify each role's column, searched in column order.
 FEEDBACK_ROLES: dict[str, list[str]] = {
@@ -147,6 +150,22 @@ def fact_keys(bound: DataFrame, dims: DataFrame) -> DataFrame:
     return out
 
 
+def post_tables(numbered: DataFrame, dims: DataFrame) -> dict[str, DataFrame]:
+    """The post table and the fact table of bound posts with their position ``_p``."""
+    return {
+        "raw_post": numbered.select(
+            (F.col("_p") + 3000).alias("post_id"),
+            F.coalesce("title", F.lit("")).alias("title"),
+            F.coalesce("url", F.lit("")).alias("url"),
+        ),
+        "fact_user_feedback": fact_keys(numbered, dims).select(
+            (F.col("_p") + 1).alias("feedback_id"),
+            (F.col("_p") + 3000).alias("post_id"),
+            "period_id", "region_id", "source_id", "sentiment_id", "type_id",
+        ),
+    }
+
+
 def build_feedback_mart(posts: DataFrame) -> dict[str, DataFrame]:
     """All seven mart tables as DataFrames.
 
@@ -156,33 +175,81 @@ def build_feedback_mart(posts: DataFrame) -> dict[str, DataFrame]:
     bound = bound_posts(posts)
     dims = build_dimensions(bound, {r: r for r in DIMENSION_ROLES})
     bound = with_ordinal(bound, [F.col("row_no")], name="_p")
-    keyed = fact_keys(bound, dims)
     mart = {f"d_{r}": dimension_table(dims, r) for r in DIMENSION_ROLES}
     mart["d_sentiment"] = sentiment_dimension(posts.sparkSession)
-    mart["raw_post"] = bound.select(
-        (F.col("_p") + 3000).alias("post_id"),
-        F.coalesce("title", F.lit("")).alias("title"),
-        F.coalesce("url", F.lit("")).alias("url"),
-    )
-    mart["fact_user_feedback"] = keyed.select(
-        (F.col("_p") + 1).alias("feedback_id"),
-        (F.col("_p") + 3000).alias("post_id"),
-        "period_id", "region_id", "source_id", "sentiment_id", "type_id",
-    )
-    return mart
+    return mart | post_tables(bound, dims)
 
 
 MART_TABLES = ["d_period", "d_region", "d_source", "d_type", "d_sentiment", "raw_post", "fact_user_feedback"]
 
 
+#: Log of whole loads, and log of added batches, each entry naming the folder of its tables.
+LOADS = "loaded_at long, folder string"
+BATCHES = "batch_id string, folder string, posts long"
+
+
 def load_feedback_mart(posts: DataFrame, mart_dir: str) -> DataFrame:
-    """Whole feedback job: write the seven tables (replacing any earlier load) and
-    return the written fact table."""
-    mart = build_feedback_mart(posts)
-    written = {}
-    for name in MART_TABLES:
-        written[name] = table_replace(mart[name], f"{mart_dir}/{name}")
-    return written["fact_user_feedback"]
+    """Whole feedback job: write the seven tables and return the written fact table.
+
+    They go to a new folder, and one log entry then makes it the mart. A load that stops
+    leaves the earlier mart as it was, and its readers can finish. Older folders stay.
+    """
+    spark, folder = posts.sparkSession, uuid.uuid4().hex
+    for name, table in build_feedback_mart(posts).items():
+        table.write.parquet(f"{mart_dir}/{folder}/{name}")
+    add_log_entry(spark, f"{mart_dir}/loads", LOADS, (time.time_ns(), folder))
+    return read_feedback_mart(spark, mart_dir)["fact_user_feedback"]
+
+
+def read_feedback_mart(spark: SparkSession, mart_dir: str) -> dict[str, DataFrame]:
+    """The seven tables of the last complete load."""
+    loads = log_entries(spark, f"{mart_dir}/loads", LOADS)
+    if not loads:
+        raise FileNotFoundError(f"no feedback mart has been loaded in {mart_dir}")
+    return {name: spark.read.parquet(f"{mart_dir}/{max(loads)['folder']}/{name}") for name in MART_TABLES}
+
+
+def add_feedback_batch(posts: DataFrame, batch_id: str, mart_dir: str) -> None:
+    """Add newly collected posts to a mart that grows by batches; ids once given stay.
+
+    Values that a dimension lacks are numbered on from its largest id, and posts on from
+    the last one. The batch counts once its log entry is written, so a stopped load can
+    be repeated, and a batch that is in the log adds nothing. Load one batch at a time.
+    """
+    spark, folder = posts.sparkSession, uuid.uuid4().hex
+    batches = log_entries(spark, f"{mart_dir}/batches", BATCHES)
+    if batch_id in {b["batch_id"] for b in batches}:
+        return
+    bound = bound_posts(posts)
+    if batches:
+        mart = read_feedback_batches(spark, mart_dir)
+        known = reduce(DataFrame.union, [
+            mart[f"d_{r}"].select(F.lit(r).alias("dimension"), F.col(f"{r}_id").alias("id"), F.col(f"{r}_name").alias("name"))
+            for r in DIMENSION_ROLES
+        ])
+    else:
+        known = spark.createDataFrame([], "dimension string, id long, name string")
+    added = build_dimensions(bound, {r: r for r in DIMENSION_ROLES}, known)
+    before = sum(b["posts"] for b in batches)
+    numbered = with_ordinal(bound, ["row_no"], name="_p", offset=before)
+    tables = {f"d_{r}": dimension_table(added, r) for r in DIMENSION_ROLES}
+    tables |= post_tables(numbered, known.union(added))
+    for name, table in tables.items():
+        table.write.parquet(f"{mart_dir}/{folder}/{name}")
+    count = spark.read.parquet(f"{mart_dir}/{folder}/raw_post").count()
+    add_log_entry(spark, f"{mart_dir}/batches", BATCHES, (batch_id, folder, count))
+
+
+def read_feedback_batches(spark: SparkSession, mart_dir: str) -> dict[str, DataFrame]:
+    """The tables of all completely added batches together."""
+    folders = [b["folder"] for b in log_entries(spark, f"{mart_dir}/batches", BATCHES)]
+    if not folders:
+        raise FileNotFoundError(f"no batch has been added in {mart_dir}")
+    mart = {
+        name: spark.read.parquet(*[f"{mart_dir}/{folder}/{name}" for folder in folders])
+        for name in MART_TABLES if name != "d_sentiment"
+    }
+    return mart | {"d_sentiment": sentiment_dimension(spark)}
 
 
 def fact_orphans(mart: dict[str, DataFrame]) -> DataFrame:
@@ -405,11 +472,11 @@ def feedback_column_binding_query(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def feedback_dimensions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four dimensions in long form, each also written as its own table."""
+    """The four dimensions in long form, each also written as its own table beside the mart."""
     dims = feedback_dimensions(_posts(spark, data_dir))
     base = mart_dir_for(spark, data_dir)
     for role in DIMENSION_ROLES:
-        table_replace(dimension_table(dims, role), f"{base}/d_{role}")
+        table_replace(dimension_table(dims, role), f"{base}/dimensions/d_{role}")
     return dims
 
 
@@ -456,8 +523,61 @@ def feedback_fact_orphans_query(spark: SparkSession, data_dir: str, dropped: lis
     """Load the mart, then check the tables as they were written."""
     base = mart_dir_for(spark, data_dir)
     load_feedback_mart(_posts(spark, data_dir), base)
-    mart = {name: spark.read.parquet(f"{base}/{name}") for name in MART_TABLES}
-    return fact_orphans(damage_dimensions(mart, dropped or []))
+    return fact_orphans(damage_dimensions(read_feedback_mart(spark, base), dropped or []))
+
+
+#: Every negative post with its labels, title and link.
+NEGATIVE_POSTS_SQL = """
+SELECT f.feedback_id, p.period_name, r.region_name, s.source_name, t.type_name, w.title, w.url
+FROM fact_user_feedback f
+JOIN raw_post w ON w.post_id = f.post_id
+LEFT JOIN d_period p ON p.period_id = f.period_id
+LEFT JOIN d_region r ON r.region_id = f.region_id
+LEFT JOIN d_source s ON s.source_id = f.source_id
+LEFT JOIN d_type t ON t.type_id = f.type_id
+WHERE f.sentiment_id = 1"""
+
+
+def query_feedback_mart(spark: SparkSession, mart_dir: str, sql: str = NEGATIVE_POSTS_SQL) -> DataFrame:
+    """The result of an SQL text over the written mart, whose tables go by their own names."""
+    return sql_scan(spark, sql, read_feedback_mart(spark, mart_dir))
+
+
+def negative_post_evidence_query(spark: SparkSession, data_dir: str, sql: str = NEGATIVE_POSTS_SQL) -> DataFrame:
+    """Load the mart, then list its negative posts as evidence behind the reports."""
+    base = mart_dir_for(spark, data_dir)
+    load_feedback_mart(_posts(spark, data_dir), base)
+    return query_feedback_mart(spark, base, sql)
+
+
+def complaint_type_shift(cleaned: DataFrame) -> DataFrame:
+    """Each complaint type's share of a period's negative posts, and its change since the
+    period before in the calendar.
+
+    Every type has a row in every period. Periods without a month and day in their label
+    are left out.
+    """
+    b = feedback_bindings(cleaned)
+    period, kind = F.col(b["period"]), F.col(b["type"])
+    negative = (F.col(b["sentiment"]) == SENTIMENTS[1][1]) & kind.isNotNull() & period.rlike(MONTH_DAY_PATTERN)
+    counts = durable(cleaned.where(negative).groupBy(period.alias("period_name"), kind.alias("type_name")).agg(
+        F.count("*").alias("posts")
+    ))
+    totals = counts.groupBy("period_name").agg(F.sum("posts").alias("total")).withColumn("md", period_month_day("period_name"))
+    periods = with_ordinal(totals, [F.col("md.month"), F.col("md.day"), "period_name"], name="period_rank").drop("md")
+    # The report itself has a row for every pair of these two short lists.
+    grid = periods.crossJoin(counts.select("type_name").distinct())
+    filled = grid.join(counts, ["period_name", "type_name"], "left").select(
+        "period_rank", "period_name", "type_name", F.coalesce("posts", F.lit(0)).alias("posts"),
+        (100.0 * F.coalesce("posts", F.lit(0)) / F.col("total")).alias("share"),
+    )
+    before = F.lag("share").over(Window.partitionBy("type_name").orderBy("period_rank"))
+    return filled.withColumn("change", F.round(F.col("share") - before, 9))
+
+
+def complaint_type_shift_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts among the complaint types of all cleaned posts."""
+    return complaint_type_shift(clean_posts(_posts(spark, data_dir))[0])
 
 
 def named_facts(posts: DataFrame) -> dict[str, DataFrame]:

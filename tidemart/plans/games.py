@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 
 from tidemart.functions.numbers import rank_label, safe_rate, smoothed_ratio
 from tidemart.functions.text import split_tokens
+from tidemart.operators.joins import merge
 from tidemart.operators.order import min_max_scale, top_k
 from tidemart.operators.star import build_dimension, unique_key_violations
 from tidemart.plans.reviews import app_review_summary_query
@@ -436,6 +437,23 @@ def game_catalog_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_replace(merged, f"{mart_dir_for(spark, data_dir)}/dim_game")
 
 
+def one_sided_appids(catalog: DataFrame, usage: DataFrame) -> DataFrame:
+    """``appid, extract``: the games that only one extract has, once each, with its name."""
+    both = catalog.select("appid", F.lit("catalog_games").alias("extract")).union(
+        usage.select("appid", F.lit("usage_stats").alias("extract"))
+    )
+    sides = both.groupBy("appid").agg(F.min("extract").alias("extract"), F.max("extract").alias("other"))
+    return sides.where("extract = other").drop("other")
+
+
+def game_extract_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both extracts side by side, one row per pair with the same appid; writes the games
+    that only one of them has."""
+    catalog, usage = _extracts(spark, data_dir)
+    table_replace(one_sided_appids(catalog, usage), f"{mart_dir_for(spark, data_dir)}/one_sided_appids")
+    return merge(catalog, usage, ["appid"], suffixes=("_kg", "_spy"))
+
+
 def genre_owner_band_mix(accepted: DataFrame) -> DataFrame:
     """Per genre, its games in each owner band and their share in percent; a game counts once per genre."""
     genres = F.explode(F.array_distinct(split_tokens("genres")))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -23,6 +24,21 @@ def table_replace(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def log_entries(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """The rows of a job's small append-only log; none before its first entry."""
+    try:
+        return spark.read.schema(schema).parquet(path).collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
+def add_log_entry(spark: SparkSession, path: str, schema: str, entry: tuple) -> None:
+    """Append one row to a job's log. It is seen as a whole or not at all."""
+    spark.createDataFrame([entry], schema).coalesce(1).write.mode("append").parquet(path)
+
+
 def empty_table(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     """(Re)create an empty table with a declared schema at ``path``."""
     return table_replace(spark.createDataFrame([], schema), path)
