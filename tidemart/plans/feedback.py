@@ -180,7 +180,11 @@ def build_feedback_mart(posts: DataFrame) -> dict[str, DataFrame]:
     return mart | post_tables(bound, dims)
 
 
-MART_TABLES = ["d_period", "d_region", "d_source", "d_type", "d_sentiment", "raw_post", "fact_user_feedback"]
+#: The columns of the seven tables.
+MART_TABLES = {f"d_{r}": f"{r}_id long, {r}_name string" for r in [*DIMENSION_ROLES, "sentiment"]} | {
+    "raw_post": "post_id long, title string, url string",
+    "fact_user_feedback": FACT_SCHEMA,
+}
 
 
 #: Log of whole loads, and log of added batches, each entry naming the folder of its tables.
@@ -206,7 +210,8 @@ def read_feedback_mart(spark: SparkSession, mart_dir: str) -> dict[str, DataFram
     loads = log_entries(spark, f"{mart_dir}/loads", LOADS)
     if not loads:
         raise FileNotFoundError(f"no feedback mart has been loaded in {mart_dir}")
-    return {name: spark.read.parquet(f"{mart_dir}/{max(loads)['folder']}/{name}") for name in MART_TABLES}
+    folder = f"{mart_dir}/{max(loads)['folder']}"
+    return {name: spark.read.schema(columns).parquet(f"{folder}/{name}") for name, columns in MART_TABLES.items()}
 
 
 def add_feedback_batch(posts: DataFrame, batch_id: str, mart_dir: str) -> None:
@@ -246,8 +251,8 @@ def read_feedback_batches(spark: SparkSession, mart_dir: str) -> dict[str, DataF
     if not folders:
         raise FileNotFoundError(f"no batch has been added in {mart_dir}")
     mart = {
-        name: spark.read.parquet(*[f"{mart_dir}/{folder}/{name}" for folder in folders])
-        for name in MART_TABLES if name != "d_sentiment"
+        name: spark.read.schema(columns).parquet(*[f"{mart_dir}/{folder}/{name}" for folder in folders])
+        for name, columns in MART_TABLES.items() if name != "d_sentiment"
     }
     return mart | {"d_sentiment": sentiment_dimension(spark)}
 
