@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from tidemart.llm.storage import stored, table
 
-#: A candidate: key-like characters, a digit among them, perhaps behind a name and ``=`` or ``:``.
-CANDIDATE = r"(?=\S*[0-9])[A-Za-z0-9+/_.~-]{12,}"
-VALUE = r"([A-Za-z0-9+/_~-][A-Za-z0-9+/_.~-]{10,}[A-Za-z0-9+/_~-]=*)[^A-Za-z0-9]*$"
+#: Words that can hold a credential: with a digit, a capital inside, many letters, or parts joined by a
+#: sign. The rest is prose, unless ``=`` or ``:`` stands before it.
+KEY_WORD = r"[0-9]|[a-z][A-Z]|[A-Za-z]{12}|[=:@,;|&?/]\S*[A-Za-z]"
+#: A run of key-like characters with the signs before it. ``=`` at its end is padding if no value follows.
+RUN = r"[^A-Za-z0-9+/_~-]*[A-Za-z0-9+/_~-](?:[A-Za-z0-9+/_.~-]*[A-Za-z0-9+/_~-])?(?:={1,2}(?![^\s\"',;&<>)\]}]))?"
+SIGNS = r"^[^A-Za-z0-9+/_~-]*"
+#: Runs that are urls or paths, not base64: their parts are looked at one by one.
+PATH = r"^[^A-Za-z0-9+/_~-]*//|/.*\.|\..*/"
 #: Names that announce a credential, and paths where credentials are mostly made up.
 KEY_NAMES = r"(?i)pass|secret|token|key|auth|credential|bearer"
 SAMPLE_PATHS = r"(?i)test|example|sample|mock|fixture|docs?/"
@@ -35,22 +40,39 @@ SEED = 11
 
 
 def _draw(rows: DataFrame, key: Column, most: int) -> DataFrame:
-    share = most / max(most, rows.count())
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Of each label about ``most / 2`` rows, so that the rare one is not lost among the other."""
+    shares = F.lit(0)
+    for label, count in rows.groupBy("label").count().collect():
+        shares = F.when(F.col("label") == label, int(1_000_000 * min(1, most / 2 / count))).otherwise(shares)
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < shares)
 
 
 def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
-    """``doc_id, word_no, value`` with the text around it, for every key-like word of every whole text."""
+    """``doc_id, word_no, run_no, value`` with the text around it, for every key-like run in the words of every whole text."""
     split = docs.select("doc_id", F.col(path_col).alias("path"), F.split("text", r"\s+").alias("words"))
-    word = F.col("word")
+    word, last = F.col("word"), F.get("words", F.col("word_no") - 1)
+    announced = F.coalesce(last.endswith("=") | last.endswith(":"), F.lit(False))
     found = split.select("doc_id", "path", "words", F.posexplode("words").alias("word_no", "word")).where(
-        (F.length(word) >= 12) & word.rlike(CANDIDATE)
+        word.rlike(KEY_WORD) | announced
     )
-    return found.select(
-        "doc_id", "word_no", "path", "word", F.regexp_extract("word", VALUE, 1).alias("value"),
-        F.concat_ws(" ", F.get("words", F.col("word_no") - 2), F.get("words", F.col("word_no") - 1)).alias("before"),
+    parts = F.transform(
+        F.regexp_extract_all("word", F.lit(RUN), F.lit(0)),
+        lambda run: F.when(run.rlike(PATH), F.split(run, "/")).otherwise(F.array(run)),
+    )
+    runs = found.select(
+        "doc_id", "path", "word_no", F.filter(F.flatten(parts), lambda run: run.rlike("[A-Za-z0-9]")).alias("runs"),
+        F.concat_ws(" ", F.get("words", F.col("word_no") - 2), last).alias("before"),
         F.coalesce(F.get("words", F.col("word_no") + 1), F.lit("")).alias("after"),
-    ).where("value <> ''")
+    )
+    # Each run with its neighbours: those in its word, or the words beside it.
+    beside = F.arrays_zip(
+        F.col("runs").alias("run"), F.concat(F.array("before"), F.col("runs")).alias("before"),
+        F.concat(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.array("after")).alias("after"),
+    )
+    return runs.select("doc_id", "path", "word_no", F.posexplode(beside).alias("run_no", "at")).where("at.run IS NOT NULL").select(
+        "doc_id", "word_no", "run_no", "path", F.regexp_replace("at.run", SIGNS, "").alias("value"),
+        F.regexp_extract("at.run", f"({SIGNS})", 1).alias("signs"), "at.before", "at.after",
+    )
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
@@ -73,29 +95,31 @@ def described(found: DataFrame, known: DataFrame) -> DataFrame:
     kinds = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"))
     flag = lambda column, pattern: F.coalesce(F.col(column).rlike(pattern), F.lit(False)).cast("double")
     return found.join(covered, "value", "left").select(
-        "doc_id", "word_no", "value",
+        "doc_id", "word_no", "run_no", "value",
         size.cast("double").alias("length"),
         (F.regexp_count(value, F.lit("[0-9]")) / size).alias("digits"),
         ((kinds - 1) / size).alias("changes"),
         (F.coalesce("covered", F.lit(0)) / size).alias("coverage"),
         flag("path", SAMPLE_PATHS).alias("sample_path"),
-        flag("word", KEY_NAMES).alias("named"),
+        flag("value", KEY_NAMES).alias("named"),
         flag("before", KEY_NAMES).alias("named_before"),
-        F.greatest(flag("word", "[=:]"), flag("before", r"[=:]\s*$")).alias("assigned"),
+        F.greatest(flag("signs", "[=:]"), flag("before", r"[=:]\s*$")).alias("assigned"),
         (F.regexp_count(F.concat("before", "after"), F.lit(r"\p{L}"))
          / F.greatest(F.length(F.concat("before", "after")), F.lit(1))).alias("letters_beside"),
     )
 
 
 def labelled_by_form(found: DataFrame) -> DataFrame:
-    """Findings whose form settles what they are, as ``label``: 1 issued, 0 harmless. The rest is left out."""
-    label = F.when(F.col("value").rlike(ISSUED), 1.0).when(F.col("value").rlike(HARMLESS), 0.0)
+    """Findings whose form settles what they are, as ``label``: 1 issued, 0 harmless or all dictionary words.
+    The rest is left out."""
+    harmless = F.col("value").rlike(HARMLESS) | (F.col("coverage") == 1)
+    label = F.when(F.col("value").rlike(ISSUED), 1.0).when(harmless, 0.0)
     return found.withColumn("label", label).where("label IS NOT NULL")
 
 
 def fit_forest(findings: DataFrame) -> RandomForestClassificationModel | None:
     """A forest for labelled findings with their features; none if they are all alike."""
-    drawn = stored(_draw(findings, F.struct("doc_id", "word_no"), TRAINING_FINDINGS).select("label", *FEATURES))
+    drawn = stored(_draw(findings, F.struct("doc_id", "word_no", "run_no"), TRAINING_FINDINGS).select("label", *FEATURES))
     if drawn.agg(F.countDistinct("label")).first()[0] < 2:
         return None
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(drawn)
@@ -103,17 +127,17 @@ def fit_forest(findings: DataFrame) -> RandomForestClassificationModel | None:
 
 
 def keep_secrets(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """``doc_id, word_no, value, score`` of the findings that are secrets by the forest, or by
+    """``doc_id, word_no, run_no, value, score`` of the findings that are secrets by the forest, or by
     their form if there is none."""
     if forest is None:
-        return labelled_by_form(found).where("label = 1").select("doc_id", "word_no", "value", F.lit(1.0).alias("score"))
+        return labelled_by_form(found).where("label = 1").select("doc_id", "word_no", "run_no", "value", F.lit(1.0).alias("score"))
     scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
-    return scored.select("doc_id", "word_no", "value", vector_to_array("probability")[1].alias("score")).where("score >= 0.5")
+    return scored.select("doc_id", "word_no", "run_no", "value", vector_to_array("probability")[1].alias("score")).where("score >= 0.5")
 
 
 def scan(docs: DataFrame, findings: DataFrame | None = None, path_col: str = "source") -> DataFrame:
     """Every secret in ``docs``: ``doc_id, word_no`` (place among the words split at white space),
-    ``value`` and ``score``.
+    ``run_no`` (place among the runs of the word), ``value`` and ``score``.
 
     ``findings`` are labelled findings with the columns of :func:`described` and ``label``;
     without them, those whose form settles the question are used. Null and empty texts hold
@@ -124,11 +148,13 @@ def scan(docs: DataFrame, findings: DataFrame | None = None, path_col: str = "so
 
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every found value replaced by ``mark`` in ``text``; all rows and columns stay."""
+    """``docs`` with every found value replaced by ``mark`` in ``text``, but not inside longer words; all rows and columns stay."""
     # Longer values first, so that none is cut by a shorter one inside it.
     by_size = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("size"), "value"))))
     values = secrets.groupBy(F.col("doc_id").alias("_doc")).agg(by_size.alias("_found"))
-    replaced = F.aggregate("_found", F.col("text"), lambda text, hit: F.replace(text, hit["value"], F.lit(mark)))
+    whole = lambda value: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), value, F.lit(r"\E(?![A-Za-z0-9])"))
+    plain = mark.replace("\\", r"\\").replace("$", r"\$")
+    replaced = F.aggregate("_found", F.col("text"), lambda text, hit: F.regexp_replace(text, whole(hit["value"]), F.lit(plain)))
     joined = docs.join(values, docs["doc_id"] == values["_doc"], "left")
     return joined.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(replaced)).select(*docs.columns)
 
