@@ -21,6 +21,7 @@ SCHEMA = "doc_id long, text string, lang string"
 ODD_TEXTS = [
     None, "", "   ", "one", "two  spaces\n\n and\ttabs ", "É É été ÉTÉ", "it's 12,5% <|endoftext|> 漢字 🙂🙂",
     "a" * 3000, "word " * 4000, "\u3000 wide\u00a0 gap", " lead", "trail ", "x\n y\n  z",
+    "<|endoftext|>", "a\n <|endoftext|> b<|endoftext|><|endoftext|>\n c",
 ]
 
 
@@ -85,9 +86,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def reference_tokenizer():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_token_ids_equal_the_vocabulary_owners(spark):

@@ -11,6 +11,8 @@ import numpy as np
 import tiktoken
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Text that is one token of its own, wherever it stands.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 #: How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by one Python worker; at this number the memory starts anew.
@@ -24,17 +26,20 @@ class ByteBpe:
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding(RANKS_FILE, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        special = {END_OF_TEXT: END_OF_TEXT_ID}
+        self._bpe = tiktoken.Encoding(RANKS_FILE, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._words: dict[str, bytes] = {}
         #: Bytes of text that each token id stands for.
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.widths = np.zeros(max(END_OF_TEXT_ID, *ranks.values()) + 1, np.int64)
         self.widths[list(ranks.values())] = [len(token) for token in ranks]
+        self.widths[END_OF_TEXT_ID] = len(END_OF_TEXT)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of every text, as unsigned 32-bit integers."""
         if len(self._words) > REMEMBERED_WORDS:
             self._words.clear()
-        split = [text.split(" ") for text in texts]
+        # White space before the end of a text splits in its own way, so such texts are encoded in one go.
+        split = [[text] if END_OF_TEXT in text else text.split(" ") for text in texts]
         self._learn(set().union(*(words[1:] for words in split)).difference(self._words))
         out = []
         for text, (first, *words) in zip(texts, split, strict=True):
@@ -46,7 +51,7 @@ class ByteBpe:
         return out
 
     def _ids(self, text: str) -> bytes:
-        return np.asarray(self._bpe.encode_to_numpy(text), np.uint32).tobytes()
+        return np.asarray(self._bpe.encode_to_numpy(text, allowed_special="all"), np.uint32).tobytes()
 
     def _learn(self, words: set[str]) -> None:
         new = [word for word in words if word and not word[0].isspace()]
