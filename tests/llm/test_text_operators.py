@@ -121,7 +121,17 @@ def test_packing_round_trip(spark):
         assert end <= 1024
     assert len(sequences) <= sum(r.length for r in rows) // 1024 + 2
     first = next(r for r in rows if r.doc_id == 0)
-    assert (first.length, first.ids_crc32) == (1, zlib.crc32(np.array([2], "<u4").tobytes()))
+    assert (first.length, zlib.crc32(first.ids)) == (1, zlib.crc32(np.array([2], "<u4").tobytes()))
+    for k, text in enumerate(texts):
+        own = sorted((r.piece, r.ids) for r in rows if r.doc_id == k)
+        assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def test_packing_keeps_the_ids_of_repeated_and_null_documents(spark):
+    docs = spark.createDataFrame([(1, "one"), (1, "two words"), (1, "one"), (None, "three"), (None, None)], "doc_id long, text string")
+    rows = packing.pack_documents(docs).collect()
+    expected = [np.append(ids, 2).astype("<u4").tobytes() for ids in byte_bpe().encode(["one", "two words", "one", "three", ""])]
+    assert sorted(bytes(r.ids) for r in rows) == sorted(expected)
 
 
 @pytest.mark.parametrize("score", ["norm", "dot"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.byte_bpe import byte_bpe, slices
-from tidemart.llm.storage import table
+from tidemart.llm.storage import stored, table
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -134,12 +134,15 @@ def pack(
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece of every document with its place in a sequence, and the CRC-32 of its ids."""
-    pieces = token_pieces(docs, tokenizer_dir=tokenizer_dir)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(digests, groups=max(1, round(docs.count() / GROUP_DOCUMENTS)))
+    """Every piece of every document with its token ids and its place in a sequence:
+    ``doc_id, piece, start, length, sequence_id, offset, ids``."""
+    # Ids of documents may repeat or be null, so the pieces have keys of their own.
+    pieces = stored(token_pieces(docs, tokenizer_dir=tokenizer_dir).withColumn("_key", F.monotonically_increasing_id()))
+    places = pack(pieces.drop("ids"), groups=max(1, round(docs.count() / GROUP_DOCUMENTS)))
+    return places.join(pieces.select("_key", "ids"), "_key").drop("_key")
 
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens."""
-    return pack_documents(table(spark, data_dir, "documents"))
+    """All documents packed into sequences of at most 1024 tokens, with the CRC-32 of each piece's ids."""
+    packed = pack_documents(table(spark, data_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
