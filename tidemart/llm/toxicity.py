@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -24,12 +26,13 @@ TRAINING_ROWS = 20_000
 #: A word counts by its first letters, so that its inflected forms add up.
 STEM_LETTERS = (4, 5)
 #: Stems known to the models: the most frequent ones found in enough training texts.
-VOCABULARY, MIN_TEXTS = 1 << 14, 20
+VOCABULARY, MIN_TEXTS = 1 << 16, 5
 #: The bounded training rows are held in so many partitions: each step of a fit is one short job.
 TRAINING_TASKS = 4
 FOLDS = 3
 #: Weight of the penalty that keeps chance words out of the models, which matters as labels err.
-PENALTY = 0.001
+#: It outweighs so many texts at most, so that rare words count on large training sets too.
+PENALTY, PENALTY_TEXTS = 0.001, 2
 #: Probability of the last category from which a text counts as toxic.
 THRESHOLD = 0.5
 
@@ -71,21 +74,26 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text_col: str = "t
         text_stems(F.col(text_col)).alias("stems"), F.pmod(F.hash(text_col), F.lit(FOLDS)).alias("fold"),
         *[F.col(c).cast("double").alias(c) for c in categories],
     ))
-    spread = rows.agg(*[F.countDistinct(c) for c in categories]).first()
+    size, *spread = rows.agg(F.count("*"), *[F.countDistinct(c) for c in categories]).first()
     if min(spread) < 2:
         return ToxicityChain(None, tuple(categories), ())
     stems = CountVectorizer(inputCol="stems", outputCol="stem_vector", vocabSize=VOCABULARY, minDF=MIN_TEXTS).fit(rows)
     rows = stored(stems.transform(rows).drop("stems")).coalesce(TRAINING_TASKS)
+    penalty = min(PENALTY, PENALTY_TEXTS / size)
     models, before = [], []
     for category in categories:
-        learner = LogisticRegression(labelCol=category, regParam=PENALTY, elasticNetParam=0.9, maxIter=40, standardization=False)
-        models.append(learner.fit(_chained(rows, before)))
-        if category != categories[-1]:
-            unseen = [
-                _probability(learner.fit(_chained(rows.where(F.col("fold") != k), before)),
-                             rows.where(F.col("fold") == k), before, f"p_{category}")
-                for k in range(FOLDS)
-            ]
+
+        def fit(part: DataFrame) -> LogisticRegressionModel:
+            learner = LogisticRegression(labelCol=category, regParam=penalty, elasticNetParam=0.9, maxIter=40, standardization=False)
+            return learner.fit(_chained(part, before))
+
+        # The fits of a category don't depend on each other, and each leaves most cores idle.
+        folds = range(FOLDS) if category != categories[-1] else ()
+        with ThreadPool(1 + len(folds)) as pool:
+            whole_model, *partial = pool.map(inheritable_thread_target(rows.sparkSession)(fit), [rows, *[rows.where(F.col("fold") != k) for k in folds]])
+        models.append(whole_model)
+        if partial:
+            unseen = [_probability(m, rows.where(F.col("fold") == k), before, f"p_{category}") for k, m in zip(folds, partial, strict=True)]
             rows = stored(reduce(DataFrame.union, unseen)).coalesce(TRAINING_TASKS)
             before.append(f"p_{category}")
     return ToxicityChain(stems, tuple(categories), tuple(models))
