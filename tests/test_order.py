@@ -3,6 +3,7 @@ depend on ranges or partitions."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemart.operators.order import Descending, dedupe_keep_first, head_rows, tail_rows, top_k, with_ordinal
@@ -46,7 +47,15 @@ def test_ordinal_with_missing_values_and_mixed_directions(spark):
 def test_ordinal_of_no_rows_and_without_copies(spark):
     assert with_ordinal(spark.range(0), ["id"]).collect() == []
     plan = with_ordinal(spark.range(1000), ["id"])._jdf.queryExecution().toString()
-    assert "InMemory" not in plan and "ExistingRDD" not in plan
+    assert "InMemoryTableScan" not in plan and "ExistingRDD" not in plan
+
+
+def test_the_plan_does_not_grow_with_the_ranges(spark):
+    words = spark.range(3000).select(F.concat(F.lit("word"), F.col("id").cast("string")).alias("w"))
+    numbered = [with_ordinal(words, ["w"], ranges=ranges) for ranges in (2, 300)]
+    plans = [df._jdf.queryExecution().toString() for df in numbered]
+    assert len(plans[0]) == pytest.approx(len(plans[1]), abs=100) and "word1" not in plans[1]
+    assert numbered[1].agg(F.countDistinct("ordinal"), F.max("ordinal")).first() == (3000, 2999)
 
 
 def test_head_tail_and_top_k(spark):

@@ -7,11 +7,15 @@ ends it with a unique key; missing values sort last in either direction.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from tidemart.session import durable
 
 ColumnLike = str | Column
 
@@ -26,41 +30,37 @@ class Descending(NamedTuple):
     column: ColumnLike
 
 
-#: Rows drawn for every range of :func:`with_ordinal`; more make the ranges more even.
-DRAWN_PER_RANGE = 20
-
-
 def _sorted_by(key: ColumnLike | Descending) -> Column:
     return _col(key.column).desc() if isinstance(key, Descending) else _col(key).asc()
 
 
-def _at_or_after(keys: Sequence[ColumnLike | Descending], bound: Column) -> Column:
-    """Whether a row stands at or after ``bound`` (fields ``k0, k1, ...``) in the order of ``keys``."""
-    reached = F.lit(True)
-    for i, key in reversed(list(enumerate(keys))):
-        other = bound[f"k{i}"]
-        if isinstance(key, Descending):
-            value = _col(key.column)
-            after = (value < other) | (value.isNull() & other.isNotNull())
-        else:
-            value = _col(key)
-            after = (value > other) | (value.isNotNull() & other.isNull())
-        reached = F.coalesce(after, F.lit(False)) | (value.eqNullSafe(other) & reached)
-    return reached
-
-
-def _range_bounds(df: DataFrame, keys: Sequence[ColumnLike | Descending], ranges: int) -> tuple[list[Row], Column]:
-    """``ranges - 1`` rows of key values that cut ``df`` into nearly even ranges (fewer if it has
-    fewer rows), and the same as one constant array."""
-    values = df.select(*[_col(k.column if isinstance(k, Descending) else k).alias(f"k{i}") for i, k in enumerate(keys)])
-    share = min(1.0, DRAWN_PER_RANGE * ranges / max(1, df.count()))
-    named = [Descending(f"k{i}") if isinstance(k, Descending) else f"k{i}" for i, k in enumerate(keys)]
-    drawn = values.sample(share).orderBy(*map(_sorted_by, named)).collect()
-    step = max(1, -(-len(drawn) // ranges))
-    bounds = drawn[step::step]
-    fields = values.schema.fields
-    rows = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields, strict=True)]) for b in bounds]
-    return bounds, F.array(*rows).cast(ArrayType(values.schema))
+#: How many low bits of :func:`in_order`'s ``_at`` count the rows of a range.
+RANGE_BITS = 33
+
+
+def in_order(df: DataFrame, order_by: Sequence[ColumnLike | Descending], ranges: int | None = None) -> DataFrame:
+    """``df`` sorted and stored range by range, with ``_at``: the number of the range in the
+    upper bits and the place of the row in it in the lower ``RANGE_BITS``.
+
+    Spark chooses the bounds of the ranges and combines small ones, unless ``ranges`` asks
+    for a number of them.
+    """
+    keys = [_sorted_by(key) for key in order_by]
+    spread = df.repartitionByRange(*([ranges] if ranges else []), *keys).sortWithinPartitions(*keys)
+    placed = spread.withColumn("_at", F.monotonically_increasing_id())
+    if ranges:  # one file may hold several of them
+        placed = placed.coalesce(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return durable(placed)
+
+
+def range_starts(ordered: DataFrame, amount: Column | None = None) -> DataFrame:
+    """``_range`` and ``_start``, what all earlier ranges of :func:`in_order` hold: their rows, or
+    the sum of ``amount``. One number a range passes through the driver."""
+    held = F.count(F.lit(1)) if amount is None else F.sum(amount)
+    tally = ordered.groupBy(F.shiftright("_at", RANGE_BITS).alias("_range")).agg(held.alias("held")).orderBy("_range").toArrow()
+    before = pc.cumulative_sum(pc.fill_null(tally["held"], 0)) if tally.num_rows else tally["held"]
+    starts = pa.table({"_range": tally["_range"], "_start": pc.subtract(before, pc.fill_null(tally["held"], 0))})
+    return F.broadcast(ordered.sparkSession.createDataFrame(starts))
 
 
 def with_ordinal(
@@ -74,50 +74,21 @@ def with_ordinal(
     """Add a dense 0-based position (plus ``offset``) in ``order_by`` order, restarting in
     each group of ``group_by``.
 
-    The order is cut into ``ranges`` (``spark.sql.shuffle.partitions`` by default) at fixed
-    key values. One aggregation counts the rows of each range, and a window numbers the
-    rows within each, so no task sees more than a range, however large a group is, and
-    nothing is cached or copied.
+    The rows are sorted into ranges and stored. A row's position is its place in its range
+    plus the rows of all earlier ranges, so no task sees more than a range, however large a
+    group is, and the plan is the same for any number of ranges.
 
-    ``order_by`` must be a total order (end it with a unique key), and its values must be
-    the same whenever Spark computes them: fix averages with
-    :func:`~tidemart.session.durable` first, as their last digit may change. Missing
-    values come first, but last under :class:`Descending`.
+    ``order_by`` must be a total order (end it with a unique key). Missing values come
+    first, but last under :class:`Descending`.
     """
-    keys = [*group_by, *order_by]
-    bounds, listed = _range_bounds(df, keys, ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    # Binary search: the number of bounds at or before the row.
-    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
-    place = F.aggregate(
-        F.array(*map(F.lit, steps)).cast("array<int>"), F.lit(0),
-        lambda at, step: F.when(
-            (at + step <= len(bounds)) & _at_or_after(keys, F.get(listed, at + step - 1)), at + step
-        ).otherwise(at),
-    )
-    placed = df.withColumn("_range", place)
-
-    def in_group_of(bound: Column) -> Column:
-        same = F.lit(True)
-        for i, group in enumerate(group_by):
-            same = same & F.col(group).eqNullSafe(F.get(listed, bound)[f"k{i}"])
-        return same
-
-    # Only the group at a range's lower bound can have rows in earlier ranges.
-    at = F.col("_range")
-    tally = placed.groupBy("_range").agg(
-        F.count_if(in_group_of(at - 1)).alias("lower"), F.count_if(in_group_of(at)).alias("upper")
-    )
-    counts = {r["_range"]: (r["lower"], r["upper"]) for r in tally.collect()}
-    earlier, depth = [0], len(group_by)
-    for k, bound in enumerate(bounds):
-        lower, upper = counts.get(k, (0, 0))
-        continued = k > 0 and bounds[k - 1][:depth] == bound[:depth]
-        earlier.append(earlier[-1] + lower if continued else upper)
-
-    window = Window.partitionBy("_range", *group_by).orderBy(*map(_sorted_by, order_by))
-    before = F.when(in_group_of(at - 1), F.get(F.array(*map(F.lit, earlier)).cast("array<bigint>"), at)).otherwise(0)
-    return placed.withColumn(name, F.row_number().over(window) - 1 + before + F.lit(offset).cast("long")).drop("_range")
+    ordered = in_order(df, [*group_by, *order_by], ranges)
+    place = F.col("_start") + F.col("_at").bitwiseAND((1 << RANGE_BITS) - 1)
+    numbered = ordered.join(range_starts(ordered), F.shiftright("_at", RANGE_BITS) == F.col("_range")).withColumn(name, place)
+    if group_by:
+        firsts = numbered.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_by)]).agg(F.min(name).alias("_first"))
+        same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_by)])
+        numbered = numbered.join(firsts, same).withColumn(name, F.col(name) - F.col("_first"))
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns if c != name], (F.col(name) + F.lit(offset)).alias(name))
 
 
 def reset_label(df: DataFrame, order_by: Sequence[ColumnLike], label: str | None = None,
