@@ -166,13 +166,15 @@ def similar_texts(docs: DataFrame, similar: int = SIMILAR, id_col: str = "doc_id
     sets = all_sets.where("doc_id IS NOT NULL AND node IS NOT NULL")
     entries = postings(sets, frequent_cells(sets), similar)
 
+    # Most entries belong to one set alone; only the others are looked at again.
+    ends = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    members = stored(entries.join(stored(ends.where("low < high").select("entry")), "entry").distinct())
     # The hub of an entry is the set with the smallest share of rare shingles.
     hub = F.min(F.struct((1 - F.col("meets") / F.col("size")).alias("rare"), "node", "size", "meets")).alias("hub")
-    met = entries.groupBy("entry").agg(hub, F.min("node").alias("low"), F.max("node").alias("high"), F.min("size").alias("least"))
-    met = stored(met.where("low < high").select("entry", "hub.node", "hub.size", "hub.meets", "least").toDF(
-        "entry", "hub", "hub_size", "hub_meets", "least"))
+    hubs = members.groupBy("entry").agg(hub, F.min("size").alias("least")).select(
+        "entry", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.meets").alias("hub_meets"), "least")
     smallest = F.greatest("least", F.ceil(F.col("size") * similar / 100))
-    members = stored(entries.join(met, "entry").where(_enough(F.col("meets"), F.col("size") + smallest, similar)).distinct())
+    members = stored(members.join(hubs, "entry").where(_enough(F.col("meets"), F.col("size") + smallest, similar)))
 
     possible = _enough(F.least("meets", "hub_meets"), F.col("size") + F.col("hub_size"), similar)
     first = members.where((F.col("node") != F.col("hub")) & possible).select(F.col("node").alias("a"), F.col("hub").alias("b"))
