@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tidemart.plans import sheets
-from tidemart.sources.catalog import append_by_name, declare_table
+from tidemart.sources.catalog import append_by_name, declare_table, declared_rows, refused_rows
 from tidemart.sources.delimited import csv_scan, csv_sink, mark_header, parse_sheet_lines, sheet_cells
 from tidemart.sources.workbook import read_workbooks
 
@@ -122,14 +122,14 @@ def test_append_refuses_known_and_repeated_keys(spark):
     schema = spark.createDataFrame([], "label string, n long, note string").schema
     declare_table(spark, f"{base}/t", schema)
     b1 = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "label string, n long")
-    assert append_by_name(b1, f"{base}/t", schema, "label", "n", f"{base}/rej") == (2, 1)
+    assert append_by_name(b1, f"{base}/t", schema, "label", "n", "first") == (2, 1)
     b2 = spark.createDataFrame([(4, "b"), (5, "c")], "n long, label string")
-    assert append_by_name(b2, f"{base}/t", schema, "label", "n", f"{base}/rej") == (1, 1)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/t").collect())
+    assert append_by_name(b2, f"{base}/t", schema, "label", "n", "second") == (1, 1)
+    got = sorted(tuple(r) for r in declared_rows(spark, f"{base}/t", schema).collect())
     assert got == [("a", 1, None), ("b", 2, None), ("c", 5, None)]
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{base}/rej").collect())
+    reasons = sorted(r["reason"] for r in refused_rows(spark, f"{base}/t", schema).collect())
     assert reasons == ["key already in table", "key repeated in batch"]
-    assert spark.read.parquet(f"{base}/rej").where(F.col("label") == "a").count() == 1
+    assert refused_rows(spark, f"{base}/t", schema).where(F.col("label") == "a").count() == 1
 
 
 def test_number_columns_with_missing_tokens_are_typed(spark, tmp_path):

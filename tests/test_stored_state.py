@@ -80,7 +80,7 @@ def test_game_mart_rows_and_quarantine(spark, tmp_path):
     mart = games.read_game_mart(spark, str(tmp_path))
     assert [tuple(r)[:2] for r in mart["dim_game"].collect()] == [(1, "One")]
     assert [r.positive_rate for r in mart["fact_review"].collect()] == [0.75]
-    assert {r.appid for r in spark.read.parquet(f"{tmp_path}/quarantine_appids").collect()} == {2, 3}
+    assert {r.appid for r in mart["quarantine_appids"].collect()} == {2, 3}
     assert {tuple(r) for r in games.genre_owner_band_mix(games.accepted_games(catalog, usage)).collect()} == {("A", "0 .. 9", 1, 100.0), ("B", "0 .. 9", 1, 100.0)}
     fetched = spark.createDataFrame([(1, 4, 0.5), (9, 1, 1.0)], "appid long, reviews long, voted_up_share double")
     assert [tuple(r) for r in games.game_approval_gap(games.accepted_games(catalog, usage), fetched).collect()] == [(1, "One", 4, 0.75, 0.5, -0.25)]

@@ -36,6 +36,7 @@ from tidemart.operators.star import build_dimension, unique_key_violations
 from tidemart.plans.reviews import app_review_summary_query
 from tidemart.session import durable, work_dir
 from tidemart.sources.tables import read_table, table_replace
+from tidemart.sources.versions import read_tables, replace_tables
 
 MART_SCHEMAS: dict[str, StructType] = {
     "dim_game": StructType([
@@ -67,8 +68,8 @@ MART_SCHEMAS: dict[str, StructType] = {
     ]),
 }
 
-#: Tables in the order they are dropped (children first); they are created in reverse.
-DROP_ORDER = ["bridge_game_genre", "fact_playtime", "fact_review", "dim_genre", "dim_game"]
+#: Rows of conflicting games, as JSON text.
+QUARANTINE = "extract string, appid long, row string"
 
 
 # ---------------------------------------------------------------------------
@@ -183,9 +184,9 @@ def mart_key_problems(mart: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def mart_reset(spark: SparkSession, mart_dir: str) -> None:
-    """Drop the five mart tables, children first, and recreate them empty."""
-    for name in reversed(DROP_ORDER):
-        table_replace(spark.createDataFrame([], MART_SCHEMAS[name]), f"{mart_dir}/{name}")
+    """Replace the five mart tables by empty ones, all at once."""
+    replace_tables({name: spark.createDataFrame([], schema) for name, schema in MART_SCHEMAS.items()}
+                   | {"quarantine_appids": spark.createDataFrame([], QUARANTINE)}, mart_dir)
 
 
 def conflicting_appids(catalog: DataFrame, usage: DataFrame) -> DataFrame:
@@ -198,17 +199,15 @@ def conflicting_appids(catalog: DataFrame, usage: DataFrame) -> DataFrame:
 def load_game_mart(catalog: DataFrame, usage: DataFrame, mart_dir: str) -> DataFrame:
     """Whole game job; returns (table_name, rows) for every written table.
 
-    Every conflicting appid, in both extracts or in one, goes to
-    ``<mart_dir>/quarantine_appids`` with its rows. Keys are
-    checked before anything is published; a violation raises and leaves the reset mart.
+    Every conflicting appid, in both extracts or in one, goes to the table
+    ``quarantine_appids`` with its rows. Keys are checked before anything is written. The new
+    tables then replace the whole mart at once; a load that fails or stops leaves it as it was.
     """
     spark = catalog.sparkSession
     mart = build_game_mart(catalog, usage)
     problems = {k: v for k, v in mart_key_problems(mart).items() if v}
     if problems:
         raise ValueError(f"game mart key check failed: {problems}")
-    mart_reset(spark, mart_dir)
-    rejected = mart["rejected_appids"]
     quarantine = catalog.withColumn("extract", F.lit("catalog_games")).select(
         "extract", "appid", F.to_json(F.struct(*catalog.columns)).alias("row")
     ).unionByName(
@@ -216,19 +215,16 @@ def load_game_mart(catalog: DataFrame, usage: DataFrame, mart_dir: str) -> DataF
             "extract", "appid", F.to_json(F.struct(*usage.columns)).alias("row")
         )
     ).join(conflicting_appids(catalog, usage), "appid", "left_semi")
-    table_replace(quarantine, f"{mart_dir}/quarantine_appids")
-    counts = []
-    for name in reversed(DROP_ORDER):
-        schema = MART_SCHEMAS[name]
-        frame = mart[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        written = table_replace(frame, f"{mart_dir}/{name}")
-        counts.append((name, written.count()))
-    counts.append(("rejected_appids", rejected.count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    tables = {name: mart[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) for name, schema in MART_SCHEMAS.items()}
+    version = replace_tables(tables | {"quarantine_appids": quarantine.select("extract", "appid", "row")}, mart_dir)
+    written = read_game_mart(spark, mart_dir, version)
+    counts = [(name, written[name].count()) for name in MART_SCHEMAS]
+    return spark.createDataFrame([*counts, ("rejected_appids", mart["rejected_appids"].count())], "table_name string, rows bigint")
 
 
-def read_game_mart(spark: SparkSession, mart_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.schema(MART_SCHEMAS[name]).parquet(f"{mart_dir}/{name}") for name in MART_SCHEMAS}
+def read_game_mart(spark: SparkSession, mart_dir: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The mart tables and ``quarantine_appids`` of the last complete load, or of an earlier version."""
+    return read_tables(spark, mart_dir, MART_SCHEMAS | {"quarantine_appids": QUARANTINE}, version)
 
 
 def upsert_dim_game(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -430,11 +426,12 @@ def foreign_key_violations_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def game_catalog_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole catalog crawl into dim_game and write it in place of the old table."""
+    """Merge the whole catalog crawl into dim_game and write it as the table's next version."""
     catalog, _ = _extracts(spark, data_dir)
     target = game_tables(_accepted(spark, data_dir))["dim_game"]
-    merged = durable(upsert_dim_game(target, catalog))
-    return table_replace(merged, f"{mart_dir_for(spark, data_dir)}/dim_game")
+    base = f"{mart_dir_for(spark, data_dir)}_upserts"
+    version = replace_tables({"dim_game": upsert_dim_game(target, catalog)}, base)
+    return read_tables(spark, base, {"dim_game": MART_SCHEMAS["dim_game"]}, version)["dim_game"]
 
 
 def one_sided_appids(catalog: DataFrame, usage: DataFrame) -> DataFrame:
