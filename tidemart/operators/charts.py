@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.operators.order import with_ordinal
+from tidemart.operators.order import in_order, place_in_range, with_ordinal, with_starts
 
 
 def series_table(df: DataFrame, x: str, measures: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,15 +51,18 @@ def grouped_series(means: DataFrame, key: str, measures: Sequence[str], width: f
 
 
 def share_of_total(counts: DataFrame, key: str, value: str, name: str = "slice") -> DataFrame:
-    """Each part's percentage of the total and the running share, in key order.
+    """Each part's percentage of the total and the running share, in key order (missing first).
 
-    The input is already aggregated (one row per part), so the windows see few rows.
+    The running sum is that within a range of keys plus the total of all earlier ranges, so any
+    number of parts will do.
     """
-    total = F.sum(value).over(Window.partitionBy())
-    run = Window.orderBy(F.col(key)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pct = counts.withColumn("percent", F.lit(100.0) * F.col(value) / total)
-    numbered = pct.withColumn(name, (F.row_number().over(Window.orderBy(F.col(key))) - 1).cast("long"))
-    return numbered.withColumn("cumulative", F.sum("percent").over(run))
+    total = counts.agg(F.sum(value)).first()[0]
+    placed = with_starts(in_order(counts, [key]), _earlier=value)
+    so_far = F.col("_earlier") + F.sum(value).over(Window.partitionBy("_range").orderBy("_at"))
+    return placed.select(
+        *counts.columns, (F.lit(100.0) * F.col(value) / F.lit(total)).alias("percent"), (F.col("_start") + place_in_range()).alias(name),
+        (F.lit(100.0) * so_far / F.lit(total)).alias("cumulative"),
+    )
 
 
 def share_labels(shares: DataFrame, threshold: float = 10.0) -> DataFrame:

@@ -106,22 +106,28 @@ def update_where(c: str, pred: Column, value) -> Column:
     return F.when(F.coalesce(pred, F.lit(False)), F.lit(value)).otherwise(F.col(c))
 
 
-def update_cells(df: DataFrame, key: str, patch: DataFrame) -> DataFrame:
+def last_edits(log: DataFrame, key: str, order: str) -> DataFrame:
+    """A log of edits as one patch row per key: the last value given for each cell by ``order``, the
+    largest at a tie. A missing value in the log says nothing about its cell."""
+    cells = [c for c in log.columns if c not in (key, order)]
+    last = [F.max(F.when(F.col(c).isNotNull(), F.struct(order, F.col(c).alias("_v"))))["_v"].alias(c) for c in cells]
+    return log.where(F.col(key).isNotNull()).groupBy(key).agg(*last)
+
+
+def update_cells(df: DataFrame, key: str, patch: DataFrame, order: str | None = None) -> DataFrame:
     """Apply a patch table (key plus new values per column) to every row carrying a
     patched key; other rows and columns are unchanged and no row is added or removed.
 
-    The patch is made unique by key first.
+    With ``order``, ``patch`` is a log of edits: the last value for each cell wins, whatever
+    the order of its rows, and cells without one stay. Otherwise keys are unique, and a missing
+    value empties the cell.
     """
-    value_cols = [c for c in patch.columns if c != key]
-    p = patch.dropDuplicates([key]).select(
-        F.col(key).alias("_k"), *[F.col(c).alias(f"_new_{c}") for c in value_cols]
-    )
+    value_cols = [c for c in patch.columns if c not in (key, order)]
+    one = last_edits(patch, key, order) if order else patch.dropDuplicates([key])
+    p = one.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_new_{c}") for c in value_cols])
     joined = df.join(p, df[key] == F.col("_k"), "left")
-    cols = [
-        F.when(F.col("_k").isNotNull(), F.col(f"_new_{c}")).otherwise(df[c]).alias(c) if c in value_cols else df[c]
-        for c in df.columns
-    ]
-    return joined.select(*cols)
+    given = {c: F.col(f"_new_{c}").isNotNull() if order else F.col("_k").isNotNull() for c in value_cols}
+    return joined.select(*[F.when(given[c], F.col(f"_new_{c}")).otherwise(df[c]).alias(c) if c in given else df[c] for c in df.columns])
 
 
 def upsert_rows(df: DataFrame, batch: DataFrame, key: str, order: str, batch_order: str) -> DataFrame:

@@ -53,14 +53,21 @@ def in_order(df: DataFrame, order_by: Sequence[ColumnLike | Descending], ranges:
     return durable(placed)
 
 
-def range_starts(ordered: DataFrame, amount: Column | None = None) -> DataFrame:
-    """``_range`` and ``_start``, what all earlier ranges of :func:`in_order` hold: their rows, or
-    the sum of ``amount``. One number a range passes through the driver."""
-    held = F.count(F.lit(1)) if amount is None else F.sum(amount)
-    tally = ordered.groupBy(F.shiftright("_at", RANGE_BITS).alias("_range")).agg(held.alias("held")).orderBy("_range").toArrow()
-    before = pc.cumulative_sum(pc.fill_null(tally["held"], 0)) if tally.num_rows else tally["held"]
-    starts = pa.table({"_range": tally["_range"], "_start": pc.subtract(before, pc.fill_null(tally["held"], 0))})
-    return F.broadcast(ordered.sparkSession.createDataFrame(starts))
+def with_starts(ordered: DataFrame, **amounts: str) -> DataFrame:
+    """The rows of :func:`in_order` with ``_range`` and ``_start``, the number of rows in all earlier
+    ranges; each of ``amounts`` names a column's sum over them. A few numbers a range pass
+    through the driver."""
+    held = {"_start": F.count(F.lit(1))} | {name: F.coalesce(F.sum(c), F.lit(0)) for name, c in amounts.items()}
+    place = F.shiftright("_at", RANGE_BITS)
+    tally = ordered.groupBy(place.alias("_range")).agg(*[a.alias(n) for n, a in held.items()]).orderBy("_range").toArrow()
+    before = {n: pc.subtract(pc.cumulative_sum(tally[n]), tally[n]) if tally.num_rows else tally[n] for n in held}
+    starts = ordered.sparkSession.createDataFrame(pa.table({"_range": tally["_range"]} | before))
+    return ordered.join(F.broadcast(starts), place == F.col("_range"))
+
+
+def place_in_range() -> Column:
+    """The 0-based place of a row of :func:`in_order` within its range."""
+    return F.col("_at").bitwiseAND((1 << RANGE_BITS) - 1)
 
 
 def with_ordinal(
@@ -81,9 +88,7 @@ def with_ordinal(
     ``order_by`` must be a total order (end it with a unique key). Missing values come
     first, but last under :class:`Descending`.
     """
-    ordered = in_order(df, [*group_by, *order_by], ranges)
-    place = F.col("_start") + F.col("_at").bitwiseAND((1 << RANGE_BITS) - 1)
-    numbered = ordered.join(range_starts(ordered), F.shiftright("_at", RANGE_BITS) == F.col("_range")).withColumn(name, place)
+    numbered = with_starts(in_order(df, [*group_by, *order_by], ranges)).withColumn(name, F.col("_start") + place_in_range())
     if group_by:
         firsts = numbered.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_by)]).agg(F.min(name).alias("_first"))
         same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_by)])

@@ -21,41 +21,84 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
+#: Values between two cuts that are few enough to be sorted in one task.
+FEW = 10_000
+#: Accuracy of the cuts: a wanted rank is off by at most one in so many.
+CUT_ACCURACY = 10_000
+
+
+def _cuts(x: Column, fractions: Sequence[float]) -> Column:
+    """Values a little below and above each of the fractions, and the smallest and the largest one."""
+    margin = 3 / CUT_ACCURACY
+    around = sorted({min(1.0, max(0.0, f + side)) for f in fractions for side in (-margin, margin)} | {0.0, 1.0})
+    return F.percentile_approx(x, around, CUT_ACCURACY)
+
+
+def values_at(df: DataFrame, ranks: dict[str, set[int]], cuts: dict[str, Sequence[float]]) -> dict[tuple[str, int], float]:
+    """The value at each 0-based rank of the sorted non-missing values of some columns.
+
+    ``cuts`` are values of each column, its smallest and largest among them. One pass counts
+    the values up to every cut. A rank then lies on a cut or in the gap between two, and the
+    next pass reads that gap alone: it sorts a small one and cuts a large one again. No task
+    holds more than ``FEW`` values, however many different ones there are.
+    """
+    found: dict[tuple[str, int], float] = {}
+    while ranks:
+        tallies = df.agg(*[
+            F.array(*[F.struct(F.count_if(x < c).alias("below"), F.count_if(x <= c).alias("upto")) for c in sorted(set(cuts[name]))]).alias(name)
+            for name in ranks for x in [F.col(f"`{name}`").cast("double")]
+        ]).first()
+        gaps: dict[tuple[str, float, float, int, int], set[int]] = {}
+        for name, wanted in ranks.items():
+            steps = list(zip(sorted(set(cuts[name])), tallies[name], strict=True))
+            for rank in wanted:
+                k = next(k for k, (_, tally) in enumerate(steps) if rank < tally.upto)
+                if rank >= steps[k][1].below:
+                    found[name, rank] = steps[k][0]
+                else:
+                    low, before = steps[k - 1][0], steps[k - 1][1].upto
+                    gaps.setdefault((name, low, steps[k][0], before, steps[k][1].below - before), set()).add(rank)
+        if not gaps:
+            break
+        looked = []
+        for (name, low, high, before, size), wanted in gaps.items():
+            x = F.col(f"`{name}`").cast("double")
+            inside = F.when((x > low) & (x < high), x)
+            looked.append(F.sort_array(F.collect_list(inside)) if size <= FEW else _cuts(inside, [(r - before) / size for r in wanted]))
+        seen = df.agg(*[c.alias(f"g{k}") for k, c in enumerate(looked)]).first()
+        ranks, cuts = {}, {}
+        for ((name, low, high, before, size), wanted), values in zip(gaps.items(), seen, strict=True):
+            if size <= FEW:
+                found |= {(name, rank): values[rank - before] for rank in wanted}
+            else:
+                ranks.setdefault(name, set()).update(wanted)
+                cuts[name] = [*cuts.get(name, []), low, *values, high]
+    return found
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None = None) -> DataFrame:
     """count, mean, sample std, min, q25, q50, q75, max per column, NULLs ignored.
 
-    One aggregation over the wide table computes every statistic (partial aggregates
-    merge before a single final task), then ``inline`` unpivots the one result row.
-    Exact quartiles interpolate between neighbours; their buffer holds one count per
-    distinct value. With ``approx_accuracy`` the quartiles come from
-    ``percentile_approx`` instead: bounded memory, values present in the column, rank
-    error at most ``n / approx_accuracy``.
+    Exact quartiles interpolate between neighbours, which :func:`values_at` finds in a few
+    passes. With ``approx_accuracy`` one pass is enough: the quartiles are values present in the
+    column, with a rank error of at most ``n / approx_accuracy``.
     """
     aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        q = (
-            F.percentile_approx(x, QUARTILES, approx_accuracy)
-            if approx_accuracy
-            else F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
-        )
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("std"),
-                F.min(x).alias("min"),
-                q.alias("_q"),
-                F.max(x).alias("max"),
-            ).alias(f"_s{i}")
-        )
-    wide = df.agg(*aggs)
-    long = wide.select(F.inline(F.array(*[F.col(f"_s{i}") for i in range(len(columns))])))
-    return long.select(
-        "column_name", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
-    )
+    for c in columns:
+        x = F.col(f"`{c}`").cast("double")
+        q = F.percentile_approx(x, QUARTILES, approx_accuracy) if approx_accuracy else _cuts(x, QUARTILES)
+        aggs.append(F.struct(F.count(x).alias("n"), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x), q.alias("q")).alias(c))
+    stats = df.agg(*aggs).first()
+    quartiles = {c: stats[c].q or [None] * 3 for c in columns}
+    if not approx_accuracy:
+        places = {c: [q * (stats[c].n - 1) for q in QUARTILES] for c in columns if stats[c].n}
+        found = values_at(df, {c: {int(p) + k for p in at for k in (0, p % 1 > 0)} for c, at in places.items()}, quartiles)
+        quartiles |= {
+            c: [found[c, int(p)] * (1 - p % 1) + (found[c, int(p) + 1] * (p % 1) if p % 1 else 0.0) for p in at] for c, at in places.items()
+        }
+    rows = [(c, n, mean, std, low, *(quartiles[c] if n else [None] * 3), high) for c in columns for n, mean, std, low, high, _ in [stats[c]]]
+    numbers = ", ".join(f"{name} double" for name in ("mean", "std", "min", "q25", "q50", "q75", "max"))
+    return df.sparkSession.createDataFrame(rows, f"column_name string, count long, {numbers}")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -192,6 +235,16 @@ def group_value_shares(df: DataFrame, key: str, column: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total).drop("n")
 
 
+def pivot_map(df: DataFrame, index: str, keys: Sequence[str], values: str, sep: str = "-", name: str = "cells") -> DataFrame:
+    """One row per ``index`` with its cells in a map from label (``keys`` joined by ``sep``) to the mean of
+    ``values``. Labels are data here, not columns, so there can be any number of them; a
+    missing cell is a missing label. Rows without a value or with a missing key are left out.
+    """
+    present = df.dropna(subset=[*keys, values])
+    cells = present.groupBy(index, F.concat_ws(sep, *keys).alias("_label")).agg(F.avg(values).alias("_value"))
+    return cells.groupBy(index).agg(F.map_from_entries(F.collect_list(F.struct("_label", "_value"))).alias(name))
+
+
 def pivot_unique(df: DataFrame, index: str, columns: str, values: str, pivot_values: Sequence | None = None,
                  fill=0) -> DataFrame:
     """Long to wide with one cell per (index, column); a duplicate cell raises.

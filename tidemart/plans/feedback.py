@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, NumericType, StringType, StructField, StructType
 
 from tidemart.functions.numbers import percent_label
-from tidemart.functions.periods import MONTH_DAY_PATTERN, period_month, period_month_day
-from tidemart.operators.order import Descending, with_ordinal
+from tidemart.functions.periods import MONTH_DAY_PATTERN, period_month, period_month_day, period_sort_keys
+from tidemart.operators.order import Descending, ordered_category, with_ordinal
 from tidemart.operators.select import bind_columns
 from tidemart.operators.star import build_dimensions
-from tidemart.operators.summarize import pivot_mean, pivot_unique
+from tidemart.operators.summarize import pivot_map, pivot_mean, pivot_unique
 from tidemart.session import durable, work_dir
-from tidemart.sources.tables import add_log_entry, log_entries, read_table, sql_scan, table_replace
+from tidemart.sources.tables import add_log_entry, literal_table, log_entries, read_table, sql_scan, table_replace
+from tidemart.sources.versions import read_tables, replace_tables
 
 #: Keywords that identify each role's column, searched in column order.
 FEEDBACK_ROLES: dict[str, list[str]] = {
@@ -595,6 +596,85 @@ def named_facts(posts: DataFrame) -> dict[str, DataFrame]:
     )}
 
 
+def sentiment_names(posts: DataFrame, names: DataFrame) -> DataFrame:
+    """Posts of every sentiment in ``names`` (``sentiment_id, sentiment_name``), a table written out by the caller."""
+    counts = sentiment_recode(posts).groupBy("sentiment_id").agg(F.count("*").alias("posts"))
+    return names.join(counts, "sentiment_id", "left").select("sentiment_id", "sentiment_name", F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
+def literal_table_query(spark: SparkSession, data_dir: str, rows: list[tuple] = SENTIMENTS) -> DataFrame:
+    """The listed sentiment codes with their names and posts."""
+    return sentiment_names(_posts(spark, data_dir), literal_table(spark, rows, "sentiment_id bigint, sentiment_name string"))
+
+
+def ordered_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region shares of all periods, which compare by ``period_rank`` as the calendar does."""
+    shares = region_summary(_view_mart(spark, data_dir))
+    ranked = ordered_category(shares, "period_name", period_sort_keys("period_name", with_day=False), "period_rank")
+    return ranked.select("period_name", "region_name", F.col("period_rank").cast("int"), "share")
+
+
+def type_mix(posts: DataFrame) -> DataFrame:
+    """Per period, the share of each complaint type in percent, as a map: there may be any number of types."""
+    return pivot_map(_pair_share(named_facts(posts), "type"), "period_name", ["type_name"], "share", name="shares")
+
+
+def type_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaint types of all posts by period."""
+    return type_mix(_posts(spark, data_dir))
+
+
+def feedback_trend_summary(cleaned: DataFrame) -> DataFrame:
+    """Posts and negative share for every combination of period, source and region, subtotals included.
+
+    A missing name means all. Posts without a label count in the rows that leave its column
+    open. One pass reads the posts; ``cube`` combines them before the shuffle.
+    """
+    b = feedback_bindings(cleaned)
+    roles = ["period", "source", "region"]
+    cell, negative = F.col(b["sentiment"]), F.count_if(F.col(b["sentiment"]) == SENTIMENTS[1][1])
+    cube = cleaned.select(*[F.col(b[r]).alias(f"{r}_name") for r in roles], cell).cube(*[f"{r}_name" for r in roles]).agg(
+        *[F.grouping(f"{r}_name").alias(f"_{r}") for r in roles], F.count("*").alias("posts"), negative.alias("negative_posts"),
+        F.try_divide(100.0 * negative, F.count(cell)).alias("negative_share"),
+    )
+    chosen = [F.col(f"{r}_name").isNotNull() | (F.col(f"_{r}") == 1) for r in roles]
+    return cube.where(chosen[0] & chosen[1] & chosen[2]).drop(*[f"_{r}" for r in roles])
+
+
+def feedback_trend_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of all cleaned posts, written as the next version of its table."""
+    base = f"{mart_dir_for(spark, data_dir)}_trend_summary"
+    summary = feedback_trend_summary(clean_posts(_posts(spark, data_dir))[0])
+    version = replace_tables({"summary": summary}, base)
+    return read_tables(spark, base, {"summary": summary.schema}, version)["summary"]
+
+
+def update_reaction_by_day(cleaned: DataFrame) -> DataFrame:
+    """Posts and negative share of every day since a period began, late posts included.
+
+    A period begins on the latest date with the month and day of its name that is not after
+    the post. Posts are counted by period and day first, so all further steps see one row a day.
+    """
+    b = feedback_bindings(cleaned)
+    cell, begin = F.col(b["sentiment"]), period_month_day("period_name")
+    daily = cleaned.groupBy(F.col(b["period"]).alias("period_name"), F.to_date("collected_at").alias("_day")).agg(
+        F.count("*").alias("posts"),
+        F.try_divide(100.0 * F.count_if(cell == SENTIMENTS[1][1]), F.count(cell)).alias("negative_share"),
+    )
+    # Eight years back always reach a 29 February.
+    years = [F.format_string("%04d-%02d-%02d", F.year("_day") - n, begin["month"], begin["day"]).try_cast("date") for n in range(9)]
+    start = F.coalesce(*[F.when(year <= F.col("_day"), year) for year in years])
+    days = daily.withColumn("start_date", start).where("start_date IS NOT NULL")
+    to_date = F.sum("posts").over(Window.partitionBy("period_name", "start_date").orderBy("_day"))
+    return days.select("period_name", "start_date", F.date_diff("_day", "start_date").alias("day"), "posts", "negative_share",
+                       to_date.alias("posts_to_date"))
+
+
+def update_reaction_by_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reaction to every update, from all cleaned posts."""
+    return update_reaction_by_day(clean_posts(_posts(spark, data_dir))[0])
+
+
 def _view_mart(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return named_facts(_posts(spark, data_dir))
 
@@ -728,6 +808,10 @@ UNION ALL SELECT 'type', type_id, type_name FROM d_type"""
 POST_TABLE_SQL = FEEDBACK_CTES_SQL + (
     "SELECT CAST(p + 3000 AS BIGINT) AS post_id, coalesce(title, '') AS title, coalesce(url, '') AS url FROM p"
 )
+LITERAL_TABLE_SQL = FEEDBACK_CTES_SQL + """
+SELECT n.sentiment_id, n.sentiment_name, count(p.row_no) AS posts
+FROM (VALUES (0, '긍정'), (1, '부정')) AS n(sentiment_id, sentiment_name) LEFT JOIN p ON p.sentiment_id = n.sentiment_id
+GROUP BY n.sentiment_id, n.sentiment_name"""
 SENTIMENT_RECODE_SQL = FEEDBACK_CTES_SQL + (
     "SELECT row_no, sentiment AS sentiment_text, CAST(sentiment_id AS BIGINT) AS sentiment_id FROM p"
 )
@@ -746,6 +830,11 @@ SENTIMENT_SUMMARY_SQL = FEEDBACK_CTES_SQL + (
 REGION_SUMMARY_SQL = FEEDBACK_CTES_SQL + """
 SELECT period_name, region_name, 100 * CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY period_name) AS share
 FROM f WHERE period_id IS NOT NULL AND region_id IS NOT NULL GROUP BY period_name, region_name"""
+ORDERED_CATEGORY_SQL = f"""
+WITH shares AS ({REGION_SUMMARY_SQL})
+SELECT period_name, region_name, dense_rank() OVER (ORDER BY coalesce(
+  try_cast(nullif(regexp_extract(period_name, '([0-9]+)월', 1), '') AS INT), 0), period_name) - 1 AS period_rank, share
+FROM shares"""
 SOURCE_SUMMARY_SQL = FEEDBACK_CTES_SQL + "SELECT * FROM source_summary"
 MARKET_SENTIMENT_SQL = FEEDBACK_CTES_SQL + """
 SELECT period_name, region_name, sentiment_name,

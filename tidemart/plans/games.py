@@ -31,9 +31,9 @@ from pyspark.sql.types import (
 from tidemart.functions.numbers import rank_label, safe_rate, smoothed_ratio
 from tidemart.functions.text import split_tokens
 from tidemart.operators.joins import merge
-from tidemart.operators.order import min_max_scale, top_k
+from tidemart.operators.order import Descending, min_max_scale, top_k, with_ordinal
 from tidemart.operators.star import build_dimension, unique_key_violations
-from tidemart.plans.reviews import app_review_summary_query
+from tidemart.plans.reviews import OK, app_review_summary_query, classified_responses, review_dedupe_latest_query
 from tidemart.session import durable, work_dir
 from tidemart.sources.tables import read_table, table_replace
 from tidemart.sources.versions import read_tables, replace_tables
@@ -451,6 +451,33 @@ def game_extract_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(catalog, usage, ["appid"], suffixes=("_kg", "_spy"))
 
 
+def review_fetch_plan(accepted: DataFrame, reviews: DataFrame, responses: DataFrame) -> DataFrame:
+    """What the next review crawl should ask for: every accepted game with the reviews held and missing and
+    the outcome of its last request, most missing first.
+
+    ``reviews`` has one row per review held, ``responses`` one per request with its status.
+    """
+    held = reviews.groupBy("appid").agg(F.count("*").alias("held"))
+    asked = responses.groupBy("appid").agg(
+        F.max(F.struct("requested_at", "request_id", "status"))["status"].alias("last_status"),
+        F.max(F.when(F.col("status") == OK, F.col("requested_at"))).alias("last_success"),
+    )
+    reviews_held = F.coalesce("held", F.lit(0))
+    plan = accepted.join(held, "appid", "left").join(asked, "appid", "left").select(
+        "appid", "name", reviews_held.alias("reviews_held"),
+        F.greatest(F.col("positive") + F.col("negative") - reviews_held, F.lit(0)).alias("reviews_missing"),
+        F.coalesce("last_status", F.lit("never")).alias("last_status"), "last_success",
+    )
+    ranked = with_ordinal(plan, [Descending("reviews_missing"), "appid"], name="position", offset=1)
+    return ranked.select("position", *plan.columns)
+
+
+def review_fetch_plan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan for all games of the mart."""
+    responses = classified_responses(read_table(spark, data_dir, "review_payloads"))
+    return review_fetch_plan(_accepted(spark, data_dir), review_dedupe_latest_query(spark, data_dir), responses)
+
+
 def genre_owner_band_mix(accepted: DataFrame) -> DataFrame:
     """Per genre, its games in each owner band and their share in percent; a game counts once per genre."""
     genres = F.explode(F.array_distinct(split_tokens("genres")))

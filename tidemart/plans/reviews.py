@@ -62,10 +62,7 @@ OK, NO_REVIEWS, HTTP_ERROR, INVALID_JSON = "ok", "no_reviews", "http_error", "in
 
 def responses(payloads: DataFrame) -> DataFrame:
     """One row per request_id with the number of landed copies (copies are identical)."""
-    row = F.struct("appid", "requested_at", "http_status", "body")
-    return payloads.groupBy("request_id").agg(F.any_value(row).alias("_r"), F.count(F.lit(1)).alias("copies")).select(
-        "request_id", "_r.appid", "_r.requested_at", "_r.http_status", "_r.body", "copies"
-    )
+    return payloads.groupBy("request_id", "appid", "requested_at", "http_status", "body").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def response_status(http_status: Column, body: Column, reviews: Column) -> Column:
@@ -191,7 +188,8 @@ def ingest_reviews(payloads: DataFrame, out_dir: str) -> DataFrame:
     written flat table. The classified responses are checkpointed once so the three
     outputs share one parse."""
     classified = durable(classified_responses(payloads))
-    table_replace(quarantine(classified), f"{out_dir}/quarantine")
+    invalid = F.col("reason").isin(HTTP_ERROR, INVALID_JSON)
+    table_replace(quarantine(classified).where(invalid), f"{out_dir}/quarantine")
     table_replace(validation_report(classified), f"{out_dir}/response_report")
     return table_replace(flatten_reviews(classified), f"{out_dir}/reviews_flat")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemart.functions import text
 from tidemart.functions.numbers import row_total
 from tidemart.operators import charts, clean, select, summarize
-from tidemart.operators.order import Descending, head_rows, largest_values, tail_rows, with_ordinal
+from tidemart.operators.order import Descending, head_rows, largest_values, reset_label, tail_rows, with_ordinal
 from tidemart.session import durable
 from tidemart.sources.tables import read_table
 
@@ -219,6 +219,23 @@ def row_ordinal_query(spark, d, offset: int = 0):
     )
 
 
+def group_rows_query(spark, d, school: str = "해고"):
+    """All rows of one school, as stored."""
+    return select.group_rows(_roster(spark, d), "school", school)
+
+
+def drop_rows_by_label_query(spark, d, label: str = "4번"):
+    """The roster without one applicant, however often entered."""
+    return select.drop_rows_by_label(_roster(spark, d), "label", [label])
+
+
+def renumbered_roster_query(spark, d):
+    """The applicant numbers as row labels, then replaced by a position from 0 in sheet order; the numbers
+    stay as a column."""
+    labelled = select.set_label(_roster(spark, d), "label", "applicant")
+    return reset_label(labelled, ["row_no"]).select("index", "applicant", "row_no", "name")
+
+
 def rows_by_label_query(spark, d, labels=("1번", "3번", "5번", "999999999999번"), strict: bool = False):
     out = select.rows_by_label(_roster(spark, d), "label", list(labels), strict=strict)
     return out.select(F.col("request_pos").cast("int"), "row_no", "label", "name", "school", "points")
@@ -368,6 +385,10 @@ def apply_user_function_query(spark, d):
 _TOP_SCHOOL = ("(SELECT school FROM player_scores WHERE school IS NOT NULL GROUP BY school "
                "ORDER BY count(*) DESC, school LIMIT 1)")
 
+GROUP_ROWS_SQL = "SELECT * FROM player_scores WHERE school = '해고'"
+DROP_ROWS_BY_LABEL_SQL = "SELECT * FROM player_scores WHERE label IS DISTINCT FROM '4번'"
+RENUMBERED_ROSTER_SQL = """
+SELECT row_number() OVER (ORDER BY row_no) - 1 AS "index", label AS applicant, row_no, name FROM player_scores"""
 COLUMN_RESHAPE_SQL = """
 SELECT grade, name AS player, school, height, CAST(NULL AS VARCHAR) AS note, CAST(2025 AS BIGINT) AS season
 FROM player_scores"""
