@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 from tokenizers import Tokenizer
 
@@ -134,6 +135,20 @@ def test_packing_keeps_the_ids_of_repeated_and_null_documents(spark):
     assert sorted(bytes(r.ids) for r in rows) == sorted(expected)
 
 
+def test_packed_pieces_without_ids_and_under_every_limit(spark):
+    docs = docs_of(spark, [f"text {k} " * (k % 9) for k in range(200)] + [None]).withColumn("piece", F.lit("clash"))
+    ids = {(r.document, r.piece): r for r in packing.pack_documents(docs, id_bytes=2).collect()}
+    rows = packing.pack_documents(docs, id_bytes=0, max_documents=5, max_attention=1500).collect()
+    assert len(rows) == len(ids) == 201 and "ids" not in rows[0].asDict()
+    sequences = defaultdict(list)
+    for r in rows:
+        wide = np.frombuffer(ids[r.document, r.piece].ids, "<u2").astype("<u4")
+        assert r.ids_crc32 == zlib.crc32(wide.tobytes()) and len(wide) == r.length
+        sequences[r.sequence_id].append(r.length)
+    assert max(map(len, sequences.values())) == 5 and max(sum(n * n for n in own) for own in sequences.values()) <= 1500
+    assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("score", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(score):
     lengths = np.random.default_rng(3).integers(1, 60, 300)

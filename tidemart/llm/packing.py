@@ -7,6 +7,7 @@ attention stays inside a document). A sequence has a capacity for each.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,14 @@ def token_pieces(
     tokenizer_dir: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    id_bytes: int = 4,
 ) -> DataFrame:
-    """The token ids of whole documents, each ended by ``end_id``, in pieces of at most
-    ``max_tokens``: ``doc_id, piece, start, length, ids`` (little-endian 32-bit integers).
+    """Whole documents as token ids, each ended by ``end_id``, in pieces of at most ``max_tokens``:
+    ``document, doc_id, piece, start, length, ids_crc32, ids``.
+
+    ``document`` numbers the rows of ``docs``. ``ids`` are little-endian integers of ``id_bytes``
+    bytes (4, or 2 for a vocabulary that fits), or left out if that is 0; the checksum is always
+    that of 32-bit ids.
 
     Only longer documents are cut; then every piece but the first is full. A null
     text is an empty one, so it holds the end id alone. Repeated rows come back repeated.
@@ -46,7 +52,7 @@ def token_pieces(
         for batch in batches:
             texts = [text or "" for text in batch["text"].to_pylist()]
             for low, high in slices(texts):
-                rows, ids = [], []
+                rows, ids, checks = [], [], []
                 for k, tokens in enumerate(bpe.encode(texts[low:high]), low):
                     tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")
                     cuts = [0, *range(len(tokens) % max_tokens or max_tokens, len(tokens) + 1, max_tokens)]
@@ -54,17 +60,20 @@ def token_pieces(
                         cuts = [0, len(tokens)]
                     for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                         rows.append((k, piece, start, end - start))
-                        ids.append(tokens[start:end].tobytes())
+                        checks.append(crc32(tokens[start:end]))
+                        if id_bytes:
+                            ids.append(tokens[start:end].astype(f"<u{id_bytes}").tobytes())
                 at, piece, start, length = np.array(rows).T
                 yield pa.record_batch(
-                    [batch["doc_id"].take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length),
-                     pa.array(ids, pa.binary())],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                    [batch["document"].take(pa.array(at)), batch["doc_id"].take(pa.array(at)), pa.array(piece, pa.int32()),
+                     pa.array(start), pa.array(length), pa.array(checks, pa.int64()), *[pa.array(ids, pa.binary())] * bool(id_bytes)],
+                    ["document", "doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * bool(id_bytes)],
                 )
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("document"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    columns = f"document long, doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+    return rows.mapInArrow(cut, columns + ", ids binary" * bool(id_bytes))
 
 
 def best_fit(
@@ -114,7 +123,7 @@ def pack(
     weights: Sequence[float] = WEIGHTS,
     score: str = "norm",
 ) -> DataFrame:
-    """``pieces`` (``doc_id, piece, length`` and any other columns) with ``sequence_id``
+    """``pieces`` (``document, piece, length`` and any other columns) with ``sequence_id``
     and ``offset``, the place in the sequence.
 
     Pieces are dealt by hash to ``groups`` groups of even make-up, and each group is
@@ -124,25 +133,33 @@ def pack(
     capacity = (max_tokens, max_documents or max_tokens, max_attention or max_tokens**2)
 
     def packed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece"], ignore_index=True)
+        group = group.sort_values(["document", "piece"], ignore_index=True)
         bins, offsets = best_fit(group["length"].to_numpy(), capacity, weights, score)
         return group.assign(sequence_id=(np.int64(key[0]) << 32) + bins, offset=offsets)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    dealt = F.pmod(F.xxhash64("document", "piece"), F.lit(groups))
     return pieces.groupBy(dealt.alias("group")).applyInPandas(packed, f"{fields}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every piece of every document with its token ids and its place in a sequence:
-    ``doc_id, piece, start, length, sequence_id, offset, ids``."""
-    # Ids of documents may repeat or be null, so the pieces have keys of their own.
-    pieces = stored(token_pieces(docs, tokenizer_dir=tokenizer_dir).withColumn("_key", F.monotonically_increasing_id()))
-    places = pack(pieces.drop("ids"), groups=max(1, round(docs.count() / GROUP_DOCUMENTS)))
-    return places.join(pieces.select("_key", "ids"), "_key").drop("_key")
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, id_bytes: int = 4, max_documents: int | None = None,
+    max_attention: int | None = None,
+) -> DataFrame:
+    """Every piece of every document with its place in a sequence: the columns of :func:`token_pieces`,
+    ``sequence_id`` and ``offset``.
+
+    A sequence holds at most ``max_documents`` pieces, and the squares of their lengths add up
+    to ``max_attention`` at most; a longer piece fails. An empty table gives an empty result, and
+    other columns of ``docs`` don't matter.
+    """
+    pieces = token_pieces(docs, tokenizer_dir=tokenizer_dir, id_bytes=id_bytes)
+    pieces = stored(pieces) if id_bytes else pieces
+    places = pack(pieces.drop("ids"), max(1, round(docs.count() / GROUP_DOCUMENTS)), max_documents=max_documents, max_attention=max_attention)
+    return places.join(pieces.select("document", "piece", "ids"), ["document", "piece"]) if id_bytes else places
 
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens, with the CRC-32 of each piece's ids."""
-    packed = pack_documents(table(spark, data_dir, "documents"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    packed = pack_documents(table(spark, data_dir, "documents"), id_bytes=0)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
