@@ -64,8 +64,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence."""
-    return packing.pack_documents(docs)
+    """Every piece of every document with its place in a training sequence and its token ids, two
+    bytes each. ``document`` tells rows apart that have the same id or none."""
+    return packing.pack_documents(docs, id_bytes=2)
 
 
 STAGES = [
