@@ -1,4 +1,4 @@
-"""Toxicity by a chain of linear classifiers over the word stems of a text.
+"""Toxicity by a chain of linear classifiers over the words of a text and their stems.
 
 Categories are predicted one after another. Each model also sees the probabilities of
 the categories before it. In training these come from models that were fitted without
@@ -10,11 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +21,10 @@ from tidemart.llm.storage import stored, table
 
 #: Labelled rows that the models are fitted on, at most (about; drawn by hash).
 TRAINING_ROWS = 20_000
-#: A word counts by its first letters, so that its inflected forms add up.
+#: A word also counts by its first letters, so that its inflected forms add up.
 STEM_LETTERS = (4, 5)
-#: Stems known to the models: the most frequent ones found in enough training texts.
-VOCABULARY, MIN_TEXTS = 1 << 16, 5
+#: Words and stems are hashed to so many places of a vector, so none is unknown to the models.
+WIDTH = 1 << 16
 #: The bounded training rows are held in so many partitions: each step of a fit is one short job.
 TRAINING_TASKS = 4
 FOLDS = 3
@@ -41,18 +39,22 @@ THRESHOLD = 0.5
 class ToxicityChain:
     """Fitted models in the order of their categories."""
 
-    stems: CountVectorizerModel | None
     categories: tuple[str, ...]
     models: tuple[LogisticRegressionModel, ...]
 
 
 def text_stems(text: Column) -> Column:
-    """The lower-case stems of a whole text, once for each distinct word, without digits and punctuation."""
+    """The lower-case words of a whole text and their stems, once for each distinct word, without digits
+    and punctuation."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
-    stems = F.transform(words, lambda word: F.array(*[F.left(word, F.lit(n)) for n in STEM_LETTERS]))
+    stems = F.transform(words, lambda word: F.array(*[F.left(word, F.lit(n)) for n in STEM_LETTERS], F.concat(word, F.lit("$"))))
     return F.flatten(stems)
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(numFeatures=WIDTH, inputCol="stems", outputCol="stem_vector").transform(rows).drop("stems")
+
+
 def _chained(rows: DataFrame, before: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=["stem_vector", *before], outputCol="features").transform(rows)
 
@@ -76,9 +78,8 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text_col: str = "t
     ))
     size, *spread = rows.agg(F.count("*"), *[F.countDistinct(c) for c in categories]).first()
     if min(spread) < 2:
-        return ToxicityChain(None, tuple(categories), ())
-    stems = CountVectorizer(inputCol="stems", outputCol="stem_vector", vocabSize=VOCABULARY, minDF=MIN_TEXTS).fit(rows)
-    rows = stored(stems.transform(rows).drop("stems")).coalesce(TRAINING_TASKS)
+        return ToxicityChain(tuple(categories), ())
+    rows = stored(_hashed(rows)).coalesce(TRAINING_TASKS)
     penalty = min(PENALTY, PENALTY_TEXTS / size)
     models, before = [], []
     for category in categories:
@@ -87,16 +88,13 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text_col: str = "t
             learner = LogisticRegression(labelCol=category, regParam=penalty, elasticNetParam=0.9, maxIter=40, standardization=False)
             return learner.fit(_chained(part, before))
 
-        # The fits of a category don't depend on each other, and each leaves most cores idle.
-        folds = range(FOLDS) if category != categories[-1] else ()
-        with ThreadPool(1 + len(folds)) as pool:
-            whole_model, *partial = pool.map(inheritable_thread_target(rows.sparkSession)(fit), [rows, *[rows.where(F.col("fold") != k) for k in folds]])
-        models.append(whole_model)
+        models.append(fit(rows))
+        partial = [fit(rows.where(F.col("fold") != k)) for k in range(FOLDS)] if category != categories[-1] else []
         if partial:
-            unseen = [_probability(m, rows.where(F.col("fold") == k), before, f"p_{category}") for k, m in zip(folds, partial, strict=True)]
+            unseen = [_probability(m, rows.where(F.col("fold") == k), before, f"p_{category}") for k, m in enumerate(partial)]
             rows = stored(reduce(DataFrame.union, unseen)).coalesce(TRAINING_TASKS)
             before.append(f"p_{category}")
-    return ToxicityChain(stems, tuple(categories), tuple(models))
+    return ToxicityChain(tuple(categories), tuple(models))
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,7 +104,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_col: str = "doc_id"
     rows = docs.select(F.col(id_col).alias("doc_id"), text_stems(F.col(text_col)).alias("stems"))
     if not chain.models:
         return rows.select("doc_id", *[F.lit(None).cast("double").alias(n) for n in names], F.lit(False).alias("toxic"))
-    rows = chain.stems.transform(rows).drop("stems")
+    rows = _hashed(rows)
     for k, (name, model) in enumerate(zip(names, chain.models, strict=True)):
         rows = _probability(model, rows, names[:k], name)
     return rows.select("doc_id", *names, (F.col(names[-1]) >= THRESHOLD).alias("toxic"))
@@ -115,5 +113,6 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_col: str = "doc_id"
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored for quality, then toxicity, by a chain fitted on the labels."""
     docs = table(spark, data_dir, "documents")
-    labelled = table(spark, data_dir, "labels").join(docs.select("doc_id", "text"), "doc_id")
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
+    labelled = labels.join(docs.select("doc_id", "text"), "doc_id")
     return score_toxicity(docs, fit_chain(labelled, ("quality", "toxic")))
