@@ -143,12 +143,12 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
 
     ``role`` is the repaired one, ``inserted`` that of an empty message put before the
     turn. The ``rendered`` parts of a conversation, joined by ``position``, are its chat
-    text. Turns are ordered by ``turn`` (nulls last), then role and text; repeated rows
+    text. Turns are ordered by ``turn`` (nulls last), then role and a hash of the text; repeated rows
     are turns of their own. An unknown or null role may become any, a null text is
     empty, and rows with a null ``conv_id`` are one conversation.
     """
     own = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-    order = [key for c in ("turn", "role", "text") for key in (F.isnull(c), c)]
+    order = [key for c in ("turn", "role") for key in (F.isnull(c), c)] + [F.xxhash64("text")]
     placed = with_ordinal(own, order, "position", group_by=["conv_id"])
     placed = stored(placed.withColumn("block", F.floor(F.col("position") / BLOCK_TURNS)))
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -88,8 +90,11 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], text_col: str = "t
             learner = LogisticRegression(labelCol=category, regParam=penalty, elasticNetParam=0.9, maxIter=40, standardization=False)
             return learner.fit(_chained(part, before))
 
-        models.append(fit(rows))
-        partial = [fit(rows.where(F.col("fold") != k)) for k in range(FOLDS)] if category != categories[-1] else []
+        # The fits of a category don't depend on each other, and each leaves most cores idle.
+        parts = [rows.where(F.col("fold") != k) for k in range(FOLDS)] if category != categories[-1] else []
+        with ThreadPool(1 + len(parts)) as pool:
+            model, *partial = pool.map(inheritable_thread_target(rows.sparkSession)(fit), [rows, *parts])
+        models.append(model)
         if partial:
             unseen = [_probability(m, rows.where(F.col("fold") == k), before, f"p_{category}") for k, m in enumerate(partial)]
             rows = stored(reduce(DataFrame.union, unseen)).coalesce(TRAINING_TASKS)
