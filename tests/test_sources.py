@@ -26,7 +26,7 @@ def test_csv_round_trip_keeps_text_and_nulls(spark):
     first = sorted(f for f in os.listdir(out) if f.endswith(".csv"))[0]
     with open(os.path.join(out, first), encoding="utf-8") as fh:
         assert fh.read(1) == "\ufeff"
-    back = {r["id"]: tuple(r) for r in csv_scan(spark, out, schema=df.schema).collect()}
+    back = {r["id"]: tuple(r) for r in csv_scan(spark, out, schema=df.schema, quoted_breaks=True).collect()}
     assert back[1] == (1, 'Kim, "J"', " 북산고 ", None)
     assert back[2] == (2, "line\nbreak", None, 3.5)
     assert back[3] == (3, None, "x", -1.0)
@@ -96,13 +96,15 @@ def _xlsx(path):
                                       'relationships"><Relationship Id="rId7" Target="worksheets/s1.xml"/>'
                                       '</Relationships>',
         "xl/sharedStrings.xml": '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-                                '<si><t>id</t></si><si><t>name</t></si><si><t>ok</t></si><si><t>북산</t></si></sst>',
+                                '<si><t>id</t></si><si><t>name</t></si><si><t>ok</t></si><si><r><t>북</t></r><r><t>산</t></r><rPh sb="0" eb="1"><t>buk</t></rPh></si></sst>',
         "xl/worksheets/s1.xml": '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
                                 '<sheetData><row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
                                 '<c r="C1" t="s"><v>2</v></c></row>'
                                 '<row r="2"><c r="A2"><v>7</v></c><c r="B2" t="s"><v>3</v></c>'
                                 '<c r="C2" t="b"><v>1</v></c></row>'
-                                '<row r="4"><c r="A4"><v>8</v></c><c r="C4" t="b"><v>0</v></c></row>'
+                                '<row r="4"><c r="A4"><v>8</v></c><c r="B4" t="inlineStr"><is><t>풍전</t><rPh sb="0" eb="1"><t>pung</t></rPh>'
+                                '</is></c><c r="C4" t="b"><v>0</v></c></row>'
+                                '<row r="5"><c r="A5"><v>9</v></c></row>'
                                 '</sheetData></worksheet>',
     }
     with zipfile.ZipFile(path, "w") as z:
@@ -114,7 +116,7 @@ def test_workbook_reader_shared_strings_and_gaps(spark):
     folder = tempfile.mkdtemp(prefix="books-")
     _xlsx(os.path.join(folder, "a.xlsx"))
     df = read_workbooks(spark, folder, spark.createDataFrame([], "id long, name string, ok boolean").schema)
-    assert sorted(tuple(r) for r in df.collect()) == [("a.xlsx", 2, 7, "북산", True), ("a.xlsx", 4, 8, None, False)]
+    assert sorted(tuple(r) for r in df.collect()) == [("a.xlsx", 2, 7, "북산", True), ("a.xlsx", 4, 8, "풍전", False), ("a.xlsx", 5, 9, None, None)]
 
 
 def test_append_refuses_known_and_repeated_keys(spark):

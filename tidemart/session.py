@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Session setting naming the folder where mart tables and job state are written.
 WORK_DIR_CONF = "spark.tidemart.workDir"
+#: Paths of the tables that :func:`durable` wrote, within :func:`last_table_only`.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,9 +41,28 @@ def durable(df: DataFrame) -> DataFrame:
     it broadcasts such a table in a join only if it is small in bytes."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def last_table_only(spark: SparkSession) -> Iterator[None]:
+    """Of the tables that :func:`durable` writes inside, all but the last are deleted at the end.
+    May be nested. Nothing is deleted after an error."""
+    written, outer = [], _written.get()
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+    for path in written[:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    if outer is not None:
+        outer += written[-1:]
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for tables written by the jobs (marts, quarantine, progress logs).
 

@@ -63,11 +63,16 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _text(item: ET.Element) -> str:
+    """The text of a string item, plain or in formatted runs, without its phonetic guides."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in item.iterfind(path, _NS))
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_text(si) for si in root.findall("m:si", _NS)]
 
 
 def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
@@ -89,7 +94,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
                     kind = c.get("t", "n")
                     v = c.find("m:v", _NS)
                     if kind == "inlineStr":
-                        cells[idx] = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                        cells[idx] = "".join(map(_text, c.iterfind("m:is", _NS)))
                     elif v is None or v.text is None:
                         continue
                     elif kind == "s":
