@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemart.llm import decontamination, language_id, packing, secrets, simhash
 from tidemart.llm.storage import stored, table
-
+from tidemart.session import last_table_only
 
 #: The stored key of a row. Ids of documents may repeat or be null, so no stage decides by them.
 ROW = "_row"
@@ -79,8 +79,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents in ``data_dir``."""
+    """All stages over the documents in ``data_dir``. Of the tables stored on the way, only the result stays."""
     docs = table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
+    with last_table_only(spark):
+        for _, stage in STAGES:
+            with last_table_only(spark):
+                docs = stored(stage(spark, docs, data_dir))
     return docs
