@@ -6,7 +6,7 @@ import hashlib
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -209,7 +209,11 @@ def test_contamination_equals_window_comparison(spark):
     found = decontamination.contamination(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), 4
     )
-    assert {r[0]: tuple(r[1:]) for r in found.collect()} == slow_contamination(docs, items, 4)
+    rows = found.collect()
+    assert {r[0]: tuple(r[1:6]) for r in rows} == slow_contamination(docs, items, 4)
+    for r in rows:
+        spelled = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lowered(dict(docs)[r.doc_id]))
+        assert all(" ".join(spelled[h.start : h.start + h.length]) == h.phrase for h in r.hits)
 
 
 def test_contamination_without_items_or_documents(spark):
@@ -219,12 +223,53 @@ def test_contamination_without_items_or_documents(spark):
     assert decontamination.contamination(docs.limit(0), items).count() == 0
 
 
-def test_proximity_takes_any_order_within_the_span(spark):
-    docs = spark.createDataFrame(
-        [(1, "gamma x alpha x beta"), (2, "alpha " + "x " * 30 + "beta gamma"), (3, "alpha beta")], "doc_id long, text string"
+def slow_proximity(docs, items, size, terms, span):
+    find = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+").findall
+    texts = [(doc, find(lowered(text))) for doc, text in docs]
+    known = {w for _, text in items for w in find(lowered(text))}
+    counts = Counter(w for _, words in texts for w in words if w in known)
+    out = set()
+    for item, text in items:
+        words = find(lowered(text))
+        last = max(len(words) - size, 0)
+        for start in {*range(0, last + 1, size // 2), last} if words else ():
+            own = set(words[start : start + size])
+            rare = sorted((counts[w], w) for w in own if counts[w])[:terms]
+            if len(rare) < min(terms, len(own)):
+                continue
+            for doc, spelled in texts:
+                for pos, word in enumerate(spelled):
+                    around = spelled[max(pos - span, 0) : pos + span + 1]
+                    if word == rare[0][1] and all(w in around for _, w in rare):
+                        out.add((doc, str(item), pos))
+    return out
+
+
+def test_proximity_equals_a_scan_of_all_places(spark):
+    rng = np.random.default_rng(9)
+    items = [(k, " ".join(rng.choice(list("abcdefghijklmnop"), n))) for k, n in enumerate([12, 9, 3, 1, 0, 7])]
+    items += [(10, None), (11, items[0][1]), (12, "a zzz b"), (13, "a b c d zzz e f")]
+    docs = [(k, ", ".join(rng.choice(list("aBcdefghijklmnopq"), 70))) for k in range(25)]
+    docs += [(100, None), (101, ""), (102, "x " + items[0][1].upper() + " y"), (102, "a b")]
+    index = decontamination.postings(
+        spark.createDataFrame(docs[:-1], "doc_id long, text string"),
+        decontamination.vocabulary(table := spark.createDataFrame(items, "item_id long, text string")),
     )
-    items = spark.createDataFrame([(9, "alpha beta gamma")], "item_id long, text string")
-    assert [tuple(r) for r in decontamination.proximity_matches(docs, items, terms=3, span=6).collect()] == [(1, 9, 0)]
+    found = [tuple(r) for r in decontamination.proximity_matches(index, table, size=6, terms=3, span=6).select("doc_id", "item_id", "pos").collect()]
+    expected = slow_proximity(docs[:-1], items, 6, 3, 6)
+    assert set(found) == expected and len(found) == len(expected)
+    assert {"0", "11"} <= {item for doc, item, _ in found if doc == 102}
+    assert decontamination.proximity_matches(index.limit(0), table).count() == 0
+
+
+def test_a_copy_is_near_itself_whatever_its_rarest_words(spark, tmp_path):
+    # The rare words stand at both ends, far from each other.
+    passage = "zircon " + "the of and to in is was for on with " * 4 + "quartz"
+    common = "the of and to in is was for on with " * 3
+    spark.createDataFrame([(1, passage), (2, common), (2, common), (3, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(7, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = decontamination.contamination_query(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.near_items) for r in rows) == [(1, ["7"]), (2, ["7"]), (2, ["7"]), (3, [])]
 
 
 def test_languages_told_apart_and_odd_texts_rejected(spark):
@@ -240,3 +285,19 @@ def test_languages_told_apart_and_odd_texts_rejected(spark):
     assert all((found[k].lang_pred, found[k].score, found[k].rejected) == ("und", 0.0, True) for k in (900, 901, 902))
     assert found[903].lang_pred in known and 0 <= found[903].score <= 1
     assert {r.lang_pred for r in language_id.identify_languages(docs, {}).collect()} == {"und"}
+
+
+def test_a_language_without_a_dictionary_is_rejected(spark):
+    rng = np.random.default_rng(6)
+    parts = {lang: ["".join(rng.choice(list(letters), 3)) for _ in range(40)]
+             for lang, letters in {"xx": "abcdefgh", "yy": "ijklmnop", "zz": "qrstuvwx", "new": "acegikmoqsuwy"}.items()}
+    say = lambda lang, n: " ".join("".join(rng.choice(parts[lang], 2)) for _ in range(n))
+    rows = [(k, say(lang, n), lang) for k, (lang, n) in enumerate([(lang, n) for lang in parts for n in (60, 120, 200, 900) for _ in range(25)])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    known = language_id.learn_dictionaries(docs.where("lang <> 'new' AND doc_id % 2 = 0"))
+    found = language_id.identify_languages(docs.where("doc_id % 2 = 1"), known).join(docs, "doc_id").collect()
+    assert not any(r.rejected or r.lang_pred != r.lang for r in found if r.lang != "new")
+    unknown = [r.rejected for r in found if r.lang == "new"]
+    assert sum(unknown) >= 0.8 * len(unknown)
+    assert language_id.identify_languages(spark.createDataFrame([(1, "qqq", None)], SCHEMA), known).first().rejected  # a tie
+    assert language_id.identify_languages(docs.limit(0), known).count() == 0

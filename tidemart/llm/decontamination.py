@@ -14,6 +14,8 @@ from tidemart.llm.storage import stored, table
 
 #: Words in a test phrase; a shorter item is one phrase.
 PHRASE_WORDS = 10
+#: Words are near each other if so many of the rarest in a phrase's length stand so close to the rarest.
+NEAR_TERMS, NEAR_SPAN = 5, 12
 #: ASCII digits and letters, and everything beyond ASCII.
 WORD = r"([0-9A-Za-z\x{80}-\x{10FFFF}]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -35,6 +37,11 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return stored(places.withColumn("word", ascii_lower(F.col("word"))).join(stored(terms), "word"))
 
 
+def vocabulary(items: DataFrame) -> DataFrame:
+    """``word``: the words of all items."""
+    return items.select(F.explode(words(ascii_lower(F.col("text")))).alias("word")).distinct()
+
+
 def test_phrases(items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     """``phrase, length, items``: each distinct run of ``size`` words and the ids of its items."""
     split = items.select("item_id", words(ascii_lower(F.col("text"))).alias("words")).where(F.size("words") > 0)
@@ -75,32 +82,66 @@ def phrase_candidates(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return both.union(alone).join(ranked.select("phrase", "length", "items"), "phrase")
 
 
-def proximity_matches(docs: DataFrame, items: DataFrame, terms: int = 3, span: int = 20) -> DataFrame:
-    """``doc_id, item_id, pos``: places from which the ``terms`` rarest words of an item
-    all follow within ``span`` words, in any order. Items of fewer words, or with a
-    word that no document has among them, match nothing."""
-    vocabulary = items.select("item_id", F.explode(F.array_distinct(words(ascii_lower(F.col("text"))))).alias("word"))
-    index = postings(docs, vocabulary.select("word").distinct())
+def _rare_terms(items: DataFrame, index: DataFrame, size: int, terms: int) -> DataFrame:
+    """``terms, items``: the rarest words of each window of ``size`` words, rarest first.
+
+    Windows overlap by half, and the last one ends with its item. Words that no document has
+    are passed over; a window with too few others is left out. One with fewer different
+    words than ``terms`` needs them all, and its last term is repeated.
+    """
+    split = items.select(F.col("item_id").cast("string").alias("item_id"), words(ascii_lower(F.col("text"))).alias("words"))
+    last = F.greatest(F.size("words") - size, F.lit(0))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(max(size // 2, 1))), F.array(last))
+    own = F.array_sort(F.array_distinct(F.slice("words", F.col("start") + 1, size))).alias("own")
+    windows = (
+        split.where(F.size("words") > 0).select("item_id", "words", F.explode(starts).alias("start"))
+        .select("item_id", own).groupBy("own").agg(F.collect_set("item_id").alias("items"))
+    )
     counts = index.groupBy("word").agg(F.count("*").alias("n"))
-    by_rarity = Window.partitionBy("item_id").orderBy(F.coalesce("n", F.lit(0)), "word")
-    rare = vocabulary.join(counts, "word", "left").withColumn("rank", F.row_number().over(by_rarity))
-    near = Window.partitionBy("doc_id", "item_id").orderBy("pos").rangeBetween(0, span - 1)
-    hits = index.join(rare.where(F.col("rank") <= terms).select("word", "item_id", "rank"), "word")
-    return hits.withColumn("found", F.size(F.collect_set("rank").over(near))).where(F.col("found") == terms).select(
-        "doc_id", "item_id", "pos"
-    ).distinct()
+    ranked = windows.select("own", "items", F.explode("own").alias("word")).join(counts, "word").groupBy("own", "items").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("n", "word"))), 1, terms).alias("rare")
+    )
+    enough = ranked.where(F.size("rare") == F.least(F.size("own"), F.lit(terms)))
+    filled = F.concat("rare.word", F.array_repeat(F.element_at("rare.word", -1), F.lit(terms) - F.size("rare")))
+    return enough.select(filled.alias("terms"), "items")
 
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
-    """``doc_id, n_words, n_hit, n_items, items_sha256, contaminated`` for every document.
+def proximity_matches(
+    index: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, terms: int = NEAR_TERMS, span: int = NEAR_SPAN
+) -> DataFrame:
+    """``doc_id, item_id, pos``: every place of the rarest word of a window of an item that has the next
+    rarest ones within ``span`` words on either side, in any order.
+
+    ``index`` holds the :func:`postings` of all words of the items. An unchanged window always
+    matches if ``span`` is as long.
+    """
+    windows = stored(_rare_terms(items, index, size, terms))
+    found = index.join(windows.select(F.col("terms")[0].alias("word"), "terms").distinct(), "word").select("doc_id", "pos", "terms")
+    # Places meet in blocks of the text; a posting is also in the next block if that is near.
+    block = lambda place: F.floor(place / (4 * span))
+    for k in range(1, terms):
+        wanted = stored(windows.select(F.col("terms")[k].alias("word")).distinct())
+        near = index.join(wanted, "word", "left_semi").select(
+            F.col("doc_id").alias("doc"), F.col("word").alias("term"), F.col("pos").alias("place"),
+            F.explode(F.sequence(block(F.col("pos") - span), block(F.col("pos") + span))).alias("block"),
+        )
+        same = (F.col("doc_id") == F.col("doc")) & (F.col("terms")[k] == F.col("term")) & (block(F.col("pos")) == F.col("block"))
+        found = found.join(near, same & (F.abs(F.col("pos") - F.col("place")) <= span), "left_semi")
+    return found.join(windows, "terms").select("doc_id", F.explode("items").alias("item_id"), "pos").distinct()
+
+
+def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, index: DataFrame | None = None) -> DataFrame:
+    """``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, hits`` for every document.
 
     ``n_hit`` counts the words inside any test phrase, ``n_items`` the items with such
     a phrase, and the digest is that of their ids, sorted as text and joined by commas.
+    ``hits`` are the matches: first word (from 0), length in words, phrase and items. ``index`` can
+    be given if the :func:`postings` of all words of the items are at hand.
     Null texts have no words; items without words match nothing. Repeated rows come
     back repeated; a row without an id is counted but matches nothing.
     """
     phrases = stored(test_phrases(items, size))
-    index = postings(docs, phrases.select(F.explode(F.split("phrase", " ")).alias("word")).distinct())
+    index = postings(docs, vocabulary(items)) if index is None else index
     found = phrase_candidates(index, phrases)
     by_doc = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "phrase", "items")).alias("found"))
     split = docs.select("doc_id", "text").join(by_doc, "doc_id", "left").select(
@@ -118,16 +159,20 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -
     )
     places = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))
     counted = matched.select(
-        "doc_id", "n_words",
+        "doc_id", "n_words", "hits",
         F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.col("hits.items")))).alias("items"),
     )
     return counted.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "hits",
     )
 
 
 def contamination_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's share of benchmark text."""
-    return contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    """Every document's share of benchmark text, and the items whose rare words stand near each other in it."""
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    index = postings(docs, vocabulary(items))
+    near = proximity_matches(index, items).groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("near_items"))
+    exact = contamination(docs, items, index=index).drop("hits")
+    return exact.join(near, "doc_id", "left").withColumn("near_items", F.coalesce("near_items", F.array().cast("array<string>")))

@@ -18,10 +18,10 @@ UNDETERMINED = "und"
 SAMPLES, SAMPLE_CHARS = 128, 512
 LEVEL = 5
 #: Texts are compressed in blocks, so that the dictionary counts for all of them.
-BLOCK_BYTES = 8192
-#: The best size must beat the next by this part of the text, and by a byte at least.
-#: Shorter texts are too short for a narrow margin to mean anything.
-MARGIN, MARGIN_BYTES = 0.0005, 256
+BLOCK_BYTES = 1024
+#: The best size must be smaller than the next by more than this part of it. Texts of a language
+#: without a dictionary rarely reach that, and prose of a known one nearly always does.
+MARGIN = 0.03
 
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
@@ -59,7 +59,7 @@ def judge(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) ->
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in compressors.items())
     (best, lang), margin = sizes[0], sizes[1][0] - sizes[0][0] if len(sizes) > 1 else len(data)
     score = 1 / sum(2.0 ** (8 * max(best - size, -100)) for size, _ in sizes)
-    narrow = len(data) >= MARGIN_BYTES and margin < max(1, MARGIN * len(data))
+    narrow = len(sizes) > 1 and margin <= MARGIN * sizes[1][0]
     return lang, score, margin, narrow
 
 
@@ -70,8 +70,9 @@ def identify_languages(
 
     ``score`` is the language's probability if a text of n bits has probability 2^-n.
     A null text and one without a letter are ``und`` with score 0, and rejected; so is
-    every text if no language is known. A text is also rejected if it is long enough to tell, yet
-    no language stands out. The first name wins a tie.
+    every text if no language is known. A text of any length is also rejected if no language
+    stands out (:data:`MARGIN`), as in a tie, where the first name is given. Repeated rows come
+    back repeated, an empty table gives an empty result, and other columns don't matter.
     """
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

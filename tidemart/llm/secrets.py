@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.storage import stored, table
 
 #: Words that can hold a credential: with a digit, a capital inside, many letters, or parts joined by a
-#: sign. The rest is prose, unless ``=`` or ``:`` stands before it.
+#: sign. The rest is prose, unless ``=``, ``:`` or a name that announces a credential stands before it.
 KEY_WORD = r"[0-9]|[a-z][A-Z]|[A-Za-z]{12}|[=:@,;|&?/]\S*[A-Za-z]"
 #: A run of key-like characters with the signs before it. ``=`` at its end is padding if no value follows.
 RUN = r"[^A-Za-z0-9+/_~-]*[A-Za-z0-9+/_~-](?:[A-Za-z0-9+/_.~-]*[A-Za-z0-9+/_~-])?(?:={1,2}(?![^\s\"',;&<>)\]}]))?"
@@ -26,6 +26,7 @@ SIGNS = r"^[^A-Za-z0-9+/_~-]*"
 PATH = r"^[^A-Za-z0-9+/_~-]*//|/.*\.|\..*/"
 #: Names that announce a credential, and paths where credentials are mostly made up.
 KEY_NAMES = r"(?i)pass|secret|token|key|auth|credential|bearer"
+ANNOUNCED = KEY_NAMES + r"|[=:]$"
 SAMPLE_PATHS = r"(?i)test|example|sample|mock|fixture|docs?/"
 #: Forms that issuers give to credentials, and well-known forms that are none.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abpr]-[0-9A-Za-z-]{10,}|[0-9a-f]{40})$"
@@ -51,9 +52,9 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     """``doc_id, word_no, run_no, value`` with the text around it, for every key-like run in the words of every whole text."""
     split = docs.select("doc_id", F.col(path_col).alias("path"), F.split("text", r"\s+").alias("words"))
     word, last = F.col("word"), F.get("words", F.col("word_no") - 1)
-    announced = F.coalesce(last.endswith("=") | last.endswith(":"), F.lit(False))
+    before = F.concat_ws(" ", F.get("words", F.col("word_no") - 2), last)
     found = split.select("doc_id", "path", "words", F.posexplode("words").alias("word_no", "word")).where(
-        word.rlike(KEY_WORD) | announced
+        word.rlike(KEY_WORD) | before.rlike(ANNOUNCED)
     )
     parts = F.transform(
         F.regexp_extract_all("word", F.lit(RUN), F.lit(0)),
@@ -61,7 +62,7 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     )
     runs = found.select(
         "doc_id", "path", "word_no", F.filter(F.flatten(parts), lambda run: run.rlike("[A-Za-z0-9]")).alias("runs"),
-        F.concat_ws(" ", F.get("words", F.col("word_no") - 2), last).alias("before"),
+        before.alias("before"),
         F.coalesce(F.get("words", F.col("word_no") + 1), F.lit("")).alias("after"),
     )
     # Each run with its neighbours: those in its word, or the words beside it.
@@ -148,7 +149,10 @@ def scan(docs: DataFrame, findings: DataFrame | None = None, path_col: str = "so
 
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every found value replaced by ``mark`` in ``text``, but not inside longer words; all rows and columns stay."""
+    """``docs`` with every found value replaced by ``mark`` in ``text``, but not inside longer words; all rows and columns stay.
+
+    Rows are matched by ``doc_id``, so those without one keep their secrets: use :func:`clean` for them.
+    """
     # Longer values first, so that none is cut by a shorter one inside it.
     by_size = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("size"), "value"))))
     values = secrets.groupBy(F.col("doc_id").alias("_doc")).agg(by_size.alias("_found"))
@@ -159,6 +163,14 @@ def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataF
     return joined.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(replaced)).select(*docs.columns)
 
 
+def clean(docs: DataFrame, path_col: str = "source", mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``. Rows are told apart by a number of
+    their own, so ids may repeat or be null."""
+    rows = stored(docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()))
+    cleaned = redact(rows, scan(rows, path_col=path_col), mark)
+    return cleaned.withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
+
+
 def secrets_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in all documents."""
     return scan(table(spark, data_dir, "documents"))

@@ -1,25 +1,13 @@
-"""Intermediate tables that survive lost executors."""
+"""Reading the input tables, and intermediate tables that survive lost executors."""
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
+from tidemart.session import durable as stored
 
-from tidemart.session import checkpoint_dir
+__all__ = ["stored", "table"]
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as compressed Parquet beside the checkpoints and read back.
-
-    The lineage is cut and the rows stay fixed. The table lives as long as the
-    checkpoint folder.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def table(spark, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -81,10 +81,13 @@ def nearest(indexed: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` indexed vectors with the largest cosine
     to each query, but the query itself; ties go to the smaller id.
 
-    ``queries`` are rows of an index. Vectors are compared with queries of as many
-    dimensions. Both are dealt into blocks of a bounded size, and every pair of blocks is
+    ``queries`` are rows of an index; of repeated ids, the one with the smallest vector is asked.
+    Vectors are compared with queries of as many dimensions, and repeated rows are found
+    repeatedly. Both are dealt into blocks of a bounded size, and every pair of blocks is
     one task's work; a task passes on its ``k`` best per query.
     """
+    asked_once = F.min(F.struct("embedding", "dims", "bits", "match")).alias("row")
+    queries = queries.groupBy("vec_id").agg(asked_once).select("vec_id", "row.*")
     across, down = -(-indexed.count() // VECTOR_BLOCK) or 1, -(-queries.count() // QUERY_BLOCK) or 1
 
     def compared(key: tuple, rows: pa.Table, asked: pa.Table) -> pa.Table:
