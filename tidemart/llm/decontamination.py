@@ -117,16 +117,20 @@ def proximity_matches(
     """
     windows = stored(_rare_terms(items, index, size, terms))
     found = index.join(windows.select(F.col("terms")[0].alias("word"), "terms").distinct(), "word").select("doc_id", "pos", "terms")
-    # Places meet in blocks of the text; a posting is also in the next block if that is near.
+    # Places meet in blocks of the text; a place is also looked up in the next block if that is near.
     block = lambda place: F.floor(place / (4 * span))
     for k in range(1, terms):
         wanted = stored(windows.select(F.col("terms")[k].alias("word")).distinct())
         near = index.join(wanted, "word", "left_semi").select(
-            F.col("doc_id").alias("doc"), F.col("word").alias("term"), F.col("pos").alias("place"),
-            F.explode(F.sequence(block(F.col("pos") - span), block(F.col("pos") + span))).alias("block"),
+            "doc_id", F.col("word").alias("term"), block(F.col("pos")).alias("block"), F.col("pos").alias("place")
+        )
+        blocks = F.explode(F.sequence(block(F.col("pos") - span), block(F.col("pos") + span))).alias("block")
+        asked = found.select("*", F.col("terms")[k].alias("term"), blocks)
+        # Few places are left after the first step. Once stored, Spark knows how few.
+        found = stored(
+            asked.join(near, ["doc_id", "term", "block"]).where(F.abs(F.col("pos") - F.col("place")) <= span)
+            .select("doc_id", "pos", "terms").distinct()
         )
-        same = (F.col("doc_id") == F.col("doc")) & (F.col("terms")[k] == F.col("term")) & (block(F.col("pos")) == F.col("block"))
-        found = found.join(near, same & (F.abs(F.col("pos") - F.col("place")) <= span), "left_semi")
     return found.join(windows, "terms").select("doc_id", F.explode("items").alias("item_id"), "pos").distinct()
 
 
