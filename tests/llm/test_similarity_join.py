@@ -72,3 +72,13 @@ def test_rows_without_an_id_repeated_rows_and_none(spark):
     found = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in similarity_join.similar_texts(rows).collect()), key=str)
     assert found == [(0, 37, None), (3, 0, 3), (7, 37, 7), (7, 37, 7), (9, 38, 7)]
     assert similarity_join.similar_texts(rows.limit(0)).count() == 0
+
+
+def test_a_shared_shingle_stays_frequent_in_a_large_corpus(spark, monkeypatch):
+    """10 million shingles made up for the test, one of them in all 100 texts."""
+    monkeypatch.setattr(similarity_join, "CELLS", 1 << 16)
+    own = "transform(sequence(1, 100000), k -> xxhash64(id, k))"
+    sets = spark.range(100).selectExpr("100001L AS n_shingles", f"concat(array(5L), {own}) AS shingles")
+    frequent = np.unpackbits(similarity_join.frequent_cells(sets))
+    assert frequent[5]
+    assert frequent.mean() < 0.001

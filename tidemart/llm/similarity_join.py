@@ -27,9 +27,12 @@ from tidemart.llm.storage import stored, table
 
 #: Least similarity in percent, and words in a shingle.
 SIMILAR, SHINGLE_WORDS = 85, 4
-#: Shingles are counted in so many cells. Those of a cell that holds more than twice the even
-#: share, and this many more, are frequent. More cells tell them apart better in a larger corpus.
-CELLS, FREQUENT = 1 << 20, 32
+#: Shingles are counted in at least so many cells, and in more if a cell's even share would exceed
+#: ``SHARE``. Those of a cell that holds ``FREQUENT`` more than the even share are frequent. So an
+#: index entry of a rare shingle stays as short in a large corpus as in a small one.
+CELLS, SHARE, FREQUENT = 1 << 20, 64, 32
+#: Neighbouring cells that are counted together.
+BLOCK = 1 << 16
 #: Counts of a set's shingles by hash, from which its overlap with another is bounded.
 BINS = 256
 #: Odd factors that spread the bits of a hash.
@@ -72,11 +75,26 @@ def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def frequent_cells(sets: DataFrame) -> np.ndarray:
     """Whether the shingles of a cell are frequent among those of all texts, one bit a cell."""
-    cell = F.col("shingle").bitwiseAND(CELLS - 1).cast("int").alias("cell")
-    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(cell).count()
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    full = counts.where(F.col("count") > 2 * total // CELLS + FREQUENT).select("cell").toArrow()["cell"].to_numpy()
-    return np.packbits(np.isin(np.arange(CELLS), full))
+    cells = max(CELLS, 1 << (total // SHARE).bit_length())
+    most = total // cells + FREQUENT
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.sort((batch["shingles"].flatten().to_numpy().view(np.uint64) % np.uint64(cells)).astype(np.uint32))
+            parts = np.split(found.astype(np.uint16), np.searchsorted(found, np.arange(BLOCK, cells, BLOCK, np.uint32)))
+            yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array([part.tobytes() for part in parts])], ["block", "cells"])
+
+    def counted(block: pa.Table) -> pa.Table:
+        found = np.concatenate([np.frombuffer(part, np.uint16) for part in block["cells"].to_pylist()])
+        full = np.packbits(np.bincount(found, minlength=BLOCK) > most)
+        return pa.table({"block": block["block"][:1], "full": [full.tobytes()]})
+
+    blocks = sets.select("shingles").mapInArrow(dealt, "block int, cells binary").groupBy("block").applyInArrow(counted, "block int, full binary")
+    bits = np.zeros((cells // BLOCK, BLOCK // 8), np.uint8)
+    for block, full in blocks.collect():
+        bits[block] = np.frombuffer(full, np.uint8)
+    return bits.ravel()
 
 
 def index_entries(hashes: np.ndarray, frequent: np.ndarray, similar: int = SIMILAR) -> tuple[np.ndarray, int, int]:
@@ -84,7 +102,7 @@ def index_entries(hashes: np.ndarray, frequent: np.ndarray, similar: int = SIMIL
     frequent ones; how many are of the first kind; and how many of its shingles are rare."""
     size = len(hashes)
     spare = size - -(-similar * size // 100)  # shingles that a similar set may lack
-    common = frequent[(hashes % np.uint64(CELLS)).astype(np.int64)]
+    common = frequent[(hashes % np.uint64(len(frequent))).astype(np.int64)]
     rare, often = hashes[~common], hashes[common]
     entries, wanted = [rare[: spare + 1]], spare + 1 - len(rare)
     # A similar set may be larger, so its classes can be those of the next size.
@@ -111,7 +129,7 @@ def postings(sets: DataFrame, frequent: np.ndarray, similar: int = SIMILAR) -> D
     least = next(n for n in range(1, 10_000) if 100 * n >= similar * (n + 1))
 
     def entered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.unpackbits(frequent).astype(bool)
+        cells = np.unpackbits(frequent).view(bool)
         for batch in batches:
             values, ends = batch["shingles"].flatten().to_numpy().view(np.uint64), np.cumsum([0, *batch["n_shingles"].to_pylist()])
             entries, counts, meets = [np.empty(0, np.uint64)], [], []
