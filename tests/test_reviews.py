@@ -95,3 +95,18 @@ def test_stream_with_a_late_bound_ends_with_the_batch_counts(spark):
     expected = {r["appid"]: (r["responses"], r["review_rows"], revs.get(r["appid"], 0))
                 for r in response_counts(payloads).collect()}
     assert got and got == expected
+
+
+def test_a_stream_takes_many_small_files_in_one_batch(spark):
+    import os
+    import tempfile
+
+    from tidemart.streaming.running_counts import start_review_counts
+
+    payloads = spark.read.parquet(f"{sf_dir('sf0.001')}/review_payloads.parquet")
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="state-")
+    payloads.repartition(5).write.mode("overwrite").parquet(landing)
+    for q in start_review_counts(spark, landing, payloads.schema, state):
+        q.awaitTermination(300)
+    for job in ("responses", "reviews"):
+        assert [f for f in os.listdir(f"{state}/{job}_ck/commits") if f.isdigit()] == ["0"]

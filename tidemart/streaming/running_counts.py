@@ -20,6 +20,17 @@ from tidemart.plans.feedback import feedback_bindings, sentiment_code
 from tidemart.plans.reviews import BODY_SCHEMA, NO_REVIEWS, OK, response_status
 
 
+#: Landed files are taken in batches of about so many bytes. Every batch reads and writes the state and the
+#: result, so with a batch a file a stream of many small files would spend its time on that.
+BATCH_BYTES = 256 << 20
+
+
+def _landed(spark: SparkSession, landing: str, schema: StructType, max_files: int | None) -> DataFrame:
+    """The files landing in a folder, as a stream; ``max_files`` sets the batches by number instead of size."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing)
+
+
 def _complete_to(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -50,9 +61,9 @@ def period_counts(posts: DataFrame) -> DataFrame:
 
 
 def start_period_counts(spark: SparkSession, landing: str, schema: StructType, state_dir: str,
-                        once: bool = True, max_files: int = 1) -> StreamingQuery:
+                        once: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Stream posts landing under ``landing`` into ``<state_dir>/result``."""
-    posts = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+    posts = _landed(spark, landing, schema, max_files)
     return _run(period_counts(posts), f"{state_dir}/checkpoint", f"{state_dir}/result", once)
 
 
@@ -93,13 +104,14 @@ def distinct_review_counts(payloads: DataFrame, late_bound: str | None = None) -
 
 
 def start_review_counts(spark: SparkSession, landing: str, schema: StructType, state_dir: str,
-                        once: bool = True, max_files: int = 1, late_bound: str | None = None) -> list[StreamingQuery]:
+                        once: bool = True, max_files: int | None = None,
+                        late_bound: str | None = None) -> list[StreamingQuery]:
     """Two streams over the same landing folder: response counts and distinct reviews.
 
     ``late_bound`` bounds the dedupe state (see :func:`_distinct_by`); leave it unset
     when a repeat may land at any time later and must still count once."""
     def source():
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+        return _landed(spark, landing, schema, max_files)
 
     return [
         _run(response_counts(source(), late_bound), f"{state_dir}/responses_ck", f"{state_dir}/responses", once),
