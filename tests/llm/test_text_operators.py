@@ -223,6 +223,37 @@ def test_contamination_without_items_or_documents(spark):
     assert decontamination.contamination(docs.limit(0), items).count() == 0
 
 
+def test_contamination_shuffles_no_texts(spark, capsys):
+    docs = spark.createDataFrame([(k, f"one two three {k}") for k in range(20)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "two three")], "item_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        decontamination.contamination(docs, items).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("doc_id#" in columns for columns in moved)
+    assert not any(re.search(r"\b(text|words)#", columns) for columns in moved)
+
+
+def test_texts_with_the_same_id_are_told_apart(spark):
+    docs = spark.createDataFrame([(1, "say Two three now"), (1, "none of it"), (None, "two three")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two three")], "item_id long, text string")
+    rows = decontamination.contamination(docs, items).collect()
+    assert sorted((r.n_words, r.n_hit, r.contaminated) for r in rows) == [(2, 0, False), (3, 0, False), (4, 2, True)]
+
+
+def test_lookups_beyond_the_words_kept_in_the_index_are_refused(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two three")], "item_id long, text string")
+    index = decontamination.postings(docs, decontamination.vocabulary(items), reach=3)
+    with pytest.raises(ValueError, match="keeps 3 words"):
+        decontamination.proximity_matches(index, items, span=4)
+    with pytest.raises(ValueError, match="keeps 3 words"):
+        decontamination.contamination(docs, items, 5, index)
+
+
 def slow_proximity(docs, items, size, terms, span):
     find = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+").findall
     texts = [(doc, find(lowered(text))) for doc, text in docs]

@@ -1,8 +1,8 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
-The index holds where each test term stands in which document. A test phrase is
-looked up by its rarest term, and the list is intersected, shifted by the distance of
-the two terms, with that of the next rarest. What remains is compared word by word.
+The index holds where a test term stands in which document, and the words around each
+place. A test phrase is looked up by its rarest term. The other terms are then looked for
+around each place found, so neither their lists nor the texts have to be shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from tidemart.llm.storage import stored, table
 PHRASE_WORDS = 10
 #: Words are near each other if so many of the rarest in a phrase's length stand so close to the rarest.
 NEAR_TERMS, NEAR_SPAN = 5, 12
+#: Words that the index keeps on either side of a place.
+REACH = max(PHRASE_WORDS - 1, NEAR_SPAN)
 #: ASCII digits and letters, and everything beyond ASCII.
 WORD = r"([0-9A-Za-z\x{80}-\x{10FFFF}]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -31,10 +33,42 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.lower(text) == text, text).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The stored index: ``word, doc_id, pos`` for every place of a term in ``docs``."""
-    places = docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("pos", "word"))
-    return stored(places.withColumn("word", ascii_lower(F.col("word"))).join(stored(terms), "word"))
+def word_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``word, n``: how often each term that occurs stands in ``docs``, stored.
+
+    The terms are broadcast, here and in :func:`postings`: different words of test items are
+    few, whatever the number of documents.
+    """
+    written = docs.select(F.explode(words(F.col("text"))).alias("word"))
+    places = written.select(ascii_lower(F.col("word")).alias("word")).join(F.broadcast(stored(terms)), "word")
+    return stored(places.groupBy("word").agg(F.count("*").alias("n")))
+
+
+def postings(docs: DataFrame, terms: DataFrame, reach: int = REACH) -> DataFrame:
+    """The stored index: ``word, doc_id, text_key, pos, first, around`` for every place of a term in ``docs``.
+
+    ``around`` holds the words up to ``reach`` places before and after, in lower case, and ``first`` is the
+    place of the first of them. ``text_key`` tells texts with the same id apart.
+    """
+    split = docs.select("doc_id", _text_key(), words(F.col("text")).alias("words"))
+    # The outer form spares Spark a filter that would split every text once more; the join drops its nulls.
+    places = split.select("doc_id", "text_key", "words", F.posexplode_outer("words").alias("pos", "word"))
+    first = F.greatest(F.col("pos") - reach, F.lit(0))
+    # Lower-cased as one string: a lambda would have Spark copy all words of the text for each place.
+    around = F.split(ascii_lower(F.array_join(F.slice("words", first + 1, F.col("pos") - first + reach + 1), " ")), " ")
+    found = places.withColumn("word", ascii_lower(F.col("word"))).join(F.broadcast(stored(terms)), "word")
+    return stored(found.select(
+        "word", "doc_id", "text_key", "pos", first.alias("first"), around.alias("around", metadata={"reach": reach})
+    ))
+
+
+def _text_key() -> Column:
+    return F.xxhash64("text").alias("text_key")
+
+
+def _check_reach(index: DataFrame, needed: int) -> None:
+    if (reach := index.schema["around"].metadata["reach"]) < needed:
+        raise ValueError(f"the index keeps {reach} words around a place, {needed} are needed")
 
 
 def vocabulary(items: DataFrame) -> DataFrame:
@@ -54,35 +88,27 @@ def test_phrases(items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     )
 
 
-def _ranked(phrases: DataFrame, index: DataFrame) -> DataFrame:
-    """The phrases whose every word occurs, with their two rarest words and their places."""
-    counts = index.groupBy("word").agg(F.count("*").alias("n"))
+def ranked_phrases(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """The phrases whose every word occurs, with their rarest ``word`` and its place ``at`` in the phrase."""
     place = phrases.select("phrase", "length", "items", F.posexplode(F.split("phrase", " ")).alias("at", "word"))
-    terms = F.array_sort(F.collect_list(F.struct("n", "at", "word")))
     return (
         place.join(counts, "word")
-        .groupBy("phrase", "length", "items").agg(terms.alias("terms"))
-        .where(F.size("terms") == F.col("length"))
-        .select("phrase", "length", "items", F.col("terms")[0].alias("rare"), F.get("terms", F.lit(1)).alias("next"))
+        .groupBy("phrase", "length", "items").agg(F.min(F.struct("n", "at", "word")).alias("rare"), F.count("*").alias("known"))
+        .where("known = length")
+        .select("phrase", "length", "items", "rare.word", "rare.at")
     )
 
 
-def phrase_candidates(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``doc_id, start, phrase, length, items`` where the two rarest words of a phrase stand as in it."""
-    ranked = stored(_ranked(phrases, index))
-    look = ranked.select(F.col("rare.word").alias("word"), F.col("rare.at").alias("at"), "next", "phrase")
-    first = index.join(look, "word").where("pos >= at").select(
-        "doc_id", (F.col("pos") - F.col("at")).alias("start"), "next", "phrase"
+def phrase_matches(index: DataFrame, ranked: DataFrame) -> DataFrame:
+    """``doc_id, text_key, start, length, phrase, items`` for every place of a phrase of :func:`ranked_phrases`."""
+    start = F.col("pos") - F.col("at")
+    run = F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("length"))
+    return index.join(ranked, "word").where((start >= 0) & (F.array_join(run, " ") == F.col("phrase"))).select(
+        "doc_id", "text_key", start.alias("start"), "length", "phrase", "items"
     )
-    seconds = index.join(stored(ranked.select(F.col("next.word").alias("word")).distinct()), "word", "left_semi")
-    both = first.where("next IS NOT NULL").select(
-        "doc_id", "start", "phrase", (F.col("start") + F.col("next.at")).alias("pos"), F.col("next.word").alias("word")
-    ).join(seconds, ["doc_id", "pos", "word"]).select("doc_id", "start", "phrase")
-    alone = first.where("next IS NULL").select("doc_id", "start", "phrase")
-    return both.union(alone).join(ranked.select("phrase", "length", "items"), "phrase")
 
 
-def _rare_terms(items: DataFrame, index: DataFrame, size: int, terms: int) -> DataFrame:
+def rare_terms(items: DataFrame, counts: DataFrame, size: int = PHRASE_WORDS, terms: int = NEAR_TERMS) -> DataFrame:
     """``terms, items``: the rarest words of each window of ``size`` words, rarest first.
 
     Windows overlap by half, and the last one ends with its item. Words that no document has
@@ -97,7 +123,6 @@ def _rare_terms(items: DataFrame, index: DataFrame, size: int, terms: int) -> Da
         split.where(F.size("words") > 0).select("item_id", "words", F.explode(starts).alias("start"))
         .select("item_id", own).groupBy("own").agg(F.collect_set("item_id").alias("items"))
     )
-    counts = index.groupBy("word").agg(F.count("*").alias("n"))
     ranked = windows.select("own", "items", F.explode("own").alias("word")).join(counts, "word").groupBy("own", "items").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("n", "word"))), 1, terms).alias("rare")
     )
@@ -107,67 +132,54 @@ def _rare_terms(items: DataFrame, index: DataFrame, size: int, terms: int) -> Da
 
 
 def proximity_matches(
-    index: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, terms: int = NEAR_TERMS, span: int = NEAR_SPAN
+    index: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, terms: int = NEAR_TERMS, span: int = NEAR_SPAN,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """``doc_id, item_id, pos``: every place of the rarest word of a window of an item that has the next
     rarest ones within ``span`` words on either side, in any order.
 
-    ``index`` holds the :func:`postings` of all words of the items. An unchanged window always
-    matches if ``span`` is as long.
+    ``index`` holds the :func:`postings` of all words of the items, or of the rarest of each window
+    if the :func:`word_counts` of all are given. An unchanged window always matches if ``span`` is as long.
     """
-    windows = stored(_rare_terms(items, index, size, terms))
-    found = index.join(windows.select(F.col("terms")[0].alias("word"), "terms").distinct(), "word").select("doc_id", "pos", "terms")
-    # Places meet in blocks of the text; a place is also looked up in the next block if that is near.
-    block = lambda place: F.floor(place / (4 * span))
-    for k in range(1, terms):
-        wanted = stored(windows.select(F.col("terms")[k].alias("word")).distinct())
-        near = index.join(wanted, "word", "left_semi").select(
-            "doc_id", F.col("word").alias("term"), block(F.col("pos")).alias("block"), F.col("pos").alias("place")
-        )
-        blocks = F.explode(F.sequence(block(F.col("pos") - span), block(F.col("pos") + span))).alias("block")
-        asked = found.select("*", F.col("terms")[k].alias("term"), blocks)
-        # Few places are left after the first step. Once stored, Spark knows how few.
-        found = stored(
-            asked.join(near, ["doc_id", "term", "block"]).where(F.abs(F.col("pos") - F.col("place")) <= span)
-            .select("doc_id", "pos", "terms").distinct()
-        )
-    return found.join(windows, "terms").select("doc_id", F.explode("items").alias("item_id"), "pos").distinct()
-
-
-def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, index: DataFrame | None = None) -> DataFrame:
+    _check_reach(index, span)
+    counts = index.groupBy("word").agg(F.count("*").alias("n")) if counts is None else counts
+    windows = stored(rare_terms(items, counts, size, terms).withColumn("word", F.col("terms")[0]))
+    before = F.greatest(F.col("pos") - F.col("first") - span, F.lit(0))
+    near = F.slice("around", before + 1, F.col("pos") - F.col("first") - before + span + 1)
+    found = index.where("doc_id IS NOT NULL").join(windows, "word").where(F.size(F.array_except("terms", near)) == 0)
+    return found.select("doc_id", F.explode("items").alias("item_id"), "pos").distinct()
+
+
+def contamination(
+    docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, index: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """``doc_id, n_words, n_hit, n_items, items_sha256, contaminated, hits`` for every document.
 
     ``n_hit`` counts the words inside any test phrase, ``n_items`` the items with such
     a phrase, and the digest is that of their ids, sorted as text and joined by commas.
-    ``hits`` are the matches: first word (from 0), length in words, phrase and items. ``index`` can
-    be given if the :func:`postings` of all words of the items are at hand.
+    ``hits`` are the matches: first word (from 0), length in words, phrase and items. ``counts`` and
+    ``index`` can be given if the :func:`word_counts` of all words of the items and the :func:`postings` of
+    the rarest of each phrase are at hand.
     Null texts have no words; items without words match nothing. Repeated rows come
     back repeated; a row without an id is counted but matches nothing.
     """
-    phrases = stored(test_phrases(items, size))
-    index = postings(docs, vocabulary(items)) if index is None else index
-    found = phrase_candidates(index, phrases)
-    by_doc = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "phrase", "items")).alias("found"))
-    split = docs.select("doc_id", "text").join(by_doc, "doc_id", "left").select(
-        "doc_id", words(F.col("text")).alias("words"), "found"
-    )
-
-    def exact(hit: Column) -> Column:
-        run = F.array_join(F.slice("words", hit["start"] + 1, hit["length"]), " ")
-        return ascii_lower(run) == hit["phrase"]
-
-    none = F.array().cast(by_doc.schema["found"].dataType)
-    matched = split.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.when(F.col("found").isNull(), none).otherwise(F.filter("found", exact)).alias("hits"),
-    )
+    counts = word_counts(docs, vocabulary(items)) if counts is None else counts
+    ranked = stored(ranked_phrases(test_phrases(items, size), counts))
+    index = postings(docs, ranked.select("word").distinct(), size - 1) if index is None else index
+    _check_reach(index, size - 1)
+    hit = F.struct("start", "length", "phrase", "items")
+    by_doc = phrase_matches(index, ranked).groupBy("doc_id", "text_key").agg(F.collect_set(hit).alias("hits"))
+    # Words are counted before the join, which then moves no text.
+    counted = docs.select("doc_id", _text_key(), F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    none = F.array().cast(by_doc.schema["hits"].dataType)
+    matched = counted.join(by_doc, ["doc_id", "text_key"], "left").withColumn("hits", F.coalesce("hits", none))
     places = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))
-    counted = matched.select(
+    listed = matched.select(
         "doc_id", "n_words", "hits",
         F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.col("hits.items")))).alias("items"),
     )
-    return counted.select(
+    return listed.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "hits",
     )
@@ -176,7 +188,11 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, i
 def contamination_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's share of benchmark text, and the items whose rare words stand near each other in it."""
     docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
-    index = postings(docs, vocabulary(items))
-    near = proximity_matches(index, items).groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("near_items"))
-    exact = contamination(docs, items, index=index).drop("hits")
+    counts = word_counts(docs, vocabulary(items))
+    rarest = ranked_phrases(test_phrases(items), counts).select("word").union(
+        rare_terms(items, counts).select(F.col("terms")[0])
+    )
+    index = postings(docs, rarest.distinct())
+    near = proximity_matches(index, items, counts=counts).groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("near_items"))
+    exact = contamination(docs, items, index=index, counts=counts).drop("hits")
     return exact.join(near, "doc_id", "left").withColumn("near_items", F.coalesce("near_items", F.array().cast("array<string>")))
