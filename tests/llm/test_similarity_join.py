@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemart.llm import similarity_join
+from tidemart.session import short_arrow_batches
 
 
 def slow_groups(rows):
@@ -82,3 +84,36 @@ def test_a_shared_shingle_stays_frequent_in_a_large_corpus(spark, monkeypatch):
     frequent = np.unpackbits(similarity_join.frequent_cells(sets))
     assert frequent[5]
     assert frequent.mean() < 0.001
+
+
+def test_index_entries_are_shuffled_packed_and_come_back_if_sets_share_them(spark):
+    """400 texts made up for the test, 100 of them with a near copy and 50 with an equal one."""
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 1 << 40, 90)) for _ in range(400)]
+    texts += [f"{text} end" for text in texts[:100]] + texts[:50]
+    sets = similarity_join.shingle_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2))
+    frequent = np.zeros(similarity_join.CELLS // 8, np.uint8)
+
+    packed = similarity_join.packed_entries(sets, frequent, 3).collect()
+    found = np.concatenate([np.frombuffer(row.found, similarity_join.ENTRY) for row in packed])
+    assert len(packed) <= 6
+    assert len(found) > 7000
+
+    nodes = {}
+    for entry, node, _, _ in found.tolist():
+        nodes.setdefault(entry, set()).add(node)
+    expected = sorted((entry, node, min(held)) for entry, held in nodes.items() if len(held) > 1 for node in held)
+    assert sorted((row.entry % 2**64, row.node, row.hub) for row in similarity_join.shared_entries(sets, frequent).collect()) == expected
+    assert len({node for _, node, _ in expected}) == 200
+
+
+def test_python_gets_few_rows_at_once(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    rows = spark.range(0, 250, 1, 1)
+    with short_arrow_batches(spark, 100):
+        sizes = rows.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.num_rows])], ["n"]) for b in batches), "n long").collect()
+        with short_arrow_batches(spark, 1000):
+            assert spark.conf.get(key) == "100"
+    assert [row.n for row in sizes] == [100, 100, 50]
+    assert spark.conf.get(key) == before

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.byte_bpe import slices
 from tidemart.llm.components import connected_components
 from tidemart.llm.storage import stored, table
+from tidemart.session import short_arrow_batches
 
 #: Least similarity in percent, and words in a shingle.
 SIMILAR, SHINGLE_WORDS = 85, 4
@@ -33,6 +34,12 @@ SIMILAR, SHINGLE_WORDS = 85, 4
 CELLS, SHARE, FREQUENT = 1 << 20, 64, 32
 #: Neighbouring cells that are counted together.
 BLOCK = 1 << 16
+#: An index entry of a set, as it is shuffled: packed, since most sets have dozens. A block of them, which
+#: one task sorts at a time, has about ``BLOCK_ENTRIES``; sets are indexed in runs of ``SLICE`` shingles.
+ENTRY = np.dtype([("entry", np.uint64), ("node", np.int64), ("size", np.int32), ("meets", np.int32)])
+BLOCK_ENTRIES, SLICE = 1 << 18, 1_000_000
+#: Texts or sets that Python gets at once.
+BATCH_ROWS = 2000
 #: Counts of a set's shingles by hash, from which its overlap with another is bounded.
 BINS = 256
 #: Odd factors that spread the bits of a hash.
@@ -121,34 +128,72 @@ def index_entries(hashes: np.ndarray, frequent: np.ndarray, similar: int = SIMIL
     return np.concatenate(entries), len(entries[0]), len(rare)
 
 
-def postings(sets: DataFrame, frequent: np.ndarray, similar: int = SIMILAR) -> DataFrame:
-    """``entry, node, size, meets``: the index entries of every set, its size, and how many shingles it
-    can share at most with a set that it meets under this entry alone.
+def packed_entries(sets: DataFrame, frequent: np.ndarray, blocks: int, similar: int = SIMILAR) -> DataFrame:
+    """``block, found``: the index entries of every set, dealt to blocks and packed as ``ENTRY`` records.
 
     Sets so small that only equal ones are similar have none."""
     least = next(n for n in range(1, 10_000) if 100 * n >= similar * (n + 1))
 
-    def entered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.unpackbits(frequent).view(bool)
         for batch in batches:
-            values, ends = batch["shingles"].flatten().to_numpy().view(np.uint64), np.cumsum([0, *batch["n_shingles"].to_pylist()])
-            entries, counts, meets = [np.empty(0, np.uint64)], [], []
-            for start, end in zip(ends[:-1], ends[1:]):
-                found, single, rare = index_entries(values[start:end], cells, similar)
-                entries.append(found)
-                counts.append(len(found))
-                # Sets that share a rare shingle too also meet under that one.
-                meets += [end - start] * single + [end - start - rare] * (len(found) - single)
-            row = np.repeat(np.arange(batch.num_rows), np.array(counts, np.int64))
-            yield pa.record_batch([pa.array(np.concatenate(entries).view(np.int64)), batch["node"].take(pa.array(row)),
-                                   batch["n_shingles"].take(pa.array(row)), pa.array(meets, pa.int64())],
-                                  ["entry", "node", "size", "meets"])
+            values, nodes = batch["shingles"].flatten().to_numpy().view(np.uint64), batch["node"].to_numpy()
+            ends = np.cumsum(batch["n_shingles"].to_numpy())
+            each = np.split(values, ends[:-1])
+            for low, high in slices(each, SLICE):
+                entries, counts, meets = [], [], []
+                for hashes in each[low:high]:
+                    own, single, rare = index_entries(hashes, cells, similar)
+                    entries.append(own)
+                    counts.append((single, len(own) - single))
+                    # Sets that share a rare shingle too also meet under that one.
+                    meets.append((len(hashes), len(hashes) - rare))
+                found = np.empty(np.sum(counts), ENTRY)
+                found["entry"] = np.concatenate(entries)
+                found["node"] = np.repeat(nodes[low:high], np.sum(counts, 1))
+                found["size"] = np.repeat([size for size, _ in meets], np.sum(counts, 1))
+                found["meets"] = np.repeat(np.ravel(meets), np.ravel(counts))
+                block = ((found["entry"] >> np.uint64(32)) % np.uint64(blocks)).astype(np.int32)
+                order = np.argsort(block, kind="stable")
+                found, (block, starts) = found[order], np.unique(block[order], return_index=True)
+                parts = [found[start:end].tobytes() for start, end in zip(starts, [*starts[1:], len(found)])]
+                yield pa.record_batch([pa.array(block), pa.array(parts, pa.binary())], ["block", "found"])
 
     rows = sets.where(F.col("n_shingles") >= least).select("node", "n_shingles", "shingles")
-    return rows.mapInArrow(entered, "entry long, node long, size long, meets long")
-
-
-def _enough(shared: Column, sizes: Column, similar: int) -> Column:
+    return rows.mapInArrow(dealt, "block int, found binary")
+
+
+def shared_entries(sets: DataFrame, frequent: np.ndarray, similar: int = SIMILAR) -> DataFrame:
+    """``entry, node, size, meets, hub, hub_size, hub_meets``: the index entries under which different sets
+    meet, once for each set that can be similar to one of the others. ``meets`` is how many shingles it can
+    share at most with a set that it meets under this entry alone. The hub of an entry is the set with
+    the smallest share of rare shingles."""
+    def met(block: pa.Table) -> pa.Table:
+        found = np.concatenate([np.frombuffer(part.as_buffer(), ENTRY) for part in block["found"]])
+        # Most entries belong to one set alone.
+        _, of, count = np.unique(found["entry"], return_inverse=True, return_counts=True)
+        found = found[count[of] > 1]
+        found = found[np.lexsort((found["node"], 1 - found["meets"] / found["size"], found["entry"]))]
+        new = np.ones(len(found), bool)
+        new[1:] = (found["entry"][1:] != found["entry"][:-1]) | (found["node"][1:] != found["node"][:-1])
+        found = found[new]
+        _, first, of, count = np.unique(found["entry"], return_index=True, return_inverse=True, return_counts=True)
+        size = found["size"].astype(np.int64)
+        smallest = np.maximum(np.minimum.reduceat(size, first)[of] if len(size) else size, -(-similar * size // 100))
+        kept = (count[of] > 1) & _enough(found["meets"].astype(np.int64), size + smallest, similar)
+        found, hub = found[kept], found[first[of[kept]]]
+        return pa.table({"entry": found["entry"].view(np.int64), "node": found["node"], "size": found["size"].astype(np.int64),
+                         "meets": found["meets"].astype(np.int64), "hub": hub["node"], "hub_size": hub["size"].astype(np.int64),
+                         "hub_meets": hub["meets"].astype(np.int64)})
+
+    # A set is indexed under about as many entries as a similar one may lack shingles.
+    entries = (sets.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - similar) // 100
+    blocks = 1 + entries // BLOCK_ENTRIES
+    return packed_entries(sets, frequent, blocks, similar).groupBy("block").applyInArrow(
+        met, "entry long, node long, size long, meets long, hub long, hub_size long, hub_meets long")
+
+
+def _enough(shared: Column | np.ndarray, sizes: Column | np.ndarray, similar: int) -> Column | np.ndarray:
     """Whether two sets with so many shared shingles, and so many in both together, are similar."""
     return (100 + similar) * shared >= similar * sizes
 
@@ -180,20 +225,10 @@ def similar_texts(docs: DataFrame, similar: int = SIMILAR, id_col: str = "doc_id
     Texts without words are linked with nothing. Repeated rows come back as often as they
     came. Rows without an id take no part and get no component. Ids are whole numbers.
     """
-    all_sets = stored(shingle_sets(docs, id_col, text_col))
-    sets = all_sets.where("doc_id IS NOT NULL AND node IS NOT NULL")
-    entries = postings(sets, frequent_cells(sets), similar)
-
-    # Most entries belong to one set alone; only the others are looked at again.
-    ends = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    members = stored(entries.join(stored(ends.where("low < high").select("entry")), "entry").distinct())
-    # The hub of an entry is the set with the smallest share of rare shingles.
-    hub = F.min(F.struct((1 - F.col("meets") / F.col("size")).alias("rare"), "node", "size", "meets")).alias("hub")
-    hubs = members.groupBy("entry").agg(hub, F.min("size").alias("least")).select(
-        "entry", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.meets").alias("hub_meets"), "least")
-    smallest = F.greatest("least", F.ceil(F.col("size") * similar / 100))
-    members = stored(members.join(hubs, "entry").where(_enough(F.col("meets"), F.col("size") + smallest, similar)))
-
+    with short_arrow_batches(docs.sparkSession, BATCH_ROWS):
+        all_sets = stored(shingle_sets(docs, id_col, text_col))
+        sets = all_sets.where("doc_id IS NOT NULL AND node IS NOT NULL")
+        members = stored(shared_entries(sets, frequent_cells(sets), similar))
     possible = _enough(F.least("meets", "hub_meets"), F.col("size") + F.col("hub_size"), similar)
     first = members.where((F.col("node") != F.col("hub")) & possible).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     links = stored(_similar_pairs(stored(first.distinct()), sets, similar))
